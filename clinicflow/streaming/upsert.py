@@ -1,0 +1,87 @@
+"""An append-only upsert target: each micro-batch writes the groups it changed; readers keep,
+per group, the rows of the latest committed batch.
+
+Writes are O(batch), not O(table). A batch is written to a fresh attempt folder and becomes
+visible only when its commit marker (naming that attempt) is written, so a crash never
+exposes half a batch, and a replayed batch id simply re-points its marker. ``compact``
+folds the log into a new base so reads stay cheap as batches accumulate.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from clinicflow.sources.snapshots import _hadoop_fs, read_text, write_text
+
+BATCH_COL = "_batch"
+
+
+class UpsertLog:
+    def __init__(self, spark: SparkSession, path: str, group_cols: list[str], schema: StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.group_cols = group_cols
+        self.schema = schema
+
+    def _commit_dir(self) -> str:
+        return f"{self.path}/_commits"
+
+    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        attempt = f"{self.path}/data/batch={batch_id:020d}/attempt={uuid.uuid4().hex}"
+        df.select(*[F.col(f.name) for f in self.schema.fields]).withColumn(BATCH_COL, F.lit(batch_id).cast("long")) \
+            .write.mode("errorifexists").parquet(attempt)
+        write_text(self.spark, f"{self._commit_dir()}/{batch_id:020d}", attempt)
+
+    def _base(self) -> tuple[int, str] | None:
+        text = read_text(self.spark, f"{self.path}/_base")
+        if not text:
+            return None
+        batch, path = text.strip().split(" ", 1)
+        return int(batch), path
+
+    def committed(self, before_batch: int | None = None) -> list[str]:
+        base = self._base()
+        if base is not None and before_batch is not None and base[0] >= before_batch:
+            base = None
+        paths = [base[1]] if base else []
+        fs, jpath = _hadoop_fs(self.spark, self._commit_dir())
+        if not fs.exists(jpath):
+            return paths
+        for status in fs.listStatus(jpath):
+            name = status.getPath().getName()
+            if not name.isdigit():
+                continue
+            if before_batch is not None and int(name) >= before_batch:
+                continue
+            if base is not None and int(name) <= base[0]:
+                continue
+            target = read_text(self.spark, f"{self._commit_dir()}/{name}")
+            if target:
+                paths.append(target.strip())
+        return sorted(paths)
+
+    def _empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], StructType(self.schema.fields + [StructField(BATCH_COL, LongType())]))
+
+    def current(self, before_batch: int | None = None) -> DataFrame:
+        """Per group, the rows written by the latest committed batch (before ``before_batch``)."""
+        paths = self.committed(before_batch)
+        if not paths:
+            return self._empty().drop(BATCH_COL)
+        rows = self.spark.read.schema(StructType(self.schema.fields + [StructField(BATCH_COL, LongType())])) \
+            .parquet(*paths)
+        latest = rows.groupBy(*self.group_cols).agg(F.max(BATCH_COL).alias("_latest"))
+        return (rows.join(latest, self.group_cols)
+                .where(F.col(BATCH_COL) == F.col("_latest"))
+                .drop(BATCH_COL, "_latest"))
+
+    def compact(self, upto_batch: int) -> None:
+        """Fold every batch up to ``upto_batch`` into a new base; later reads start from it."""
+        path = f"{self.path}/base/{uuid.uuid4().hex}"
+        self.current(before_batch=upto_batch + 1).withColumn(BATCH_COL, F.lit(upto_batch).cast("long")) \
+            .write.mode("errorifexists").parquet(path)
+        write_text(self.spark, f"{self.path}/_base", f"{upto_batch} {path}")
