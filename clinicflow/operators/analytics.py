@@ -382,8 +382,7 @@ def notification_backlog(notifications: DataFrame) -> DataFrame:
 
 
 def admin_activity_daily(logs: DataFrame) -> DataFrame:
-    return (logs.where(F.col("created_at").isNotNull())
-            .groupBy("admin_id", F.to_date("created_at").alias("day"))
+    return (logs.groupBy("admin_id", F.to_date("created_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("n_actions"), F.count_distinct("action").alias("n_kinds"),
                  F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at")))
 

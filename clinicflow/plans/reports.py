@@ -322,7 +322,7 @@ FROM notifications WHERE lue = false GROUP BY user_id
 ADMIN_ACTIVITY_DAILY_SQL = """
 SELECT admin_id, CAST(created_at AS DATE) AS day, count(*) AS n_actions, count(DISTINCT action) AS n_kinds,
        min(created_at) AS first_at, max(created_at) AS last_at
-FROM admin_logs WHERE created_at IS NOT NULL GROUP BY 1, 2
+FROM admin_logs GROUP BY 1, 2
 """
 
 RECEIPT_FAILURE_HOURLY_SQL = """

@@ -6,7 +6,10 @@ Times of day are ``int`` seconds since midnight and timestamps are wall-clock
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+import re
+
+from pyspark.sql.types import (BooleanType, ByteType, DataType, DateType, DecimalType, IntegerType, LongType,
+                               StringType, StructField, StructType, TimestampNTZType)
 
 TABLE_DDL = {
     "utilisateurs": (
@@ -59,10 +62,26 @@ DERIVED_DDL = {
 }
 
 
+_SIMPLE_TYPES = {"BIGINT": LongType(), "INT": IntegerType(), "TINYINT": ByteType(), "STRING": StringType(),
+                 "BOOLEAN": BooleanType(), "DATE": DateType(), "TIMESTAMP_NTZ": TimestampNTZType()}
+_COLUMN = re.compile(r"\s*(\w+)\s+(\w+)(?:\((\d+),(\d+)\))?\s*(?:,|$)")
+
+
+def _type(name: str, precision: str | None, scale: str | None) -> DataType:
+    if name == "DECIMAL":
+        return DecimalType(int(precision), int(scale))
+    return _SIMPLE_TYPES[name]
+
+
+def parse_ddl(ddl: str) -> StructType:
+    """A flat 'name TYPE, ...' column list as a ``StructType`` (no Spark session needed)."""
+    return StructType([StructField(m.group(1), _type(m.group(2), m.group(3), m.group(4)), True)
+                       for m in _COLUMN.finditer(ddl)])
+
+
 def schema_of(table: str) -> StructType:
     """The declared schema of a table as a ``StructType``."""
-    ddl = TABLE_DDL.get(table) or DERIVED_DDL[table]
-    return StructType.fromDDL(ddl)
+    return parse_ddl(TABLE_DDL.get(table) or DERIVED_DDL[table])
 
 
 def columns_of(table: str) -> list[str]:

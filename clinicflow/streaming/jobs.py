@@ -41,7 +41,9 @@ def _finish(query) -> None:
 
 
 def _schema(ddl: str) -> StructType:
-    return StructType.fromDDL(ddl)
+    from clinicflow.sources.schemas import parse_ddl
+
+    return parse_ddl(ddl)
 
 # --- aggregate-only jobs: the state store holds the aggregate, each batch upserts changed keys
 
