@@ -164,7 +164,10 @@ def start_admit_bookings(spark, folder, out, reference: Tables, max_files=None):
     first_log = UpsertLog(spark, f"{out}/first", ["creneau_id"], _schema(FIRST_DDL))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        flagged = bookings.flag_orphans(batch.select("request_seq", "patient_id", "medecin_id", "creneau_id"),
+        # Delivery is at least once: a request repeated within the batch is kept once.
+        requests_once = batch.select("request_seq", "patient_id", "medecin_id", "creneau_id").dropDuplicates(
+            ["request_seq"])
+        flagged = bookings.flag_orphans(requests_once,
                                         reference["utilisateurs"], reference["medecins"], reference["creneaux"])
         flagged = flagged.withColumnRenamed("_orphan", "orphan")
         req_log.write_batch(flagged, batch_id)

@@ -74,10 +74,13 @@ class UpsertLog:
             return self._empty().drop(BATCH_COL)
         rows = self.spark.read.schema(StructType(self.schema.fields + [StructField(BATCH_COL, LongType())])) \
             .parquet(*paths)
-        latest = rows.groupBy(*self.group_cols).agg(F.max(BATCH_COL).alias("_latest"))
-        return (rows.join(latest, self.group_cols)
-                .where(F.col(BATCH_COL) == F.col("_latest"))
-                .drop(BATCH_COL, "_latest"))
+        latest = (rows.groupBy(*self.group_cols).agg(F.max(BATCH_COL).alias("_latest"))
+                  .select(*[F.col(c).alias(f"_g_{c}") for c in self.group_cols], "_latest"))
+        # Group keys may hold NULL (a NULL status is its own group), so match them null-safely.
+        cond = [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in self.group_cols]
+        cond.append(F.col(BATCH_COL) == F.col("_latest"))
+        return (rows.join(latest, cond, "left_semi")
+                .drop(BATCH_COL))
 
     def compact(self, upto_batch: int) -> None:
         """Fold every batch up to ``upto_batch`` into a new base; later reads start from it."""
