@@ -66,3 +66,9 @@ def iso_weekday(date_col: str | Column) -> Column:
     """1 = Monday ... 7 = Sunday."""
     d = F.col(date_col) if isinstance(date_col, str) else date_col
     return (F.weekday(d) + 1).cast("int")
+
+
+def hour_floor(col: str | Column) -> Column:
+    """A wall-clock timestamp truncated to its hour, computed without any time zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))

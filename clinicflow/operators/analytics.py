@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinicflow.functions.slots import (as_of_lit, end_ts, hours_between, iso_weekday, parse_as_of,
+from clinicflow.functions.slots import (as_of_lit, hour_floor, hours_between, iso_weekday, parse_as_of,
                                         start_ts)
 from clinicflow.functions.text import specialty_key
 from clinicflow.operators.skew import epoch_seconds, overlapping_pairs, top_k
@@ -369,7 +369,7 @@ def reminder_delivery_status(receipts: DataFrame) -> DataFrame:
 
 def receipt_failure_hourly(receipts: DataFrame) -> DataFrame:
     r = receipts.dropDuplicates()
-    return (r.groupBy(F.date_trunc("hour", F.col("attempted_at")).alias("hour"))
+    return (r.groupBy(hour_floor("attempted_at").alias("hour"))
             .agg(F.count(F.lit(1)).alias("n_attempts"), _count_if(F.col("sent") == F.lit(False)).alias("n_failed"))
             .withColumn("failure_rate", _ratio("n_failed", "n_attempts")))
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clinicflow.functions.slots import hour_floor
+
 GAP_MINUTES = 30
 RECORD_ACTION = "consulter_dossier"
 
@@ -39,7 +41,7 @@ def hourly_pieces(events: DataFrame) -> DataFrame:
               .groupBy("admin_id", "created_at")
               .agg(F.count(F.lit(1)).alias("n"),
                    F.count_if(F.coalesce(F.col("action") == RECORD_ACTION, F.lit(False))).alias("r"))
-              .withColumn("_h", F.date_trunc("hour", F.col("created_at"))))
+              .withColumn("_h", hour_floor("created_at")))
     w = Window.partitionBy("admin_id", "_h").orderBy("created_at")
     return (points.withColumn("_pe", F.lag("created_at").over(w))
             .withColumn("_start", F.when(_gap_exceeded("_pe", "created_at"), F.col("created_at")))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clinicflow.functions.slots import hour_floor
 from clinicflow.operators import bookings, state
 from clinicflow.operators.sessions import hourly_pieces, merge_intervals
 from clinicflow.session import new_run_dir, work_dir
@@ -127,11 +128,10 @@ def start_reminder_receipts(spark, folder, out, max_files=None):
 def start_change_counts_hourly(spark, folder, out, max_files=None):
     ev = read_table_stream(spark, folder, "rdv_changes", max_files)
     agg = (ev.dropDuplicates(["seq"])
-           .groupBy(F.date_trunc("hour", F.col("changed_at")).alias("window_start"), "new_statut")
+           .groupBy(hour_floor("changed_at").alias("window_start"), "new_statut")
            .agg(F.count(F.lit(1)).alias("n_events"),
                 F.count_if(F.coalesce(F.col("op") == "insert", F.lit(False))).alias("n_inserts")))
-    return _aggregate_job(spark, agg, out, ["window_start", "new_statut"], COUNTS_DDL,
-                          lambda b: b.withColumn("window_start", F.col("window_start").cast("timestamp_ntz")))
+    return _aggregate_job(spark, agg, out, ["window_start", "new_statut"], COUNTS_DDL, lambda b: b)
 
 # --- jobs that merge each batch with stored state ---------------------------------------
 

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from clinicflow.functions.slots import hour_floor
 from clinicflow.operators import analytics, state
 from clinicflow.operators.bookings import admit_bookings
 from clinicflow.operators.sessions import admin_sessions
@@ -90,7 +91,7 @@ def test_reminder_receipts_stream(spark, odd_dir, scratch):
 def test_change_counts_stream(spark, odd_dir, scratch):
     log = _run_in_two_waves(spark, odd_dir, "rdv_changes", scratch, jobs.start_change_counts_hourly)
     ev = Tables(spark, odd_dir)["rdv_changes"].dropDuplicates(["seq"])
-    twin = (ev.groupBy(F.date_trunc("hour", "changed_at").cast("timestamp_ntz").alias("window_start"), "new_statut")
+    twin = (ev.groupBy(hour_floor("changed_at").alias("window_start"), "new_statut")
             .agg(F.count(F.lit(1)).alias("n_events"), F.count_if(F.col("op") == "insert").alias("n_inserts")))
     _same(log.current(), twin)
 
