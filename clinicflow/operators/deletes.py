@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.functions.slots import as_of_lit
 from clinicflow.functions.text import email_key
+from clinicflow.session import work_dir
 from clinicflow.sources.schemas import columns_of
 
 
@@ -73,7 +74,9 @@ def apply_deletes(tables, deleted: DataFrame) -> dict[str, DataFrame]:
 
 def cascade_delete(tables, roots: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     """(per-root outcome 'deleted'/'blocked' with n_rows, next tables)."""
-    sets = delete_sets(tables, roots)
+    work_dir(roots.sparkSession)
+    # The per-root sets feed the report and every next table: compute them once.
+    sets = delete_sets(tables, roots).checkpoint(eager=True)
     report = sets.select("user_id", F.when(F.col("blocked"), F.lit("blocked")).otherwise(F.lit("deleted")).alias("outcome"),
                          F.when(F.col("blocked"), F.lit(0)).otherwise(F.col("n_rows")).cast("bigint").alias("n_rows"))
     nxt = apply_deletes(tables, sets.where(~F.col("blocked")).select("user_id"))
@@ -93,6 +96,7 @@ def replace_accounts(tables, requests: DataFrame, start_id: int, as_of) -> tuple
     accounts include a blocked one is rejected whole. New ids start at ``start_id`` (above
     every id ever used) and increase with the key's last request_seq.
     """
+    work_dir(requests.sparkSession)
     req = requests.withColumn("email_key", email_key("email")).where(F.col("email_key").isNotNull())
     for c in ("prenom", "nom", "mot_de_passe"):
         if c not in req.columns:
@@ -102,7 +106,7 @@ def replace_accounts(tables, requests: DataFrame, start_id: int, as_of) -> tuple
                  F.max("request_seq").alias("_seq")))
     holders = (tables["utilisateurs"].select(F.col("id").alias("user_id"), email_key("email").alias("email_key"))
                .join(last.select("email_key"), "email_key", "inner"))
-    sets = delete_sets(tables, holders.select("user_id")).join(holders, "user_id")
+    sets = delete_sets(tables, holders.select("user_id")).join(holders, "user_id").checkpoint(eager=True)
     per_key = sets.groupBy("email_key").agg(F.max(F.col("blocked").cast("int")).alias("_blocked"),
                                             F.count(F.lit(1)).alias("_n"))
     outcome = (last.join(per_key, "email_key", "left")

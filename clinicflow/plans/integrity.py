@@ -63,11 +63,13 @@ def run_integrity(t: Tables, out_root: str) -> DataFrame:
         summaries.append(integrity.summarize_findings(written[name], name))
     flagged_ids = reduce(DataFrame.unionByName, [d.select("table_name", "id") for d in written.values()]).distinct()
     for name in CHECKED_TABLES:
+        # One pass per table: rows land under flagged=true or flagged=false.
         key = "request_seq" if name == "demandes_rdv" else "id"
-        ids = flagged_ids.where(F.col("table_name") == name).select(F.col("id").alias("_fid"))
-        df = t[name]
-        write_table(df.join(ids, F.col(key) == F.col("_fid"), "left_anti"), f"{out_root}/clean/{name}.parquet", name)
-        write_table(df.join(ids, F.col(key) == F.col("_fid"), "left_semi"), f"{out_root}/flagged/{name}.parquet", name)
+        ids = (flagged_ids.where(F.col("table_name") == name).select(F.col("id").alias("_fid"))
+               .withColumn("flagged", F.lit(True)))
+        rows = (t[name].join(ids, F.col(key) == F.col("_fid"), "left").drop("_fid")
+                .withColumn("flagged", F.coalesce(F.col("flagged"), F.lit(False))))
+        rows.write.mode("errorifexists").partitionBy("flagged").parquet(f"{out_root}/rows/{name}.parquet")
     summary = reduce(DataFrame.unionByName, summaries)
     write_table(summary, f"{out_root}/summary.parquet")
     write_text(spark, f"{out_root}/_SUCCESS_REPORT", "ok")

@@ -14,8 +14,10 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Physical layout per table: creneaux is laid out by date so date filters prune folders.
+# Physical layout per table: creneaux is laid out by date so date filters prune folders, and sorted
+# by doctor inside each file so Parquet statistics skip row groups on doctor filters.
 PARTITION_COLUMNS = {"creneaux": ["date_creneau"]}
+SORT_COLUMNS = {"creneaux": ["medecin_id", "heure_debut"]}
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -53,12 +55,20 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return "\n".join(lines)
 
 
-def write_table(df: DataFrame, path: str, table: str | None = None) -> None:
-    writer = df.write.mode("errorifexists")
-    parts = PARTITION_COLUMNS.get(table or "", [])
+def write_table(df: DataFrame, path: str, table: str | None = None, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as Parquet at a new ``path``.
+
+    A partitioned layout is range-partitioned on the partition columns first, so each task
+    writes a few contiguous folders instead of every task writing a small file into every folder.
+    """
+    parts = partition_by if partition_by is not None else PARTITION_COLUMNS.get(table or "", [])
     if parts:
-        writer = writer.partitionBy(*parts)
-    writer.parquet(path)
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        df = (df.repartitionByRange(n, *parts)
+              .sortWithinPartitions(*parts, *SORT_COLUMNS.get(table or "", [])))
+        df.write.mode("errorifexists").partitionBy(*parts).parquet(path)
+    else:
+        df.write.mode("errorifexists").parquet(path)
 
 
 def publish_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame],

@@ -23,6 +23,8 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 def read_table_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
     """The table's files under ``folder`` (``<table>.parquet`` or part files in ``<table>/``) as a stream."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    # Each micro-batch uploads only the state changes, not a full RocksDB snapshot.
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     reader = spark.readStream.schema(schema_of(table))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

@@ -150,9 +150,13 @@ def test_integrity_report_counts_each_check(spark, odd_dir, scratch):
         assert summary[(r.table_name, "duplicate")] == (r.n, r.k)
     orph = integrity.orphan_rows(t)
     assert sum(v[0] for (tn, c), v in summary.items() if c == "orphan") == orph.count()
-    flagged = spark.read.parquet(f"{scratch}/ir/flagged/avis.parquet").count()
-    clean = spark.read.parquet(f"{scratch}/ir/clean/avis.parquet").count()
-    assert flagged + clean == t["avis"].count()
+    rows = spark.read.parquet(f"{scratch}/ir/rows/avis.parquet")
+    assert rows.count() == t["avis"].count()
+    flagged_ids = {r.id for r in rows.where(F.col("flagged").cast("boolean")).select("id").collect()}
+    found = {r.id for r in integrity.row_violations(t["avis"], "avis").collect()} | \
+        {r.id for r in dup.where("table_name = 'avis'").collect()} | \
+        {r.id for r in orph.where("table_name = 'avis'").collect()}
+    assert flagged_ids == found
 
 
 def test_generated_slots_get_fresh_ids(spark, small_dir):
