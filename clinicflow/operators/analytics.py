@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from clinicflow.functions.slots import (as_of_lit, hour_floor, hours_between, iso_weekday, parse_as_of,
                                         start_ts)
 from clinicflow.functions.text import specialty_key
-from clinicflow.operators.skew import epoch_seconds, overlapping_pairs, top_k
+from clinicflow.operators.skew import (epoch_seconds, overlapping_pairs, previous_in_blocks, running_total_before,
+                                       top_k)
 from clinicflow.operators.views import distinct_reviews, exact_mean, review_stats
 from clinicflow.operators.state import score_from
 from clinicflow.sources.schemas import LIVE_STATUSES, OPEN_STATUSES
@@ -210,18 +211,26 @@ def overlapping_patient_bookings(rdv: DataFrame, slots: DataFrame) -> DataFrame:
 
 
 def weekly_availability_hours(dispo: DataFrame) -> DataFrame:
+    """Hours per week covered by a doctor's active ranges, overlaps counted once.
+
+    A sweep over time points: each range adds +1 at its start and -1 at its end; after summing the
+    changes per (doctor, weekday, second), the covered length is the total width of the gaps between
+    consecutive points where the running coverage is positive. Windows run over distinct times of
+    day, so their size is bounded by the day, not by the number of ranges.
+    """
     used = dispo.where((F.col("actif") == F.lit(True)) & F.col("jour_semaine").between(1, 7)
                        & (F.col("heure_fin") > F.col("heure_debut")))
-    # Union of ranges per doctor and weekday: a range opens a new island when it starts after
-    # every earlier range has ended. Groups are one doctor's ranges on one weekday.
-    w = Window.partitionBy("medecin_id", "jour_semaine").orderBy("heure_debut", "heure_fin", "id")
-    prev_end = F.max("heure_fin").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    isl = (used.withColumn("_new", F.when(prev_end.isNull() | (F.col("heure_debut") > prev_end), 1).otherwise(0))
-           .withColumn("_isl", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
-    islands = (isl.groupBy("medecin_id", "jour_semaine", "_isl")
-               .agg((F.max("heure_fin") - F.min("heure_debut")).alias("_len")))
-    return (islands.groupBy("medecin_id")
-            .agg((F.sum("_len").cast("double") / 3600.0).alias("hours"),
+    points = (used.select("medecin_id", "jour_semaine", F.col("heure_debut").alias("t"), F.lit(1).alias("d"))
+              .unionByName(used.select("medecin_id", "jour_semaine", F.col("heure_fin").alias("t"),
+                                       F.lit(-1).alias("d")))
+              .groupBy("medecin_id", "jour_semaine", "t").agg(F.sum("d").alias("d")))
+    w = Window.partitionBy("medecin_id", "jour_semaine").orderBy("t")
+    spans = (points.withColumn("_cov", F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+             .withColumn("_next", F.lead("t").over(w))
+             .where((F.col("_cov") > 0) & F.col("_next").isNotNull())
+             .select("medecin_id", "jour_semaine", (F.col("_next") - F.col("t")).alias("_len")))
+    return (spans.groupBy("medecin_id")
+            .agg((F.sum(F.col("_len").cast("long")).cast("double") / 3600.0).alias("hours"),
                  F.count_distinct("jour_semaine").alias("n_days")))
 
 
@@ -297,13 +306,18 @@ def consultation_mismatch(consultations: DataFrame, rdv: DataFrame) -> DataFrame
 
 
 def revisit_intervals(consultations: DataFrame) -> DataFrame:
-    notes = consultations.dropDuplicates(["id"]).select("id", "patient_id", "medecin_id", "date_consultation")
-    w = Window.partitionBy("patient_id", "medecin_id").orderBy("date_consultation", "id")
-    return (notes.withColumn("prev_id", F.lag("id").over(w))
-            .withColumn("_pd", F.lag("date_consultation").over(w))
-            .where(F.col("prev_id").isNotNull())
-            .select("patient_id", "medecin_id", "id", "prev_id",
-                    F.datediff(F.to_date("date_consultation"), F.to_date("_pd")).cast("int").alias("days_since_prev")))
+    """Days since the previous consultation of the same pair, ordered by date then id.
+
+    The predecessor is found within each (pair, day) and carried across days from one summary row
+    per (pair, day), so a pair with very many consultations is never one window.
+    """
+    notes = (consultations.dropDuplicates(["id"]).select("id", "patient_id", "medecin_id", "date_consultation")
+             .withColumn("_day", F.to_date("date_consultation")))
+    x = previous_in_blocks(notes, ["patient_id", "medecin_id"], "_day", ["date_consultation", "id"],
+                           ["id", "date_consultation"])
+    return (x.where(F.col("_prev_id").isNotNull())
+            .select("patient_id", "medecin_id", "id", F.col("_prev_id").alias("prev_id"),
+                    F.datediff(F.col("_day"), F.to_date("_prev_date_consultation")).cast("int").alias("days_since_prev")))
 
 
 def patient_cohort_retention(rdv: DataFrame, slots: DataFrame) -> DataFrame:
@@ -319,12 +333,16 @@ def patient_cohort_retention(rdv: DataFrame, slots: DataFrame) -> DataFrame:
 
 
 def rebooking_runs(rdv: DataFrame) -> DataFrame:
-    r = rdv.where(F.col("created_at").isNotNull()).select("id", "patient_id", "medecin_id", "statut", "created_at")
-    w = Window.partitionBy("patient_id", "medecin_id").orderBy("created_at", "id")
-    kept = F.coalesce(F.col("statut") != "annule", F.lit(True)).cast("int")
-    # A run closes after each appointment that is not cancelled: the run number of a row is
-    # the number of non-cancelled appointments before it.
-    runs = r.withColumn("_run", F.coalesce(F.sum(kept).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    """Runs of cancelled appointments with the same doctor, closed by the next non-cancelled one.
+
+    The run number of an appointment is the number of the pair's earlier appointments that are not
+    cancelled; it is a running count computed per (pair, day) and carried across days.
+    """
+    r = (rdv.where(F.col("created_at").isNotNull()).select("id", "patient_id", "medecin_id", "statut", "created_at")
+         .withColumn("_kept", F.coalesce(F.col("statut") != "annule", F.lit(True)).cast("long"))
+         .withColumn("_day", F.to_date("created_at")))
+    runs = running_total_before(r, ["patient_id", "medecin_id"], "_day", ["created_at", "id"], "_kept", "_run")
+    runs = runs.withColumn("_run", F.coalesce(F.col("_run"), F.lit(0)))
     return (runs.groupBy("patient_id", "medecin_id", "_run")
             .agg(F.min_by("id", F.struct("created_at", "id")).alias("first_id"),
                  F.max_by(F.struct("id", "statut"), F.struct("created_at", "id")).alias("_last"),

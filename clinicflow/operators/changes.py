@@ -5,7 +5,7 @@ Rows repeating a ``seq`` are copies of one event, and ``seq`` alone orders event
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.functions.slots import as_of_lit
@@ -94,28 +94,32 @@ def change_replay_consistency(rdv: DataFrame, changes: DataFrame) -> DataFrame:
                     "confirmation_patient", F.col("_last.new_confirmation").alias("replay_confirmation")))
 
 
+SEQ_BLOCK = 1_000_000  # events per ordering block: windows never span more than this many seq values
+
+
 def change_order_anomalies(changes: DataFrame) -> DataFrame:
-    """Per event: time_order, broken_chain, no_insert and double_insert anomalies (one row each)."""
-    ev = distinct_events(changes)
-    w = Window.partitionBy("rdv_id").orderBy("seq")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    is_insert = F.col("op") == "insert"
-    flagged = ev.select(
-        "seq", "rdv_id", "op", "changed_at", "old_statut", "old_confirmation",
-        F.max("changed_at").over(before).alias("_max_prev_at"),
-        F.lag("new_statut").over(w).alias("_prev_st"),
-        F.lag("new_confirmation").over(w).alias("_prev_conf"),
-        F.lag("seq").over(w).alias("_prev_seq"),
-        F.max(is_insert.cast("int")).over(before).alias("_prev_insert"))
+    """Per event: time_order, broken_chain, no_insert and double_insert anomalies (one row each).
+
+    No window covers a whole appointment: the previous event and the latest earlier change time
+    are found inside blocks of ``SEQ_BLOCK`` sequence numbers and carried across blocks, and the
+    first insert of each appointment is a plain aggregate.
+    """
+    from clinicflow.operators.skew import previous_in_blocks, running_total_before
+
+    ev = distinct_events(changes).withColumn("_blk", F.floor(F.col("seq") / SEQ_BLOCK))
+    first_insert = (ev.where(F.col("op") == "insert").groupBy("rdv_id").agg(F.min("seq").alias("_fi")))
+    flagged = previous_in_blocks(ev, ["rdv_id"], "_blk", ["seq"], ["seq", "new_statut", "new_confirmation"])
+    flagged = running_total_before(flagged, ["rdv_id"], "_blk", ["seq"], "changed_at", "_max_prev_at", how="max")
+    flagged = flagged.join(first_insert, "rdv_id", "left")
     has_prev = F.col("_prev_seq").isNotNull()
-    prev_insert = F.coalesce(F.col("_prev_insert"), F.lit(0)) == 1
+    prev_insert = F.coalesce(F.col("_fi") < F.col("seq"), F.lit(False))
     update = F.col("op") == "update"
     checks = [
         ("time_order", F.col("changed_at") < F.col("_max_prev_at")),
-        ("broken_chain", update & has_prev & (~F.col("old_statut").eqNullSafe(F.col("_prev_st"))
-                                              | ~F.col("old_confirmation").eqNullSafe(F.col("_prev_conf")))),
+        ("broken_chain", update & has_prev & (~F.col("old_statut").eqNullSafe(F.col("_prev_new_statut"))
+                                              | ~F.col("old_confirmation").eqNullSafe(F.col("_prev_new_confirmation")))),
         ("no_insert", update & ~prev_insert),
-        ("double_insert", is_insert & prev_insert),
+        ("double_insert", (F.col("op") == "insert") & prev_insert),
     ]
     tags = F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks]))
     return flagged.select("seq", "rdv_id", F.explode(tags).alias("anomaly"))

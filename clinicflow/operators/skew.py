@@ -66,3 +66,48 @@ def overlapping_pairs(intervals: DataFrame, key: str, bucket_seconds: int = 1800
 def epoch_seconds(date_col: str, secs_col: str) -> Column:
     """date + seconds as seconds since 1970-01-01 (a long)."""
     return F.unix_date(F.col(date_col)).cast("long") * 86400 + F.col(secs_col).cast("long")
+
+
+def previous_in_blocks(df: DataFrame, keys: list[str], block: str, order: list[str], carry: list[str]) -> DataFrame:
+    """Add ``_prev_<c>`` for each column in ``carry``: its value on the previous row of the same key
+    in ``order`` (NULL on a key's first row), without a window over a whole key.
+
+    Rows are ordered first by ``block`` (a coarse, monotone function of the order, such as the day
+    or a range of sequence numbers) and then by ``order`` inside it. The lag is taken inside each
+    (key, block); a block's first row takes the last row of the key's nearest earlier non-empty
+    block, found over one summary row per (key, block). Both windows are bounded: by the rows of a
+    block, and by the number of blocks of a key.
+    """
+    w_local = Window.partitionBy(*keys, block).orderBy(*order)
+    local = df
+    for c in carry:
+        local = local.withColumn(f"_prev_{c}", F.lag(c).over(w_local))
+    local = local.withColumn("_first_in_block", F.row_number().over(w_local) == 1)
+    last = F.max_by(F.struct(*carry), F.struct(*order))
+    summary = df.groupBy(*keys, block).agg(last.alias("_last"))
+    w_blocks = Window.partitionBy(*keys).orderBy(block)
+    carried = summary.withColumn("_carry", F.lag("_last").over(w_blocks)).drop("_last")
+    joined = local.join(carried, [*keys, block], "left")
+    for c in carry:
+        joined = joined.withColumn(f"_prev_{c}", F.when(F.col("_first_in_block"), F.col(f"_carry.{c}"))
+                                   .otherwise(F.col(f"_prev_{c}")))
+    return joined.drop("_carry", "_first_in_block")
+
+
+def running_total_before(df: DataFrame, keys: list[str], block: str, order: list[str], value: str,
+                         name: str, how: str = "sum") -> DataFrame:
+    """Add ``name`` = sum (or max) of ``value`` over the key's earlier rows in ``order``, using the
+    same two bounded levels as ``previous_in_blocks``."""
+    agg = F.sum if how == "sum" else F.max
+    w_local = Window.partitionBy(*keys, block).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = df.withColumn("_local", agg(value).over(w_local))
+    per_block = df.groupBy(*keys, block).agg(agg(value).alias("_b"))
+    w_blocks = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_block.withColumn("_carry", agg("_b").over(w_blocks)).drop("_b")
+    out = local.join(carried, [*keys, block], "left")
+    if how == "sum":
+        total = F.coalesce(F.col("_carry"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
+        total = F.when(F.col("_carry").isNull() & F.col("_local").isNull(), F.lit(None)).otherwise(total)
+    else:
+        total = F.greatest(F.col("_carry"), F.col("_local"))
+    return out.withColumn(name, total).drop("_local", "_carry")

@@ -281,3 +281,18 @@ def test_heavy_hitters_bounds(spark):
     n = len(rows)
     assert 1 in got and 2 in got and 500 <= got[1] <= 500 + n / 21 + 1
     assert all(c >= 0.01 * n for c in got.values())
+
+
+def test_change_audit_carries_state_across_sequence_blocks(spark):
+    far = changes.SEQ_BLOCK
+    ev = _changes(spark, [
+        {"seq": 5, "op": "insert", "rdv_id": 1, "new_statut": "en_attente", "new_confirmation": "sans_reponse",
+         "changed_at": ts("2025-01-05 00:00:00")},
+        {"seq": far + 3, "op": "update", "rdv_id": 1, "old_statut": "en_attente", "new_statut": "confirme",
+         "old_confirmation": "sans_reponse", "new_confirmation": "oui", "changed_at": ts("2025-01-04 00:00:00")},
+        {"seq": 3 * far + 1, "op": "update", "rdv_id": 1, "old_statut": "en_attente", "new_statut": "annule",
+         "old_confirmation": "oui", "new_confirmation": "oui", "changed_at": ts("2025-01-06 00:00:00")},
+        {"seq": 3 * far + 2, "op": "insert", "rdv_id": 1, "new_statut": "en_attente", "changed_at": ts("2025-01-06 00:00:00")},
+    ])
+    got = {(r.seq - 0, r.anomaly) for r in changes.change_order_anomalies(ev).collect()}
+    assert got == {(far + 3, "time_order"), (3 * far + 1, "broken_chain"), (3 * far + 2, "double_insert")}
