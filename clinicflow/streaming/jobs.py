@@ -158,36 +158,31 @@ def start_admin_sessions(spark, folder, out, max_files=None):
 
 
 def start_admit_bookings(spark, folder, out, reference: Tables, max_files=None):
-    """Each request is flagged against the fixed reference tables; a per-slot minimum of live
-    request_seq is kept as an upsert. Outcomes are derived when read, so a late, lower
-    request_seq changes the outcome of requests already seen."""
+    """Two queries over the request stream, both flagged against the fixed reference tables:
+    the requests themselves (one row per request_seq) go to an exactly-once file sink, and the
+    lowest live request_seq per slot is a streaming aggregate upserted per micro-batch. Outcomes
+    are derived when read, so a late, lower request_seq changes outcomes already seen; no
+    micro-batch reads earlier output."""
     requests = read_table_stream(spark, folder, "demandes_rdv", max_files)
-    req_log = UpsertLog(spark, f"{out}/requests", ["request_seq"], _schema(ADMIT_DDL))
-    first_log = UpsertLog(spark, f"{out}/first", ["creneau_id"], _schema(FIRST_DDL))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # Delivery is at least once: a request repeated within the batch is kept once.
-        requests_once = batch.select("request_seq", "patient_id", "medecin_id", "creneau_id").dropDuplicates(
-            ["request_seq"])
-        flagged = bookings.flag_orphans(requests_once,
-                                        reference["utilisateurs"], reference["medecins"], reference["creneaux"])
-        flagged = flagged.withColumnRenamed("_orphan", "orphan")
-        req_log.write_batch(flagged, batch_id)
-        new_first = flagged.where(~F.col("orphan")).groupBy("creneau_id").agg(F.min("request_seq").alias("_m"))
-        stored = first_log.current(before_batch=batch_id)
-        merged = (new_first.join(stored, "creneau_id", "left")
-                  .select("creneau_id", F.least(F.col("_m"), F.coalesce(F.col("first_seq"), F.col("_m"))).alias("first_seq")))
-        first_log.write_batch(merged, batch_id)
-
-    return _run(requests, handle, f"{out}/checkpoint", mode="append"), (req_log, first_log)
-
-
-def admitted_view(req_log: UpsertLog, first_log: UpsertLog, rdv: DataFrame) -> DataFrame:
-    flagged = req_log.current().withColumnRenamed("orphan", "_orphan")
+    flagged = bookings.flag_orphans(requests.select("request_seq", "patient_id", "medecin_id", "creneau_id"),
+                                    reference["utilisateurs"], reference["medecins"], reference["creneaux"]) \
+        .withColumnRenamed("_orphan", "orphan")
+    q_requests = (flagged.dropDuplicates(["request_seq"]).writeStream.format("parquet").outputMode("append")
+                  .option("path", f"{out}/requests").option("checkpointLocation", f"{out}/checkpoint-requests")
+                  .trigger(availableNow=True).start())
+    first = (flagged.where(~F.col("orphan")).groupBy("creneau_id")
+             .agg(F.min("request_seq").alias("first_seq")))
+    q_first, first_log = _aggregate_job(spark, first, f"{out}/first", ["creneau_id"], FIRST_DDL, lambda b: b)
+    return (q_requests, q_first), (f"{out}/requests", first_log)
+
+
+def admitted_view(spark: SparkSession, requests_path: str, first_log: UpsertLog, rdv: DataFrame) -> DataFrame:
+    flagged = spark.read.schema(_schema(ADMIT_DDL)).parquet(requests_path).withColumnRenamed("orphan", "_orphan")
     first = first_log.current().withColumnRenamed("first_seq", "_first")
     return bookings.decide(flagged, first, bookings.held_slots(rdv)).select(
         "request_seq", "patient_id", "medecin_id", "creneau_id", "outcome")
 
+
 # --- registered entry points: run to the end of the available input ---------------------
 
 
@@ -232,9 +227,11 @@ def stream_admin_sessions(spark, root):
 
 def stream_admit_bookings(spark, root):
     ref = Tables(spark, root)
-    query, (req_log, first_log) = start_admit_bookings(spark, root, _out(spark, "stream_admit_bookings"), ref)
-    _finish(query)
-    return admitted_view(req_log, first_log, ref["rendez_vous"])
+    out = _out(spark, "stream_admit_bookings")
+    (q_requests, q_first), (requests_path, first_log) = start_admit_bookings(spark, root, out, ref)
+    _finish(q_requests)
+    _finish(q_first)
+    return admitted_view(spark, requests_path, first_log, ref["rendez_vous"])
 
 
 def start_ingest_changes(spark, folder, out, max_files=None):

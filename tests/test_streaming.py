@@ -103,8 +103,17 @@ def test_admin_sessions_stream(spark, odd_dir, scratch):
 
 def test_admit_bookings_stream(spark, odd_dir, scratch):
     ref = Tables(spark, odd_dir)
-    logs = _run_in_two_waves(spark, odd_dir, "demandes_rdv", scratch, jobs.start_admit_bookings, reference=ref)
-    got = jobs.admitted_view(logs[0], logs[1], ref["rendez_vous"])
+    inbox = f"{scratch}/in"
+    os.makedirs(inbox)
+    files = _split(odd_dir, "demandes_rdv", inbox)
+    for wave, max_files in ((files[:3], 1), (files[3:], 2)):
+        for path, part in wave:
+            pq.write_table(part, path)
+        queries, (requests_path, first_log) = jobs.start_admit_bookings(spark, inbox, f"{scratch}/out", ref,
+                                                                         max_files=max_files)
+        for q in queries:
+            jobs._finish(q)
+    got = jobs.admitted_view(spark, requests_path, first_log, ref["rendez_vous"])
     twin = admit_bookings(ref["demandes_rdv"], ref["utilisateurs"], ref["medecins"], ref["creneaux"], ref["rendez_vous"])
     _same(got, twin)
 
