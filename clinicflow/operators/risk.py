@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.functions.slots import hours_between, iso_weekday, start_ts
+from clinicflow.session import work_dir
 
 PRIOR_WEIGHT = 20.0  # pseudo-count pulling sparse doctor and patient rates towards the overall rate
 
@@ -78,7 +79,9 @@ def cancellation_risk(rdv: DataFrame, slots: DataFrame, train_before: str = "202
     is_train = F.col("date_creneau") < F.lit(train_before).cast("date")
     train = labelled.where(is_train)
     rows = labelled.withColumn("_is_train", is_train)
-    rows = with_history(rows, train)
+    # The optimiser scans the training rows once per iteration: materialise the joined features once.
+    work_dir(rdv.sparkSession)
+    rows = with_history(rows, train).checkpoint(eager=True)
     model = build_pipeline().fit(rows.where(F.col("_is_train")))
     if model_path:
         model.write().save(model_path)

@@ -1,4 +1,8 @@
-"""Hand-built rows for the boundary rules of each job."""
+"""Hand-built rows for the boundary rules of each job.
+
+All accounts, names, addresses, phone numbers and texts below are made up for the tests; the
+malformed JSON and over-long values are deliberately corrupted input.
+"""
 
 from decimal import Decimal
 

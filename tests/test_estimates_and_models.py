@@ -103,7 +103,7 @@ def test_account_clusters_match_union_find(spark, odd_dir):
 
 
 def test_account_clusters_follow_long_chains(spark):
-    # Made-up accounts: each shares its e-mail with the next and its phone with the previous one.
+    # Made-up accounts for the test: each shares its e-mail with one neighbour and its phone with the other.
     rows = []
     for i in range(1, 41):
         rows.append({"id": i, "email": f"user{(i + 1) // 2}@example.org",
