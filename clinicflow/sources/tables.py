@@ -17,15 +17,50 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
-def load(spark: SparkSession, root: str, table: str) -> DataFrame:
+def load(spark: SparkSession, root: str, table: str, fill_defaults: bool = False, as_of=None) -> DataFrame:
     """Read ``table`` from ``root`` with its declared schema.
 
     Column order and types follow the declaration; a file column of another type fails
     the read instead of being coerced (see ``typed_snapshot_load`` for the reporting form).
+    With ``fill_defaults``, a column absent from the files takes its declared default (the
+    clock ``as_of`` for time stamps); an explicit NULL in the files stays NULL.
     """
     schema = schema_of(table)
-    df = spark.read.schema(schema).parquet(table_path(root, table))
-    return df.select(*[F.col(f.name) for f in schema.fields])
+    path = table_path(root, table)
+    df = spark.read.schema(schema).parquet(path)
+    if not fill_defaults:
+        return df.select(*[F.col(f.name) for f in schema.fields])
+    present = set(spark.read.parquet(path).columns)
+    return df.select(*[F.col(f.name) if f.name in present else default_value(table, f.name, as_of)
+                       for f in schema.fields])
+
+
+def default_value(table: str, column: str, as_of=None):
+    """The declared default of a column as a typed literal (NULL when it has none)."""
+    from clinicflow.functions.slots import as_of_lit
+    from clinicflow.sources.schemas import DEFAULTS
+
+    dtype = next(f.dataType for f in schema_of(table).fields if f.name == column)
+    value = DEFAULTS.get(table, {}).get(column)
+    if value == "now":
+        if as_of is None:
+            raise ValueError(f"{table}.{column} defaults to the job clock: pass as_of")
+        return as_of_lit(as_of).alias(column)
+    return F.lit(value).cast(dtype).alias(column)
+
+
+def append_rows(current: DataFrame, rows: DataFrame, table: str, order_by: list[str], as_of) -> DataFrame:
+    """Bulk insert: ``rows`` (any subset of the table's columns, without ``id``) get their declared
+    defaults for missing columns and new ids above every id in ``current``, increasing with
+    ``order_by`` (a unique key of ``rows``). Returns the table's next state."""
+    from clinicflow.sources.ids import assign_dense_ids, max_id
+
+    cols = [f.name for f in schema_of(table).fields]
+    filled = rows.select(*[F.col(c) for c in rows.columns if c != "id"],
+                         *[default_value(table, c, as_of) for c in cols if c not in rows.columns and c != "id"])
+    ided = assign_dense_ids(filled, order_by, max_id(current) + 1)
+    return current.select(*cols).unionByName(ided.select(*[F.col(c).cast(f.dataType) for c, f in
+                                                            zip(cols, schema_of(table).fields)]))
 
 
 class Tables:

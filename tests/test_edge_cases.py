@@ -6,6 +6,8 @@ malformed JSON and over-long values are deliberately corrupted input.
 
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from clinicflow.operators import analytics, changes, deletes, integrity, reminders, state, sweeps, views
 from clinicflow.operators.estimates import heavy_hitters
 from clinicflow.sources.tables import Tables
@@ -300,3 +302,26 @@ def test_change_audit_carries_state_across_sequence_blocks(spark):
     ])
     got = {(r.seq - 0, r.anomaly) for r in changes.change_order_anomalies(ev).collect()}
     assert got == {(far + 3, "time_order"), (3 * far + 1, "broken_chain"), (3 * far + 2, "double_insert")}
+
+
+def test_load_fills_only_absent_columns_with_defaults(spark, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from clinicflow.sources.tables import append_rows, load
+
+    pq.write_table(pa.table({"id": pa.array([1, 2], pa.int64()), "medecin_id": pa.array([10, 10], pa.int64()),
+                             "jour_semaine": pa.array([1, 2], pa.int8()), "heure_debut": pa.array([0, 0], pa.int32()),
+                             "heure_fin": pa.array([60, 60], pa.int32())}), f"{scratch}/disponibilites.parquet")
+    pq.write_table(pa.table({"id": pa.array([1], pa.int64()), "user_id": pa.array([3], pa.int64()),
+                             "titre": ["t"], "message": ["m"], "lue": pa.array([None], pa.bool_())}),
+                   f"{scratch}/notifications.parquet")
+    dispo = load(spark, scratch, "disponibilites", fill_defaults=True)
+    assert [r.actif for r in dispo.collect()] == [True, True]
+    notes = load(spark, scratch, "notifications", fill_defaults=True, as_of=AS_OF).collect()
+    assert notes[0].lue is None and notes[0].envoye_email is False and notes[0].created_at == ts(AS_OF)
+    current = load(spark, scratch, "notifications", fill_defaults=True, as_of=AS_OF)
+    new = spark.createDataFrame([(3, "a", "b", 7), (3, "c", "d", 5)], "user_id long, titre string, message string, k int")
+    out = append_rows(current, new.drop("k").withColumn("k", F.col("user_id")), "notifications", ["titre"], AS_OF)
+    rows = {r.titre: r for r in out.collect()}
+    assert rows["a"].id == 2 and rows["c"].id == 3 and rows["c"].lue is False and rows["a"].created_at == ts(AS_OF)
