@@ -72,3 +72,43 @@ SELECT size.user_id, CASE WHEN b.user_id IS NULL THEN 'deleted' ELSE 'blocked' E
        CAST(CASE WHEN b.user_id IS NULL THEN size.n ELSE 0 END AS BIGINT) AS n_rows
 FROM size LEFT JOIN (SELECT DISTINCT user_id FROM blocked) b ON b.user_id = size.user_id
 """
+
+
+def run_bookings(t: Tables, out_root: str, as_of: str = DEFAULT_AS_OF) -> dict:
+    """Admit and append the requests, then publish next rendez_vous, rdv_changes and creneaux together."""
+    from clinicflow.sources.snapshots import publish_snapshot
+
+    out = book_requests(t, as_of)
+    return publish_snapshot(t.spark, out_root, {k: out[k] for k in ("rendez_vous", "rdv_changes", "creneaux")},
+                            {"as_of": str(as_of)})
+
+
+def run_cascade_delete(t: Tables, out_root: str) -> dict:
+    """Delete suspended accounts with their dependants and publish the next state of the touched tables."""
+    from clinicflow.sources.snapshots import publish_snapshot
+
+    report, nxt = deletes.cascade_delete_suspended(t)
+    return publish_snapshot(t.spark, out_root, {**nxt, "delete_report": report})
+
+
+def id_high_water(t: Tables, out_root: str) -> int:
+    """The highest account id ever used: the larger of the table's maximum and the last published mark."""
+    from clinicflow.sources.snapshots import read_manifest
+
+    manifest = read_manifest(t.spark, out_root) or {}
+    return max(max_id(t["utilisateurs"]), int(manifest.get("max_user_id", 0)))
+
+
+def run_replace_accounts(t: Tables, requests: DataFrame, out_root: str, as_of: str = DEFAULT_AS_OF) -> dict:
+    """Replace accounts by e-mail and publish the next tables. The manifest keeps the highest id used,
+    taken before any delete, so a later run never hands out an id again."""
+    from pyspark.sql import functions as F
+
+    from clinicflow.sources.snapshots import publish_snapshot
+
+    start = id_high_water(t, out_root) + 1
+    report, nxt = deletes.replace_accounts(t, requests, start, as_of)
+    nxt = {k: v.checkpoint(eager=True) for k, v in nxt.items()}
+    top = nxt["utilisateurs"].agg(F.max("id")).first()[0] or 0
+    return publish_snapshot(t.spark, out_root, {**nxt, "replace_report": report},
+                            {"max_user_id": max(int(top), start - 1)})

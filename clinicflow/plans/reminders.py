@@ -68,13 +68,16 @@ def appointment_changes(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_
 
 
 def run_hourly_maintenance(t: Tables, out_root: str, as_of: str = DEFAULT_AS_OF,
-                           app_name: str = "Clinique", base_url: str = "https://rdv.example.org") -> dict:
+                           app_name: str = "Clinique", base_url: str = "https://rdv.example.org",
+                           prior_access: DataFrame | None = None) -> dict:
     """Run the hourly job on one snapshot and publish every output table together.
 
     Writes: the reminder outbox, next rendez_vous (reminder flags, completed statuses),
     notifications with the new reminders appended, next creneaux (expired slots), the
     change events of the completion sweep appended to rdv_changes, and record access
-    brought up to date with those events. Returns the manifest, which carries the counts.
+    brought up to date with those events: merged into ``prior_access`` (the previous run's
+    table) when given, else computed once over the whole feed. Returns the manifest, which
+    carries the counts.
     """
     spark = t.spark
     rdv, slots = t["rendez_vous"], t["creneaux"]
@@ -92,7 +95,11 @@ def run_hourly_maintenance(t: Tables, out_root: str, as_of: str = DEFAULT_AS_OF,
     events = ch.appointment_changes(rdv1.join(completed_ids, F.col("id") == F.col("rdv_id"), "left_semi"),
                                     rdv2.join(completed_ids, F.col("id") == F.col("rdv_id"), "left_semi"),
                                     next_seq, as_of)
-    access = state.record_access(t["rdv_changes"].unionByName(events))
+    events = events.checkpoint(eager=True)
+    if prior_access is not None:
+        access = state.merge_record_access(prior_access, events)
+    else:
+        access = state.record_access(t["rdv_changes"].unionByName(events))
     slots2 = sweeps.expire_slots(slots, as_of)
     counts = {
         "n_due": due.count(),

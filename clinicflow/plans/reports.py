@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clinicflow import DEFAULT_AS_OF
 from clinicflow.operators import analytics as an
@@ -166,19 +167,37 @@ def admin_sessions(spark, root):
     return _admin_sessions(_t(spark, root)["admin_logs"])
 
 
-def run_cancellation_risk(spark: SparkSession, root: str, model_path: str | None = None):
-    from clinicflow.operators.risk import cancellation_risk as fit_and_score
+def run_cancellation_risk(spark: SparkSession, root: str, out_root: str | None = None):
+    """Fit the cancellation model on appointments dated before July, save it, score the held-out
+    July-August appointments, and score open appointments with the same saved model.
+
+    Returns (held-out scores, open-appointment scores, model folder).
+    """
+    from pyspark.ml import PipelineModel
+
+    from clinicflow.operators.risk import appointment_features, cancellation_risk as fit_and_score, score_open
 
     t = _t(spark, root)
-    path = model_path or f"{new_run_dir(spark, 'cancellation_risk')}/model"
-    return fit_and_score(t["rendez_vous"], t["creneaux"], model_path=path)
+    out = out_root or new_run_dir(spark, "cancellation_risk")
+    scores, _ = fit_and_score(t["rendez_vous"], t["creneaux"], model_path=f"{out}/model")
+    saved = PipelineModel.load(f"{out}/model")
+    train = appointment_features(t["rendez_vous"], t["creneaux"]).where(
+        F.col("label").isNotNull() & (F.col("date_creneau") < F.lit("2025-07-01").cast("date")))
+    open_scores = score_open(saved, t["rendez_vous"], t["creneaux"], train)
+    open_scores.write.mode("errorifexists").parquet(f"{out}/open_scores.parquet")
+    return scores, spark.read.parquet(f"{out}/open_scores.parquet"), f"{out}/model"
 
 
 def cancellation_risk(spark, root):
-    scores, _ = run_cancellation_risk(spark, root)
+    scores, _, _ = run_cancellation_risk(spark, root)
     return scores
 
 
+def open_appointment_risk(spark, root):
+    _, open_scores, _ = run_cancellation_risk(spark, root)
+    return open_scores
+
+
 def approx_distinct_patients(spark, root):
     from clinicflow.operators.estimates import approx_distinct_patients as est
 

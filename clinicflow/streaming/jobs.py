@@ -66,11 +66,17 @@ ADMIT_DDL = "request_seq BIGINT, patient_id BIGINT, medecin_id BIGINT, creneau_i
 FIRST_DDL = "creneau_id BIGINT, first_seq BIGINT"
 
 
-def _aggregate_job(spark, source: DataFrame, out: str, keys: list[str], ddl: str, project):
+COMPACT_EVERY = 50  # fold the upsert log into a new base every this many micro-batches
+
+
+def _aggregate_job(spark, source: DataFrame, out: str, keys: list[str], ddl: str, project,
+                   compact_every: int = COMPACT_EVERY):
     log = UpsertLog(spark, f"{out}/target", keys, _schema(ddl))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         log.write_batch(project(batch), batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            log.compact(batch_id)
 
     return _run(source, handle, f"{out}/checkpoint"), log
 
@@ -187,6 +193,8 @@ def start_admin_sessions(spark, folder, out, max_files=None):
     log = UpsertLog(spark, f"{out}/target", ["admin_id"], _schema(SESSIONS_DDL))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            log.compact(batch_id - 1)
         log.write_batch(batch.select(
             "admin_id", F.timestamp_add("MICROSECOND", F.col("s"), epoch).alias("session_start"),
             F.timestamp_add("MICROSECOND", F.col("e"), epoch).alias("session_end"),

@@ -29,7 +29,11 @@ def test_hourly_job_second_run_changes_nothing(spark, odd_dir, scratch):
     assert read_manifest(spark, f"{scratch}/run1")["version"] == first["version"]
     c1 = first["counts"]
     nxt = _published_tables(spark, base, f"{scratch}/run1")
-    second = reminder_plan.run_hourly_maintenance(nxt, f"{scratch}/run2", AS_OF)
+    access1 = read_published(spark, f"{scratch}/run1", "acces_dossier")
+    second = reminder_plan.run_hourly_maintenance(nxt, f"{scratch}/run2", AS_OF, prior_access=access1)
+    access2 = read_published(spark, f"{scratch}/run2", "acces_dossier")
+    assert canon(access2.collect()) == canon(access1.collect())
+    assert canon(access1.collect()) == canon(state.record_access(nxt["rdv_changes"]).collect())
     c2 = second["counts"]
     assert c2["n_sent"] == 0 and c2["n_completed"] == 0 and c2["n_expired"] == 0
     assert c2["n_due"] == c1["n_failed"]
@@ -177,3 +181,26 @@ def test_completion_sweep_then_access_gives_full_access_to_no_shows(spark, small
         pairs = no_show.select("medecin_id", "patient_id").distinct()
         assert access.join(pairs, ["medecin_id", "patient_id"], "left_semi").where(
             F.col("niveau_acces") != "complet").count() == 0
+
+
+def test_published_bookings_deletes_and_replacements(spark, odd_dir, scratch):
+    from clinicflow.plans import bookings as booking_plan
+
+    t = Tables(spark, odd_dir)
+    m = booking_plan.run_bookings(t, f"{scratch}/book")
+    nxt = read_published(spark, f"{scratch}/book", "rendez_vous")
+    assert nxt.count() == nxt.select("id").distinct().count() > t["rendez_vous"].count()
+    assert set(m["tables"]) == {"rendez_vous", "rdv_changes", "creneaux"}
+    booking_plan.run_cascade_delete(t, f"{scratch}/del")
+    assert read_published(spark, f"{scratch}/del", "delete_report").count() > 0
+    requests = t["utilisateurs"].where(F.col("role") == "admin").select(
+        F.col("id").alias("request_seq"), F.upper("email").alias("email"), "prenom", "nom", "mot_de_passe")
+    first = booking_plan.run_replace_accounts(t, requests, f"{scratch}/rep")
+    users = read_published(spark, f"{scratch}/rep", "utilisateurs")
+    replaced = read_published(spark, f"{scratch}/rep", "replace_report").where("outcome = 'replaced'").count()
+    fresh = users.where(F.col("id") > t["utilisateurs"].agg(F.max("id")).first()[0])
+    assert fresh.count() == replaced and fresh.where("role <> 'admin' OR NOT email_verifie").count() == 0
+    # A second run over the replaced accounts starts above the recorded high-water mark.
+    again = booking_plan.run_replace_accounts(Tables(spark, odd_dir, {"utilisateurs": users}), requests,
+                                              f"{scratch}/rep")
+    assert again["max_user_id"] >= first["max_user_id"]

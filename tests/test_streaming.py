@@ -139,3 +139,19 @@ def test_ingest_changes_stream(spark, odd_dir, scratch):
     assert got.count() == got.select("seq").distinct().count()
     _same(got, valid.dropDuplicates(["seq"]))
     assert spark.read.parquet(quarantine).where(F.col("reason").isNull()).count() == 0
+
+
+def test_upsert_log_compaction_keeps_the_view(spark, scratch):
+    from clinicflow.sources.schemas import parse_ddl
+    from clinicflow.streaming.upsert import UpsertLog
+
+    log = UpsertLog(spark, f"{scratch}/log", ["k"], parse_ddl("k BIGINT, v STRING"))
+    log.write_batch(spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), 0)
+    log.write_batch(spark.createDataFrame([(1, "c")], "k long, v string"), 1)
+    log.compact(1)
+    log.write_batch(spark.createDataFrame([(2, "d"), (3, "e")], "k long, v string"), 2)
+    # A replayed batch re-points its commit; the earlier attempt is ignored.
+    log.write_batch(spark.createDataFrame([(2, "f"), (3, "e")], "k long, v string"), 2)
+    assert sorted(map(tuple, log.current().collect())) == [(1, "c"), (2, "f"), (3, "e")]
+    assert sorted(map(tuple, log.current(before_batch=2).collect())) == [(1, "c"), (2, "b")]
+    assert sorted(map(tuple, log.current(before_batch=1).collect())) == [(1, "a"), (2, "b")]
