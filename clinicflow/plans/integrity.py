@@ -174,3 +174,61 @@ SELECT DISTINCT 'utilisateurs' AS table_name, id, column_name, rule FROM (
   UNION ALL SELECT id, 'telephone', 'length' FROM utilisateurs WHERE length(telephone) > 20
   UNION ALL SELECT id, 'token_email', 'length' FROM utilisateurs WHERE length(token_email) > 255)
 """
+
+# Text keys fold case, accents and trailing spaces.
+DUPLICATE_KEYS_SQL = """
+WITH k AS (
+  SELECT DISTINCT 'utilisateurs' AS table_name, id, 'email' AS key_name, rtrim(strip_accents(lower(email)), ' ') AS k
+    FROM utilisateurs WHERE email IS NOT NULL
+  UNION ALL SELECT DISTINCT 'medecins', id, 'numero_ordre', rtrim(strip_accents(lower(numero_ordre)), ' ')
+    FROM medecins WHERE numero_ordre IS NOT NULL
+  UNION ALL SELECT DISTINCT 'medecins', id, 'utilisateur_id', CAST(utilisateur_id AS VARCHAR)
+    FROM medecins WHERE utilisateur_id IS NOT NULL
+  UNION ALL SELECT DISTINCT 'creneaux', id, 'medecin_id,date_creneau,heure_debut',
+    medecin_id || '|' || date_creneau || '|' || heure_debut FROM creneaux
+    WHERE medecin_id IS NOT NULL AND date_creneau IS NOT NULL AND heure_debut IS NOT NULL
+  UNION ALL SELECT DISTINCT 'rendez_vous', id, 'creneau_id', CAST(creneau_id AS VARCHAR)
+    FROM rendez_vous WHERE creneau_id IS NOT NULL
+  UNION ALL SELECT DISTINCT 'fiches_consultation', id, 'rendez_vous_id', CAST(rendez_vous_id AS VARCHAR)
+    FROM fiches_consultation WHERE rendez_vous_id IS NOT NULL
+  UNION ALL SELECT DISTINCT 'avis', id, 'patient_id,medecin_id', patient_id || '|' || medecin_id
+    FROM avis WHERE patient_id IS NOT NULL AND medecin_id IS NOT NULL),
+m AS (SELECT table_name, key_name, k, min(id) AS kept_id FROM k GROUP BY 1, 2, 3)
+SELECT DISTINCT k.table_name, k.id, k.key_name, m.kept_id FROM k JOIN m USING (table_name, key_name, k)
+WHERE k.id <> m.kept_id
+"""
+
+ROW_VIOLATIONS_APPOINTMENTS_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'creneaux' AS table_name, id, 'statut' AS column_name, 'domain' AS rule FROM creneaux
+    WHERE statut NOT IN ('libre', 'reserve', 'annule')
+  UNION ALL SELECT 'creneaux', id, 'heure_debut', 'range' FROM creneaux WHERE heure_debut NOT BETWEEN 0 AND 86399
+  UNION ALL SELECT 'creneaux', id, 'heure_fin', 'range' FROM creneaux WHERE heure_fin NOT BETWEEN 0 AND 86399
+  UNION ALL SELECT 'rendez_vous', id, 'patient_id', 'not_null' FROM rendez_vous WHERE patient_id IS NULL
+  UNION ALL SELECT 'rendez_vous', id, 'medecin_id', 'not_null' FROM rendez_vous WHERE medecin_id IS NULL
+  UNION ALL SELECT 'rendez_vous', id, 'creneau_id', 'not_null' FROM rendez_vous WHERE creneau_id IS NULL
+  UNION ALL SELECT 'rendez_vous', id, 'statut', 'domain' FROM rendez_vous
+    WHERE statut NOT IN ('en_attente', 'confirme', 'annule', 'effectue')
+  UNION ALL SELECT 'rendez_vous', id, 'confirmation_patient', 'domain' FROM rendez_vous
+    WHERE confirmation_patient NOT IN ('oui', 'non', 'sans_reponse')
+  UNION ALL SELECT 'rendez_vous', id, 'motif', 'text_bytes' FROM rendez_vous WHERE strlen(motif) > 65535
+  UNION ALL SELECT 'rendez_vous', id, 'notes_patient', 'text_bytes' FROM rendez_vous WHERE strlen(notes_patient) > 65535
+  UNION ALL SELECT 'medecins', id, 'utilisateur_id', 'not_null' FROM medecins WHERE utilisateur_id IS NULL
+  UNION ALL SELECT 'medecins', id, 'specialite', 'not_null' FROM medecins WHERE specialite IS NULL
+  UNION ALL SELECT 'medecins', id, 'type_creneau', 'domain' FROM medecins WHERE type_creneau NOT IN ('15', '20', '30')
+  UNION ALL SELECT 'medecins', id, 'specialite', 'length' FROM medecins WHERE length(specialite) > 150
+  UNION ALL SELECT 'medecins', id, 'localisation', 'length' FROM medecins WHERE length(localisation) > 200
+  UNION ALL SELECT 'medecins', id, 'numero_ordre', 'length' FROM medecins WHERE length(numero_ordre) > 50
+  UNION ALL SELECT 'medecins', id, 'biographie', 'text_bytes' FROM medecins WHERE strlen(biographie) > 65535)
+"""
+
+TYPED_SNAPSHOT_LOAD_SQL = """
+SELECT * FROM (VALUES
+  ('utilisateurs', (SELECT count(*) FROM utilisateurs), 14), ('medecins', (SELECT count(*) FROM medecins), 12),
+  ('disponibilites', (SELECT count(*) FROM disponibilites), 6), ('creneaux', (SELECT count(*) FROM creneaux), 6),
+  ('rendez_vous', (SELECT count(*) FROM rendez_vous), 12), ('rdv_changes', (SELECT count(*) FROM rdv_changes), 11),
+  ('demandes_rdv', (SELECT count(*) FROM demandes_rdv), 6),
+  ('fiches_consultation', (SELECT count(*) FROM fiches_consultation), 10), ('avis', (SELECT count(*) FROM avis), 6),
+  ('notifications', (SELECT count(*) FROM notifications), 8), ('receipts', (SELECT count(*) FROM receipts), 4),
+  ('admin_logs', (SELECT count(*) FROM admin_logs), 8)) t(table_name, n_rows, n_columns)
+"""

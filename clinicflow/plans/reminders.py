@@ -190,3 +190,19 @@ SELECT (SELECT count(*) FROM ({DUE_REMINDERS_SQL})) AS n_due,
        (SELECT count(*) FROM creneaux c WHERE c.statut = 'libre'
          AND {END_TS} < TIMESTAMP '{DEFAULT_AS_OF}' - INTERVAL 24 HOUR) AS n_expired
 """
+
+APPOINTMENT_CHANGES_SQL = f"""
+WITH after AS ({COMPLETE_PAST_APPOINTMENTS_SQL}),
+d AS (
+  SELECT a.*, b.id AS bid, b.statut AS old_statut, b.confirmation_patient AS old_confirmation
+  FROM after a LEFT JOIN rendez_vous b ON b.id = a.id
+  WHERE b.id IS NULL OR (a.patient_id, a.medecin_id, a.creneau_id, a.statut, a.confirmation_patient,
+        a.email_rappel_envoye, a.date_rappel_envoye, a.motif, a.notes_patient, a.created_at, a.updated_at)
+        IS DISTINCT FROM (b.patient_id, b.medecin_id, b.creneau_id, b.statut, b.confirmation_patient,
+        b.email_rappel_envoye, b.date_rappel_envoye, b.motif, b.notes_patient, b.created_at, b.updated_at))
+SELECT CAST(row_number() OVER (ORDER BY id) AS BIGINT) AS seq,
+       CASE WHEN bid IS NULL THEN 'insert' ELSE 'update' END AS op, id AS rdv_id, patient_id, medecin_id, creneau_id,
+       old_statut, statut AS new_statut, old_confirmation, confirmation_patient AS new_confirmation,
+       TIMESTAMP '{DEFAULT_AS_OF}' AS changed_at
+FROM d
+"""

@@ -301,3 +301,37 @@ def ingest_appointment_changes(spark, root):
     _finish(q1)
     _finish(q2)
     return spark.read.schema(schema_of("rdv_changes")).parquet(events)
+
+
+# Reference SQL for the final result of each streaming job (its batch twin over the whole table).
+STREAM_SLOT_STATUS_SQL = """
+SELECT creneau_id, arg_max(v, seq) AS statut FROM (
+  SELECT DISTINCT seq, creneau_id,
+         CASE WHEN op = 'insert' THEN 'reserve' WHEN op = 'update' AND new_statut = 'annule' THEN 'libre' END AS v
+  FROM rdv_changes) WHERE v IS NOT NULL GROUP BY creneau_id
+"""
+
+STREAM_TRUST_SCORES_SQL = """
+WITH a AS (SELECT medecin_id, count(*) AS n, CAST(sum(note) AS BIGINT) AS s
+           FROM (SELECT DISTINCT id, medecin_id, note FROM avis) GROUP BY medecin_id)
+SELECT medecin_id, n AS nb_avis,
+       CAST(sign(s) * ((200 * abs(s) + n) // (2 * n)) / 100 AS DECIMAL(4,2)) AS score_confiance FROM a
+"""
+
+STREAM_CHANGE_COUNTS_HOURLY_SQL = """
+SELECT date_trunc('hour', changed_at) AS window_start, new_statut, count(*) AS n_events,
+       count(*) FILTER (WHERE op = 'insert') AS n_inserts
+FROM (SELECT DISTINCT seq, op, new_statut, changed_at FROM rdv_changes) GROUP BY 1, 2
+"""
+
+INGEST_APPOINTMENT_CHANGES_SQL = """
+SELECT DISTINCT * FROM rdv_changes
+WHERE seq IS NOT NULL AND op IS NOT NULL AND rdv_id IS NOT NULL AND patient_id IS NOT NULL
+  AND medecin_id IS NOT NULL AND creneau_id IS NOT NULL AND changed_at IS NOT NULL
+  AND op IN ('insert', 'update')
+  AND (old_statut IS NULL OR old_statut IN ('en_attente', 'confirme', 'annule', 'effectue'))
+  AND (new_statut IS NULL OR new_statut IN ('en_attente', 'confirme', 'annule', 'effectue'))
+  AND (old_confirmation IS NULL OR old_confirmation IN ('oui', 'non', 'sans_reponse'))
+  AND (new_confirmation IS NULL OR new_confirmation IN ('oui', 'non', 'sans_reponse'))
+  AND NOT (op = 'insert' AND (old_statut IS NOT NULL OR old_confirmation IS NOT NULL))
+"""
