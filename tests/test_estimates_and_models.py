@@ -166,3 +166,66 @@ def test_record_access_matches_row_model(spark, events, rnd):
     prior = state.record_access(frame(spark, "rdv_changes", [r for r in rows if r["seq"] < split]))
     merged = state.merge_record_access(prior, frame(spark, "rdv_changes", [r for r in rows if r["seq"] >= split]))
     assert {(r.medecin_id, r.patient_id): (r.niveau_acces, r.rendez_vous_id) for r in merged.collect()} == got
+
+
+def _model_slots(events):
+    """Row by row: an insert reserves its slot, an update to 'annule' frees it."""
+    status = {}
+    for e in sorted(events, key=lambda e: e["seq"]):
+        if e["op"] == "insert":
+            status[e["creneau_id"]] = "reserve"
+        elif e["new_statut"] == "annule":
+            status[e["creneau_id"]] = "libre"
+    return status
+
+
+SLOT_EVENT = st.fixed_dictionaries({"op": st.sampled_from(["insert", "update"]), "rdv_id": st.integers(1, 4),
+                                    "creneau_id": st.integers(1, 3), "new_statut": STATUS, "old_statut": STATUS})
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(SLOT_EVENT, min_size=1, max_size=25), st.randoms(use_true_random=False))
+def test_slot_status_matches_row_model(spark, events, rnd):
+    base = datetime(2025, 1, 1)
+    rows = [dict(e, seq=i + 1, patient_id=1, medecin_id=1, changed_at=base) for i, e in enumerate(events)]
+    arrival = rows + rnd.sample(rows, len(rows) // 2)
+    rnd.shuffle(arrival)
+    got = {r.creneau_id: r.statut for r in state.slot_status_events(frame(spark, "rdv_changes", arrival)).collect()}
+    assert got == _model_slots(rows)
+
+
+def _model_history(notes):
+    """Row by row in id order: first visit inserts (1, date, false, 0); later visits add one and
+    read the new count for the flag and priority."""
+    rows = {}
+    for n in sorted({n["id"]: n for n in notes}.values(), key=lambda n: n["id"]):
+        key = (n["patient_id"], n["medecin_id"])
+        if key not in rows:
+            rows[key] = (1, n["date_consultation"].date(), False, 0)
+        else:
+            c = rows[key][0] + 1
+            rows[key] = (c, n["date_consultation"].date(), c >= 2, c + 1)
+    return rows
+
+
+NOTE = st.fixed_dictionaries({"patient_id": st.integers(1, 2), "medecin_id": st.integers(1, 2),
+                              "day": st.integers(0, 40)})
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(NOTE, min_size=1, max_size=25), st.randoms(use_true_random=False))
+def test_relationship_history_matches_row_model(spark, notes, rnd):
+    base = datetime(2025, 1, 1, 9)
+    rows = [dict(patient_id=n["patient_id"], medecin_id=n["medecin_id"], id=i + 1, rendez_vous_id=i + 1,
+                 date_consultation=base + timedelta(days=n["day"])) for i, n in enumerate(notes)]
+    arrival = rows + rnd.sample(rows, len(rows) // 3)
+    rnd.shuffle(arrival)
+    got = {(r.patient_id, r.medecin_id): (r.nb_consultations, r.derniere_visite, r.patient_regulier, r.priorite)
+           for r in state.relationship_history(frame(spark, "fiches_consultation", arrival)).collect()}
+    assert got == _model_history(rows)
+    cut = rnd.randint(0, len(rows))
+    prior = state.relationship_history(frame(spark, "fiches_consultation", [r for r in rows if r["id"] <= cut]))
+    merged = state.merge_relationship_history(prior, frame(spark, "fiches_consultation",
+                                                           [r for r in arrival if r["id"] > cut]))
+    assert {(r.patient_id, r.medecin_id): (r.nb_consultations, r.derniere_visite, r.patient_regulier, r.priorite)
+            for r in merged.collect()} == got
