@@ -69,7 +69,7 @@ def appointment_changes(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_
 
 def run_hourly_maintenance(t: Tables, out_root: str, as_of: str = DEFAULT_AS_OF,
                            app_name: str = "Clinique", base_url: str = "https://rdv.example.org",
-                           prior_access: DataFrame | None = None) -> dict:
+                           prior_access: DataFrame | None = None, changed_only: bool = False) -> dict:
     """Run the hourly job on one snapshot and publish every output table together.
 
     Writes: the reminder outbox, next rendez_vous (reminder flags, completed statuses),
@@ -78,6 +78,11 @@ def run_hourly_maintenance(t: Tables, out_root: str, as_of: str = DEFAULT_AS_OF,
     brought up to date with those events: merged into ``prior_access`` (the previous run's
     table) when given, else computed once over the whole feed. Returns the manifest, which
     carries the counts.
+
+    With ``changed_only`` the run publishes only what it changed - appointments and slots whose
+    row changed, the new notifications and change events, and the access rows of touched pairs -
+    instead of rewriting the large tables every hour; ``apply_published_changes`` rebuilds the
+    next tables from the base tables and such a run.
     """
     spark = t.spark
     rdv, slots = t["rendez_vous"], t["creneaux"]
@@ -108,6 +113,21 @@ def run_hourly_maintenance(t: Tables, out_root: str, as_of: str = DEFAULT_AS_OF,
         "n_expired": slots.where(sweeps.expire_condition(as_of)).count(),
     }
     counts["n_failed"] = counts["n_due"] - counts["n_sent"]
+    if changed_only:
+        touched = sent_ids.select(F.col("rdv_id").alias("_t")).unionByName(
+            completed_ids.select(F.col("rdv_id").alias("_t"))).distinct()
+        pairs = events.select("medecin_id", "patient_id").distinct()
+        tables = {
+            "reminder_outbox": outbox,
+            "rendez_vous": rdv2.join(touched, F.col("id") == F.col("_t"), "left_semi"),
+            "notifications": notes.select(*columns_of("notifications")),
+            "creneaux": slots2.join(slots.where(sweeps.expire_condition(as_of)).select(F.col("id").alias("_e")),
+                                    F.col("id") == F.col("_e"), "left_semi"),
+            "rdv_changes": events,
+            "acces_dossier": access.join(pairs, ["medecin_id", "patient_id"], "left_semi"),
+        }
+        extra = {"as_of": str(as_of), "counts": counts, "changed_only": True}
+        return publish_snapshot(spark, out_root, tables, extra)
     tables = {
         "reminder_outbox": outbox,
         "rendez_vous": rdv2,
@@ -119,6 +139,27 @@ def run_hourly_maintenance(t: Tables, out_root: str, as_of: str = DEFAULT_AS_OF,
     return publish_snapshot(spark, out_root, tables, {"as_of": str(as_of), "counts": counts})
 
 
+# Keys by which changed rows replace base rows; tables absent here only gain new rows.
+REPLACE_KEYS = {"rendez_vous": ["id"], "creneaux": ["id"], "acces_dossier": ["medecin_id", "patient_id"]}
+
+
+def apply_published_changes(base: dict[str, DataFrame], spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
+    """Next tables from base tables and a ``changed_only`` run: changed rows replace base rows by key,
+    new notifications and change events are appended."""
+    from clinicflow.sources.snapshots import read_published
+
+    out = {}
+    for name in ("rendez_vous", "creneaux", "acces_dossier", "notifications", "rdv_changes"):
+        if name not in base:
+            continue
+        cols = base[name].columns
+        changed = read_published(spark, out_root, name).select(*cols)
+        keys = REPLACE_KEYS.get(name)
+        kept = base[name].join(changed.select(*keys), keys, "left_anti") if keys else base[name]
+        out[name] = kept.unionByName(changed)
+    return out
+
+
 COUNT_COLUMNS = ["n_due", "n_sent", "n_failed", "n_completed", "n_expired"]
 
 

@@ -204,3 +204,19 @@ def test_published_bookings_deletes_and_replacements(spark, odd_dir, scratch):
     again = booking_plan.run_replace_accounts(Tables(spark, odd_dir, {"utilisateurs": users}), requests,
                                               f"{scratch}/rep")
     assert again["max_user_id"] >= first["max_user_id"]
+
+
+def test_changed_only_run_gives_the_same_next_tables(spark, odd_dir, scratch):
+    base = Tables(spark, odd_dir)
+    full = reminder_plan.run_hourly_maintenance(base, f"{scratch}/full", AS_OF)
+    part = reminder_plan.run_hourly_maintenance(base, f"{scratch}/part", AS_OF, changed_only=True)
+    assert part["counts"] == full["counts"]
+    prior = state.record_access(base["rdv_changes"])
+    tables = {n: base[n] for n in ("rendez_vous", "creneaux", "notifications", "rdv_changes")}
+    tables["acces_dossier"] = prior
+    applied = reminder_plan.apply_published_changes(tables, spark, f"{scratch}/part")
+    for name in ("rendez_vous", "creneaux", "notifications", "rdv_changes", "acces_dossier"):
+        want = read_published(spark, f"{scratch}/full", name).select(*applied[name].columns)
+        assert canon(applied[name].collect()) == canon(want.collect()), name
+    small = read_published(spark, f"{scratch}/part", "rendez_vous").count()
+    assert small == part["counts"]["n_sent"] + part["counts"]["n_completed"]
