@@ -16,7 +16,7 @@ from clinicflow.functions.slots import (as_of_lit, hour_floor, hours_between, is
 from clinicflow.functions.text import specialty_key
 from clinicflow.operators.skew import (epoch_seconds, overlapping_pairs, previous_in_blocks, running_total_before,
                                        top_k)
-from clinicflow.operators.views import distinct_reviews, exact_mean, review_stats
+from clinicflow.operators.views import distinct_reviews, review_stats
 from clinicflow.operators.state import score_from
 from clinicflow.sources.schemas import LIVE_STATUSES, OPEN_STATUSES
 
@@ -414,7 +414,3 @@ def log_details_extract(logs: DataFrame) -> DataFrame:
                        F.lit(False))
     return p.select("id", F.col("_d.valid").alias("valid"), F.col("_d.json_table").alias("json_table"),
                     F.col("_d.json_id").alias("json_id"), match.alias("matches_target"))
-
-
-def exact_score(sum_col: str, n_col: str) -> Column:
-    return exact_mean(sum_col, n_col, 2)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -170,10 +168,6 @@ def hourly_maintenance(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_O
                                  ", ".join(f"{k} bigint" for k in COUNT_COLUMNS))
 
 
-def manifest_counts(manifest: dict) -> str:
-    return json.dumps(manifest["counts"], sort_keys=True)
-
-
 START_TS = "(CAST(c.date_creneau AS TIMESTAMP) + to_seconds(c.heure_debut))"
 END_TS = "(CAST(c.date_creneau AS TIMESTAMP) + to_seconds(c.heure_fin))"
 
