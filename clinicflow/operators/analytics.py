@@ -414,3 +414,28 @@ def log_details_extract(logs: DataFrame) -> DataFrame:
                        F.lit(False))
     return p.select("id", F.col("_d.valid").alias("valid"), F.col("_d.json_table").alias("json_table"),
                     F.col("_d.json_id").alias("json_id"), match.alias("matches_target"))
+
+
+def access_without_confirmation(changes: DataFrame, rdv: DataFrame) -> DataFrame:
+    """Full record access held through an appointment the patient never confirmed.
+
+    Completing an appointment grants 'complet' access whatever the patient answered, so a
+    no-show opens the whole record. One row per (doctor, patient) whose current level is
+    'complet' and whose granting appointment is not confirmed 'oui' (or is missing).
+    """
+    from clinicflow.operators.state import record_access
+
+    access = record_access(changes).where(F.col("niveau_acces") == "complet")
+    a = rdv.select(F.col("id").alias("_rid"), F.col("statut").alias("rdv_statut"), "confirmation_patient")
+    return (access.join(a, F.col("rendez_vous_id") == F.col("_rid"), "left")
+            .where(~F.coalesce(F.col("confirmation_patient") == "oui", F.lit(False)))
+            .select("medecin_id", "patient_id", "rendez_vous_id", "rdv_statut", "confirmation_patient"))
+
+
+def reminder_effect_monthly(rdv: DataFrame, slots: DataFrame) -> DataFrame:
+    """Per month of the appointment date and reminder flag: appointments, cancellations, rate."""
+    j = _slot_of(rdv.select("creneau_id", "statut", "email_rappel_envoye"), slots, ["date_creneau"])
+    return (j.groupBy(month_of("date_creneau").alias("month"),
+                      F.coalesce(F.col("email_rappel_envoye"), F.lit(False)).alias("reminded"))
+            .agg(F.count(F.lit(1)).alias("n_appointments"), _count_if(F.col("statut") == "annule").alias("n_cancelled"))
+            .withColumn("cancel_rate", _ratio("n_cancelled", "n_appointments")))

@@ -487,3 +487,35 @@ SELECT admin_id, min(created_at) AS session_start, max(created_at) AS session_en
        count(*) FILTER (WHERE action = 'consulter_dossier') AS n_records
 FROM s GROUP BY admin_id, sn
 """
+
+
+def access_without_confirmation(spark, root):
+    t = _t(spark, root)
+    return an.access_without_confirmation(t["rdv_changes"], t["rendez_vous"])
+
+
+def reminder_effect_monthly(spark, root):
+    t = _t(spark, root)
+    return an.reminder_effect_monthly(t["rendez_vous"], t["creneaux"])
+
+
+ACCESS_WITHOUT_CONFIRMATION_SQL = """
+WITH e AS (
+  SELECT DISTINCT seq, rdv_id, medecin_id, patient_id,
+    coalesce(op = 'update' AND new_confirmation = 'oui' AND old_confirmation IS NOT NULL AND old_confirmation <> 'oui', false) AS conf,
+    coalesce(op = 'update' AND new_statut = 'effectue' AND old_statut IS NOT NULL AND old_statut <> 'effectue', false) AS comp
+  FROM rdv_changes),
+a AS (SELECT medecin_id, patient_id, arg_max(CASE WHEN comp THEN 'complet' ELSE 'basique' END, seq) AS lvl,
+             coalesce(arg_max(rdv_id, seq) FILTER (WHERE conf), arg_min(rdv_id, seq) FILTER (WHERE comp)) AS rid
+      FROM e WHERE conf OR comp GROUP BY 1, 2)
+SELECT a.medecin_id, a.patient_id, a.rid AS rendez_vous_id, r.statut AS rdv_statut, r.confirmation_patient
+FROM a LEFT JOIN rendez_vous r ON r.id = a.rid
+WHERE a.lvl = 'complet' AND r.confirmation_patient IS DISTINCT FROM 'oui'
+"""
+
+REMINDER_EFFECT_MONTHLY_SQL = """
+SELECT CAST(date_trunc('month', c.date_creneau) AS DATE) AS month, coalesce(r.email_rappel_envoye, false) AS reminded,
+       count(*) AS n_appointments, count(*) FILTER (WHERE r.statut = 'annule') AS n_cancelled,
+       (count(*) FILTER (WHERE r.statut = 'annule'))::DOUBLE / count(*) AS cancel_rate
+FROM rendez_vous r JOIN creneaux c ON c.id = r.creneau_id GROUP BY 1, 2
+"""
