@@ -36,7 +36,8 @@ def delete_sets(tables, roots: DataFrame) -> DataFrame:
              .join(count_by_root(slots, "_ns"), "user_id", "left"))
 
     def blockers_via(df: DataFrame, col: str, targets: DataFrame, target_col: str) -> DataFrame:
-        refs = df.select(F.col(col).alias(target_col)).where(F.col(target_col).isNotNull())
+        # distinct() collapses a heavily referenced id map-side before the semi join shuffles it.
+        refs = df.select(F.col(col).alias(target_col)).where(F.col(target_col).isNotNull()).distinct()
         return targets.join(refs, target_col, "left_semi").select("user_id")
 
     rdv, notes, reviews, logs = (tables["rendez_vous"], tables["fiches_consultation"], tables["avis"],
