@@ -308,12 +308,13 @@ def consultation_mismatch(consultations: DataFrame, rdv: DataFrame) -> DataFrame
 def revisit_intervals(consultations: DataFrame) -> DataFrame:
     """Days since the previous consultation of the same pair, ordered by date then id.
 
-    The predecessor is found within each (pair, day) and carried across days from one summary row
-    per (pair, day), so a pair with very many consultations is never one window.
+    The predecessor is found within each (pair, clock hour) and carried across hours from one summary
+    row per (pair, hour), so a pair with very many consultations is never one window.
     """
     notes = (consultations.dropDuplicates(["id"]).select("id", "patient_id", "medecin_id", "date_consultation")
-             .withColumn("_day", F.to_date("date_consultation")))
-    x = previous_in_blocks(notes, ["patient_id", "medecin_id"], "_day", ["date_consultation", "id"],
+             .withColumn("_day", F.to_date("date_consultation"))
+             .withColumn("_hour", hour_floor("date_consultation")))
+    x = previous_in_blocks(notes, ["patient_id", "medecin_id"], "_hour", ["date_consultation", "id"],
                            ["id", "date_consultation"])
     return (x.where(F.col("_prev_id").isNotNull())
             .select("patient_id", "medecin_id", "id", F.col("_prev_id").alias("prev_id"),
@@ -336,12 +337,12 @@ def rebooking_runs(rdv: DataFrame) -> DataFrame:
     """Runs of cancelled appointments with the same doctor, closed by the next non-cancelled one.
 
     The run number of an appointment is the number of the pair's earlier appointments that are not
-    cancelled; it is a running count computed per (pair, day) and carried across days.
+    cancelled; it is a running count computed per (pair, clock hour) and carried across hours.
     """
     r = (rdv.where(F.col("created_at").isNotNull()).select("id", "patient_id", "medecin_id", "statut", "created_at")
          .withColumn("_kept", F.coalesce(F.col("statut") != "annule", F.lit(True)).cast("long"))
-         .withColumn("_day", F.to_date("created_at")))
-    runs = running_total_before(r, ["patient_id", "medecin_id"], "_day", ["created_at", "id"], "_kept", "_run")
+         .withColumn("_hour", hour_floor("created_at")))
+    runs = running_total_before(r, ["patient_id", "medecin_id"], "_hour", ["created_at", "id"], "_kept", "_run")
     runs = runs.withColumn("_run", F.coalesce(F.col("_run"), F.lit(0)))
     return (runs.groupBy("patient_id", "medecin_id", "_run")
             .agg(F.min_by("id", F.struct("created_at", "id")).alias("first_id"),
