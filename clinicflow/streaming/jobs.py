@@ -22,7 +22,9 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def read_table_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """The table's files under ``folder`` (``<table>.parquet`` or part files in ``<table>/``) as a stream."""
+    """The files named ``<table>*.parquet`` directly under ``folder`` as a stream, read with the
+    table's declared schema. New files dropped into the folder are picked up by later micro-batches.
+    The session's state store is set to RocksDB, which keeps large state on local disk."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     # Each micro-batch uploads only the state changes, not a full RocksDB snapshot.
     spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
