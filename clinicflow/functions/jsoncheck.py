@@ -82,3 +82,16 @@ def parsed_details(col: str | Column) -> Column:
     """Struct (valid, json_table, json_id) of a JSON text column; all NULL for a NULL input."""
     c = F.col(col) if isinstance(col, str) else col
     return _parse_details(c)
+
+
+def _ship_by_value() -> None:
+    """Serialise this module's functions by value, so Python workers run them without the
+    package installed on their path."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

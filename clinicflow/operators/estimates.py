@@ -89,3 +89,16 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float, k: int = HEAVY_COUN
 
 def approx_hot_slots(requests: DataFrame, min_share: float = 0.001) -> DataFrame:
     return heavy_hitters(requests, "creneau_id", min_share).withColumnRenamed("approx_count", "approx_requests")
+
+
+def _ship_by_value() -> None:
+    """Serialise this module's functions by value, so Python workers run them without the
+    package installed on their path."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

@@ -5,14 +5,14 @@ of the available input (``availableNow``) and returns the current result.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clinicflow.functions.slots import hour_floor
 from clinicflow.operators import bookings, state
-from clinicflow.operators.sessions import GAP_MINUTES, RECORD_ACTION
+from clinicflow.operators.sessions import RECORD_ACTION
+from clinicflow.streaming.session_state import SESSION_OUT, SESSION_STATE, merge_sessions
 from clinicflow.session import new_run_dir, work_dir
 from clinicflow.sources.schemas import schema_of
 from clinicflow.sources.tables import Tables
@@ -147,39 +147,6 @@ def start_change_counts_hourly(spark, folder, out, max_files=None):
 # --- jobs that merge each batch with stored state ---------------------------------------
 
 
-SESSION_GAP_MICROS = GAP_MINUTES * 60 * 1_000_000
-SESSION_STATE = "s array<bigint>, e array<bigint>, n array<bigint>, r array<bigint>"
-SESSION_OUT = "admin_id bigint, s bigint, e bigint, n bigint, r bigint"
-
-
-def _merge_sessions(key, batches, state):
-    """One admin: fold new actions into the stored sessions (times in microseconds).
-
-    Each Arrow chunk is first collapsed to one row per timestamp; then stored sessions and new
-    points are sorted and merged wherever a piece starts at most 30 minutes after the latest end
-    before it. A late action that bridges two sessions merges them.
-    """
-    parts = []
-    if state.exists:
-        s, e, n, r = state.get
-        parts.append(pd.DataFrame({"s": list(s), "e": list(e), "n": list(n), "r": list(r)}))
-    for chunk in batches:
-        chunk = chunk[chunk["t"].notna()]
-        if len(chunk):
-            pts = chunk.groupby("t").agg(n=("t", "size"), r=("rec", "sum")).reset_index()
-            parts.append(pd.DataFrame({"s": pts["t"], "e": pts["t"], "n": pts["n"], "r": pts["r"]}))
-    if not parts:
-        return
-    allp = pd.concat(parts, ignore_index=True).astype("int64").sort_values(["s", "e"], kind="stable")
-    latest_end = allp["e"].cummax().shift()
-    new_session = latest_end.isna() | (allp["s"] > latest_end + SESSION_GAP_MICROS)
-    merged = allp.groupby(new_session.cumsum().to_numpy()).agg(s=("s", "min"), e=("e", "max"), n=("n", "sum"),
-                                                               r=("r", "sum"))
-    state.update((merged["s"].tolist(), merged["e"].tolist(), merged["n"].tolist(), merged["r"].tolist()))
-    yield pd.DataFrame({"admin_id": [key[0]] * len(merged), "s": merged["s"], "e": merged["e"],
-                        "n": merged["n"], "r": merged["r"]})
-
-
 def start_admin_sessions(spark, folder, out, max_files=None):
     """Sessions per admin kept in the state store (one state row per admin, bounded by the time
     span since sessions are more than 30 minutes apart). Repeated rows are dropped by id first.
@@ -191,7 +158,7 @@ def start_admin_sessions(spark, folder, out, max_files=None):
             .select("admin_id", F.timestamp_diff("MICROSECOND", epoch, F.col("created_at")).alias("t"),
                     F.coalesce(F.col("action") == RECORD_ACTION, F.lit(False)).cast("long").alias("rec")))
     sessions = logs.groupBy("admin_id").applyInPandasWithState(
-        _merge_sessions, SESSION_OUT, SESSION_STATE, "update", GroupStateTimeout.NoTimeout)
+        merge_sessions, SESSION_OUT, SESSION_STATE, "update", GroupStateTimeout.NoTimeout)
     log = UpsertLog(spark, f"{out}/target", ["admin_id"], _schema(SESSIONS_DDL))
 
     def handle(batch: DataFrame, batch_id: int) -> None:

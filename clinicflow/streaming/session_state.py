@@ -1,0 +1,52 @@
+"""Per-admin session state for the streaming sessions job (runs inside Python workers)."""
+
+from __future__ import annotations
+
+import pandas as pd
+
+from clinicflow.operators.sessions import GAP_MINUTES
+
+SESSION_GAP_MICROS = GAP_MINUTES * 60 * 1_000_000
+SESSION_STATE = "s array<bigint>, e array<bigint>, n array<bigint>, r array<bigint>"
+SESSION_OUT = "admin_id bigint, s bigint, e bigint, n bigint, r bigint"
+
+
+def merge_sessions(key, batches, state):
+    """One admin: fold new actions into the stored sessions (times in microseconds).
+
+    Each Arrow chunk is first collapsed to one row per timestamp; then stored sessions and new
+    points are sorted and merged wherever a piece starts at most 30 minutes after the latest end
+    before it. A late action that bridges two sessions merges them.
+    """
+    parts = []
+    if state.exists:
+        s, e, n, r = state.get
+        parts.append(pd.DataFrame({"s": list(s), "e": list(e), "n": list(n), "r": list(r)}))
+    for chunk in batches:
+        chunk = chunk[chunk["t"].notna()]
+        if len(chunk):
+            pts = chunk.groupby("t").agg(n=("t", "size"), r=("rec", "sum")).reset_index()
+            parts.append(pd.DataFrame({"s": pts["t"], "e": pts["t"], "n": pts["n"], "r": pts["r"]}))
+    if not parts:
+        return
+    allp = pd.concat(parts, ignore_index=True).astype("int64").sort_values(["s", "e"], kind="stable")
+    latest_end = allp["e"].cummax().shift()
+    new_session = latest_end.isna() | (allp["s"] > latest_end + SESSION_GAP_MICROS)
+    merged = allp.groupby(new_session.cumsum().to_numpy()).agg(s=("s", "min"), e=("e", "max"), n=("n", "sum"),
+                                                               r=("r", "sum"))
+    state.update((merged["s"].tolist(), merged["e"].tolist(), merged["n"].tolist(), merged["r"].tolist()))
+    yield pd.DataFrame({"admin_id": [key[0]] * len(merged), "s": merged["s"], "e": merged["e"],
+                        "n": merged["n"], "r": merged["r"]})
+
+
+def _ship_by_value() -> None:
+    """Serialise this module's functions by value, so Python workers run them without the
+    package installed on their path."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
