@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clinicflow.operators import integrity
 from clinicflow.session import new_run_dir
 from clinicflow.sources.schemas import TABLES, schema_of
-from clinicflow.sources.snapshots import write_table, write_text
+from clinicflow.sources.snapshots import write_manifest, write_table, write_text
 from clinicflow.sources.tables import Tables, table_path
 
 
@@ -86,7 +86,6 @@ def run_typed_snapshot_load(spark: SparkSession, root: str, out_root: str, table
 
     Returns (accepted rows [(table, n_rows, n_columns)], rejected [(table, reason)]).
     """
-    import json
     import uuid
 
     version = uuid.uuid4().hex
@@ -112,7 +111,7 @@ def run_typed_snapshot_load(spark: SparkSession, root: str, out_root: str, table
     manifest = {"version": version, "path": vroot,
                 "tables": {n: {"n_rows": r, "n_columns": c} for n, r, c in accepted},
                 "rejected": {n: reason for n, reason in rejected}}
-    write_text(spark, f"{out_root}/manifest.json", json.dumps(manifest, sort_keys=True))
+    write_manifest(spark, out_root, manifest)
     return accepted, rejected
 
 

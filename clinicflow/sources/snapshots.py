@@ -1,14 +1,15 @@
 """Versioned snapshots: write every table of a run, then publish a manifest last.
 
 Parquet files cannot be updated in place, so a job writes the next state of each
-table under a new version folder and only then writes ``manifest.json`` naming that
-version. Readers follow the manifest, so they never see a half-written run, and no
+table under a new version folder and only then writes a new manifest file naming that
+version (the newest manifest is the current one; none is ever overwritten). Readers follow the manifest, so they never see a half-written run, and no
 job overwrites a path that a running plan reads.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from datetime import datetime, timezone
 
@@ -27,16 +28,35 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(conf), jpath
 
 
+def stamp() -> str:
+    """A name part that sorts in creation order and never repeats."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file through the Hadoop file system (works on any shared store)."""
+    """Write a small text file once through the Hadoop file system (any shared store).
+
+    The text goes to a temporary name first and is renamed into place, so readers see the whole
+    file or nothing. An existing file is never replaced: writers pick fresh names instead.
+    """
     fs, jpath = _hadoop_fs(spark, path)
+    if fs.exists(jpath):
+        raise FileExistsError(path)
     tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    fs.rename(tmp, jpath)
+    if not fs.rename(tmp, jpath):
+        raise FileExistsError(path)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files directly under ``folder`` (empty when it does not exist), temporaries excluded."""
+    fs, jpath = _hadoop_fs(spark, folder)
+    if not fs.exists(jpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(jpath)
+                  if not st.getPath().getName().endswith(".tmp"))
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -55,6 +75,11 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return "\n".join(lines)
 
 
+def write_manifest(spark: SparkSession, root: str, manifest: dict) -> None:
+    """Publish a manifest as a new file under ``root/_manifests``; the newest one is current."""
+    write_text(spark, f"{root.rstrip('/')}/_manifests/{stamp()}.json", json.dumps(manifest, sort_keys=True))
+
+
 def write_table(df: DataFrame, path: str, table: str | None = None, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet at a new ``path``.
 
@@ -85,13 +110,16 @@ def publish_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame
     manifest = {"version": version, "path": vroot, "tables": sorted(tables)}
     if extra:
         manifest.update(extra)
-    write_text(spark, f"{root.rstrip('/')}/manifest.json", json.dumps(manifest, sort_keys=True))
+    write_manifest(spark, root, manifest)
     return manifest
 
 
 def read_manifest(spark: SparkSession, root: str) -> dict | None:
-    text = read_text(spark, f"{root.rstrip('/')}/manifest.json")
-    return json.loads(text) if text else None
+    """The newest published manifest under ``root`` (None before the first publish)."""
+    names = [n for n in list_names(spark, f"{root.rstrip('/')}/_manifests") if n.endswith(".json")]
+    if not names:
+        return None
+    return json.loads(read_text(spark, f"{root.rstrip('/')}/_manifests/{names[-1]}"))
 
 
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from clinicflow.sources.snapshots import _hadoop_fs, read_text, write_text
+from clinicflow.sources.snapshots import list_names, read_text, stamp, write_text
 
 BATCH_COL = "_batch"
 
@@ -34,13 +34,14 @@ class UpsertLog:
         attempt = f"{self.path}/data/batch={batch_id:020d}/attempt={uuid.uuid4().hex}"
         df.select(*[F.col(f.name) for f in self.schema.fields]).withColumn(BATCH_COL, F.lit(batch_id).cast("long")) \
             .write.mode("errorifexists").parquet(attempt)
-        write_text(self.spark, f"{self._commit_dir()}/{batch_id:020d}", attempt)
+        # One marker per attempt; a replayed batch adds a newer marker and readers take the newest.
+        write_text(self.spark, f"{self._commit_dir()}/{batch_id:020d}.{stamp()}", attempt)
 
     def _base(self) -> tuple[int, str] | None:
-        text = read_text(self.spark, f"{self.path}/_base")
-        if not text:
+        names = list_names(self.spark, f"{self.path}/_bases")
+        if not names:
             return None
-        batch, path = text.strip().split(" ", 1)
+        batch, path = read_text(self.spark, f"{self.path}/_bases/{names[-1]}").strip().split(" ", 1)
         return int(batch), path
 
     def committed(self, before_batch: int | None = None) -> list[str]:
@@ -48,21 +49,20 @@ class UpsertLog:
         if base is not None and before_batch is not None and base[0] >= before_batch:
             base = None
         paths = [base[1]] if base else []
-        fs, jpath = _hadoop_fs(self.spark, self._commit_dir())
-        if not fs.exists(jpath):
-            return paths
-        for status in fs.listStatus(jpath):
-            name = status.getPath().getName()
-            if not name.isdigit():
+        newest: dict[int, str] = {}
+        for name in list_names(self.spark, self._commit_dir()):
+            batch = name.split(".", 1)[0]
+            if batch.isdigit():
+                newest[int(batch)] = name  # names sort by creation, so the last one wins
+        for batch, name in sorted(newest.items()):
+            if before_batch is not None and batch >= before_batch:
                 continue
-            if before_batch is not None and int(name) >= before_batch:
-                continue
-            if base is not None and int(name) <= base[0]:
+            if base is not None and batch <= base[0]:
                 continue
             target = read_text(self.spark, f"{self._commit_dir()}/{name}")
             if target:
                 paths.append(target.strip())
-        return sorted(paths)
+        return paths
 
     def _empty(self) -> DataFrame:
         return self.spark.createDataFrame([], StructType(self.schema.fields + [StructField(BATCH_COL, LongType())]))
@@ -87,4 +87,4 @@ class UpsertLog:
         path = f"{self.path}/base/{uuid.uuid4().hex}"
         self.current(before_batch=upto_batch + 1).withColumn(BATCH_COL, F.lit(upto_batch).cast("long")) \
             .write.mode("errorifexists").parquet(path)
-        write_text(self.spark, f"{self.path}/_base", f"{upto_batch} {path}")
+        write_text(self.spark, f"{self.path}/_bases/{upto_batch:020d}.{stamp()}", f"{upto_batch} {path}")
