@@ -53,12 +53,15 @@ def _heavy_summary(k: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
         dropped = 0
+        seen = 0
         for b in batches:
+            seen += len(b)
             counters, cut = _misra_gries(counters, b["key"].dropna().value_counts(), k)
             dropped += cut
-        # Counter rows carry dropped = 0; one marker row (key NULL) carries the partition's total.
+        # Counter rows carry dropped = 0; one marker row (key NULL) carries the partition's row
+        # count and the total it subtracted.
         yield pd.DataFrame({"key": pd.array(list(counters.index) + [None], dtype="Int64"),
-                            "count": list(counters.values.astype("int64")) + [0],
+                            "count": list(counters.values.astype("int64")) + [seen],
                             "dropped": [0] * len(counters) + [dropped]})
     return run
 
@@ -69,8 +72,8 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float, k: int = HEAVY_COUN
     Each partition keeps a Misra-Gries summary of at most ``k`` counters over its Arrow
     batches and reports how much it subtracted (``dropped``). Summing the summaries gives
     a lower bound per key; adding the total ``dropped`` gives an upper bound within N/(k+1)
-    of the true count. Every key at or above the share is reported. Only the two totals
-    (row count and dropped amount) reach the driver.
+    of the true count. Every key at or above the share is reported. The data is read once; only
+    the two totals (row count and dropped amount) reach the driver.
     """
     from clinicflow.session import work_dir
 
@@ -78,8 +81,8 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float, k: int = HEAVY_COUN
     summaries = (df.select(F.col(key).cast("bigint").alias("key"))
                  .mapInPandas(_heavy_summary(k), "key bigint, count bigint, dropped bigint")
                  .checkpoint(eager=True))
-    totals = summaries.agg(F.sum("count").alias("c"), F.sum("dropped").alias("d")).first()
-    n_rows = df.count()
+    totals = summaries.where(F.col("key").isNull()).agg(F.sum("count").alias("n"), F.sum("dropped").alias("d")).first()
+    n_rows = int(totals["n"] or 0)
     slack = int(totals["d"] or 0)
     counts = summaries.where(F.col("key").isNotNull()).groupBy("key").agg(F.sum("count").alias("_c"))
     return (counts.withColumn("approx", F.col("_c") + F.lit(slack))
