@@ -94,8 +94,10 @@ def run_typed_snapshot_load(spark: SparkSession, root: str, out_root: str, table
     for name in tables:
         declared = schema_of(name)
         try:
-            found = spark.read.parquet(table_path(root, name)).schema
-        except Exception as exc:  # a missing or unreadable file is reported, not raised
+            # mergeSchema reads every file's footer in a distributed job: a file with an extra column
+            # or a conflicting type anywhere in the table shows up here.
+            found = spark.read.option("mergeSchema", "true").parquet(table_path(root, name)).schema
+        except Exception as exc:  # a missing, unreadable or type-conflicting file is reported, not raised
             rejected.append((name, f"unreadable: {type(exc).__name__}"))
             continue
         want = [(f.name, f.dataType.simpleString()) for f in declared.fields]

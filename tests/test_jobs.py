@@ -220,3 +220,24 @@ def test_changed_only_run_gives_the_same_next_tables(spark, odd_dir, scratch):
         assert canon(applied[name].collect()) == canon(want.collect()), name
     small = read_published(spark, f"{scratch}/part", "rendez_vous").count()
     assert small == part["counts"]["n_sent"] + part["counts"]["n_completed"]
+
+
+def test_typed_snapshot_load_checks_every_file_of_a_folder(spark, small_dir, scratch):
+    import os
+    import shutil
+
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    for name in ("avis", "medecins"):
+        shutil.copy(f"{small_dir}/{name}.parquet", f"{src}/{name}.parquet")
+    folder = f"{src}/receipts.parquet"
+    os.makedirs(folder)
+    good = pq.read_table(f"{small_dir}/receipts.parquet")
+    pq.write_table(good, f"{folder}/part-0.parquet")
+    # A second file of the same table with a conflicting column type, deliberately wrong for the test.
+    bad = good.set_column(good.schema.get_field_index("rdv_id"), "rdv_id", good.column("rdv_id").cast("string"))
+    pq.write_table(bad, f"{folder}/part-1.parquet")
+    accepted, rejected = integrity_plan.run_typed_snapshot_load(spark, src, f"{scratch}/snap",
+                                                                tables=("avis", "medecins", "receipts"))
+    assert sorted(n for n, _, _ in accepted) == ["avis", "medecins"]
+    assert [n for n, _ in rejected] == ["receipts"]
