@@ -5,6 +5,8 @@ of the available input (``availableNow``) and returns the current result.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,10 +36,32 @@ def read_table_stream(spark: SparkSession, folder: str, table: str, max_files: i
     return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(folder)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession):
+    """Start queries with one state partition per task slot of the cluster.
+
+    A query copies the session's settings when it starts and a restarted query keeps the count
+    recorded in its checkpoint, so the caller's ``spark.sql.shuffle.partitions`` is restored right
+    after the start.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(max(1, spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _start(spark: SparkSession, writer):
+    with state_partitions(spark):
+        return writer.start()
+
+
 def _run(df: DataFrame, handler, checkpoint: str, mode: str = "update", available_now: bool = True):
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    return writer.start()
+    return _start(df.sparkSession, writer)
 
 
 def _finish(query) -> None:
@@ -182,9 +206,9 @@ def start_admit_bookings(spark, folder, out, reference: Tables, max_files=None):
     flagged = bookings.flag_orphans(requests.select("request_seq", "patient_id", "medecin_id", "creneau_id"),
                                     reference["utilisateurs"], reference["medecins"], reference["creneaux"]) \
         .withColumnRenamed("_orphan", "orphan")
-    q_requests = (flagged.dropDuplicates(["request_seq"]).writeStream.format("parquet").outputMode("append")
-                  .option("path", f"{out}/requests").option("checkpointLocation", f"{out}/checkpoint-requests")
-                  .trigger(availableNow=True).start())
+    q_requests = _start(spark, flagged.dropDuplicates(["request_seq"]).writeStream.format("parquet")
+                        .outputMode("append").option("path", f"{out}/requests")
+                        .option("checkpointLocation", f"{out}/checkpoint-requests").trigger(availableNow=True))
     first = (flagged.where(~F.col("orphan")).groupBy("creneau_id")
              .agg(F.min("request_seq").alias("first_seq")))
     q_first, first_log = _aggregate_job(spark, first, f"{out}/first", ["creneau_id"], FIRST_DDL, lambda b: b)
@@ -258,10 +282,10 @@ def start_ingest_changes(spark, folder, out, max_files=None):
     raw = read_table_stream(spark, folder, "rdv_changes", max_files).withColumn("reason", invalid_reason())
     valid = raw.where(F.col("reason").isNull()).drop("reason").dropDuplicates(["seq"])
     bad = raw.where(F.col("reason").isNotNull())
-    q1 = (valid.writeStream.format("parquet").outputMode("append").option("path", f"{out}/events")
-          .option("checkpointLocation", f"{out}/checkpoint-events").trigger(availableNow=True).start())
-    q2 = (bad.writeStream.format("parquet").outputMode("append").option("path", f"{out}/quarantine")
-          .option("checkpointLocation", f"{out}/checkpoint-quarantine").trigger(availableNow=True).start())
+    q1 = _start(spark, valid.writeStream.format("parquet").outputMode("append").option("path", f"{out}/events")
+                .option("checkpointLocation", f"{out}/checkpoint-events").trigger(availableNow=True))
+    q2 = _start(spark, bad.writeStream.format("parquet").outputMode("append").option("path", f"{out}/quarantine")
+                .option("checkpointLocation", f"{out}/checkpoint-quarantine").trigger(availableNow=True))
     return (q1, q2), (f"{out}/events", f"{out}/quarantine")
 
 

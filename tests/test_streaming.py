@@ -155,3 +155,10 @@ def test_upsert_log_compaction_keeps_the_view(spark, scratch):
     assert sorted(map(tuple, log.current().collect())) == [(1, "c"), (2, "f"), (3, "e")]
     assert sorted(map(tuple, log.current(before_batch=2).collect())) == [(1, "c"), (2, "b")]
     assert sorted(map(tuple, log.current(before_batch=1).collect())) == [(1, "a"), (2, "b")]
+
+
+def test_state_partitions_restore_the_session_setting(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with jobs.state_partitions(spark):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(spark.sparkContext.defaultParallelism)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
