@@ -42,10 +42,10 @@ def connected_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         nxt = (step.join(hop, F.col("label") == F.col("_l"), "left")
                .select("id", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label"))
                .checkpoint(eager=True))
-        changed = (nxt.join(labels.withColumnRenamed("label", "_old"), "id")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
+        stable = (nxt.join(labels.withColumnRenamed("label", "_old"), "id")
+                  .where(F.col("label") != F.col("_old")).isEmpty())
         labels = nxt
-        if changed == 0:
+        if stable:
             break
     return labels
 
