@@ -26,13 +26,16 @@ def account_keys(users: DataFrame) -> DataFrame:
     return e.unionByName(p).where(F.col("key").isNotNull()).distinct()
 
 
-def connected_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(id, label) where label is the smallest id of the id's component in the id-key graph."""
+def connected_labels(edges: DataFrame) -> DataFrame:
+    """(id, label) where label is the smallest id of the id's component in the id-key graph.
+
+    Labels only decrease and are bounded below, so the loop always ends; it runs until no label moves.
+    """
     spark = edges.sparkSession
     work_dir(spark)
     edges = edges.checkpoint(eager=True)
     labels = edges.select("id").distinct().withColumn("label", F.col("id")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         key_min = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("klabel"))
         step = (edges.join(key_min, "key").groupBy("id").agg(F.min("klabel").alias("m"))
                 .join(labels, "id")
