@@ -60,25 +60,44 @@ UNIQUE_KEYS = {
 }
 
 
-def duplicate_keys_of(df: DataFrame, table: str) -> DataFrame:
-    """Rows whose unique key value is shared with a lower id; ``kept_id`` is the lowest id."""
+def key_rows(df: DataFrame, table: str) -> DataFrame:
+    """(table_name, key_name, k, id) for every unique key of ``table`` whose value has no NULL part.
+
+    Text keys are folded (case, accents, trailing spaces); composite keys are joined into one string.
+    Rows repeating an id with the same key are kept once.
+    """
     outs = []
     for key_name, cols, textual in UNIQUE_KEYS[table]:
-        keys = [folded_key(c).alias(f"_k{i}") if textual else F.col(c).alias(f"_k{i}") for i, c in enumerate(cols)]
-        knames = [f"_k{i}" for i in range(len(cols))]
-        rows = (df.select("id", *keys)
-                .where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in knames]))
-                .dropDuplicates(["id", *knames]))
-        keepers = rows.groupBy(*knames).agg(F.min("id").alias("kept_id"), F.count(F.lit(1)).alias("_n"))
-        outs.append(rows.join(keepers.where(F.col("_n") > 1), knames, "inner")
-                    .where(F.col("id") != F.col("kept_id"))
-                    .select(F.lit(table).alias("table_name"), "id", F.lit(key_name).alias("key_name"), "kept_id")
-                    .distinct())
+        parts = [folded_key(c) if textual else F.col(c).cast("string") for c in cols]
+        present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+        outs.append(df.where(present).select(F.lit(table).alias("table_name"), F.lit(key_name).alias("key_name"),
+                                             F.concat_ws("|", *parts).alias("k"), "id"))
     return reduce(DataFrame.unionByName, outs)
 
 
+def find_duplicates(keys: DataFrame) -> DataFrame:
+    """Rows whose key value is shared with a lower id, with ``kept_id`` = lowest id of the value.
+
+    One aggregation finds each value's lowest id and how many ids share it; only values shared by two
+    or more ids are joined back, so the join sees repeated values only.
+    """
+    distinct = keys.dropDuplicates(["table_name", "key_name", "k", "id"])
+    groups = ["table_name", "key_name", "k"]
+    keepers = (distinct.groupBy(*groups).agg(F.min("id").alias("kept_id"), F.count(F.lit(1)).alias("_n"))
+               .where(F.col("_n") > 1).drop("_n"))
+    return (distinct.join(keepers, groups, "inner")
+            .where(F.col("id") != F.col("kept_id"))
+            .select("table_name", "id", "key_name", "kept_id"))
+
+
+def duplicate_keys_of(df: DataFrame, table: str) -> DataFrame:
+    """Rows of one table that repeat a unique key of it."""
+    return find_duplicates(key_rows(df, table))
+
+
 def duplicate_keys(tables) -> DataFrame:
-    return reduce(DataFrame.unionByName, [duplicate_keys_of(tables[t], t) for t in UNIQUE_KEYS])
+    """Repeated unique keys over all tables: every key of every table goes through one aggregation."""
+    return find_duplicates(reduce(DataFrame.unionByName, [key_rows(tables[t], t) for t in UNIQUE_KEYS]))
 
 
 # Links to parent ids: parent table -> [(child table, child id column, reference column)].
