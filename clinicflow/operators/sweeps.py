@@ -21,9 +21,13 @@ def past_open_ids(rdv: DataFrame, slots: DataFrame, as_of) -> DataFrame:
             .select(F.col("id").alias("rdv_id")))
 
 
-def complete_past_appointments(rdv: DataFrame, slots: DataFrame, as_of) -> DataFrame:
-    """Next appointments: open ones whose slot ended before ``as_of`` become 'effectue'."""
-    hit = past_open_ids(rdv, slots, as_of).withColumnRenamed("rdv_id", "_hid").withColumn("_hit", F.lit(True))
+def complete_past_appointments(rdv: DataFrame, slots: DataFrame, as_of, completed_ids: DataFrame | None = None) -> DataFrame:
+    """Next appointments: open ones whose slot ended before ``as_of`` become 'effectue'.
+
+    ``completed_ids`` (the ``past_open_ids`` of the same inputs) can be passed when already computed.
+    """
+    ids = completed_ids if completed_ids is not None else past_open_ids(rdv, slots, as_of)
+    hit = ids.withColumnRenamed("rdv_id", "_hid").withColumn("_hit", F.lit(True))
     now = as_of_lit(as_of)
     joined = rdv.join(hit, F.col("id") == F.col("_hid"), "left")
     flag = F.col("_hit").isNotNull()

@@ -93,7 +93,7 @@ def run_hourly_maintenance(t: Tables, out_root: str, as_of: str = DEFAULT_AS_OF,
     notes = with_notification_ids(rm.reminder_notifications(sent_due, as_of), t["notifications"])
     notifications = t["notifications"].unionByName(notes.select(*columns_of("notifications")))
     completed_ids = sweeps.past_open_ids(rdv1, slots, as_of).checkpoint(eager=True)
-    rdv2 = sweeps.complete_past_appointments(rdv1, slots, as_of)
+    rdv2 = sweeps.complete_past_appointments(rdv1, slots, as_of, completed_ids)
     next_seq = max_id(t["rdv_changes"], "seq") + 1
     events = ch.appointment_changes(rdv1.join(completed_ids, F.col("id") == F.col("rdv_id"), "left_semi"),
                                     rdv2.join(completed_ids, F.col("id") == F.col("rdv_id"), "left_semi"),
