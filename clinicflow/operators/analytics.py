@@ -35,12 +35,14 @@ def _slot_of(rdv: DataFrame, slots: DataFrame, slot_cols: list[str]) -> DataFram
 
 
 def month_of(col: str) -> Column:
+    """First day of the month of a date or timestamp column."""
     return F.trunc(F.col(col), "month")
 
 # --- per doctor --------------------------------------------------------------------------
 
 
 def booking_funnel(doctors: DataFrame, requests: DataFrame, rdv: DataFrame) -> DataFrame:
+    """Per doctor (zeros included): requests, appointments, confirmations, completions, cancellations."""
     req = requests.groupBy("medecin_id").agg(F.count(F.lit(1)).alias("n_requests"))
     app = rdv.groupBy("medecin_id").agg(
         F.count(F.lit(1)).alias("n_appointments"),
@@ -53,6 +55,8 @@ def booking_funnel(doctors: DataFrame, requests: DataFrame, rdv: DataFrame) -> D
 
 
 def doctor_patient_stats(doctors: DataFrame, rdv: DataFrame) -> DataFrame:
+    """Recomputes the counters a doctor profile stores: distinct patients and success rate
+    100 * completed / (completed + cancelled), two decimals, NULL when nothing is decided."""
     patients = (rdv.select("medecin_id", "patient_id").groupBy("medecin_id")
                 .agg(F.count_distinct("patient_id").alias("_np")))
     outcomes = rdv.groupBy("medecin_id").agg(_count_if(F.col("statut") == "effectue").alias("n_completed"),
@@ -68,6 +72,7 @@ def doctor_patient_stats(doctors: DataFrame, rdv: DataFrame) -> DataFrame:
 
 
 def cancellation_rates_monthly(rdv: DataFrame, slots: DataFrame) -> DataFrame:
+    """Per doctor and month of the slot date: appointments, cancellations and their ratio."""
     j = _slot_of(rdv.select("medecin_id", "creneau_id", "statut"), slots, ["date_creneau"])
     return (j.groupBy("medecin_id", month_of("date_creneau").alias("month"))
             .agg(F.count(F.lit(1)).alias("n_appointments"), _count_if(F.col("statut") == "annule").alias("n_cancelled"))
@@ -75,6 +80,7 @@ def cancellation_rates_monthly(rdv: DataFrame, slots: DataFrame) -> DataFrame:
 
 
 def booking_lead_time(rdv: DataFrame, slots: DataFrame) -> DataFrame:
+    """Per doctor: how many hours ahead appointments are booked (mean, min, max, share under a day)."""
     j = _slot_of(rdv.where(F.col("created_at").isNotNull()).select("medecin_id", "creneau_id", "created_at"),
                  slots, ["date_creneau", "heure_debut"])
     lead = hours_between(F.col("created_at"), start_ts())
@@ -88,6 +94,7 @@ def booking_lead_time(rdv: DataFrame, slots: DataFrame) -> DataFrame:
 
 
 def top_doctors_by_specialty(doctors: DataFrame, rdv: DataFrame, k: int = 3) -> DataFrame:
+    """The k doctors with the most completed appointments per folded specialty (ties: lower id)."""
     done = rdv.where(F.col("statut") == "effectue").groupBy("medecin_id").agg(F.count(F.lit(1)).alias("n_completed"))
     d = (doctors.select(F.col("id").alias("medecin_id"), specialty_key().alias("specialty_key"))
          .where(F.col("specialty_key").isNotNull()).join(done, "medecin_id", "inner"))
@@ -96,6 +103,7 @@ def top_doctors_by_specialty(doctors: DataFrame, rdv: DataFrame, k: int = 3) ->
 
 
 def score_drift(doctors: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Doctors whose stored trust score differs from the exact mean of their reviews."""
     stats = review_stats(reviews)
     j = doctors.select(F.col("id").alias("medecin_id"), F.col("score_confiance").alias("stored")).join(stats, "medecin_id")
     j = j.withColumn("recomputed", score_from("sum_note", "nb_avis"))
@@ -105,6 +113,7 @@ def score_drift(doctors: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def rating_trend_monthly(reviews: DataFrame) -> DataFrame:
+    """Per doctor and review month: count and mean rating, plus running count and mean."""
     monthly = (distinct_reviews(reviews, ["note", "created_at"])
                .where(F.col("created_at").isNotNull())
                .groupBy("medecin_id", month_of("created_at").alias("month"))
@@ -118,6 +127,7 @@ def rating_trend_monthly(reviews: DataFrame) -> DataFrame:
 
 
 def specialty_catalog(doctors: DataFrame) -> DataFrame:
+    """Specialties with spelling variants merged, doctor counts and the most used spelling."""
     spell = (doctors.select("id", "specialite", specialty_key().alias("specialty_key"))
              .where(F.col("specialty_key").isNotNull())
              .groupBy("specialty_key", "specialite").agg(F.count_distinct("id").alias("_n")))
@@ -133,6 +143,7 @@ def specialty_catalog(doctors: DataFrame) -> DataFrame:
 
 
 def slot_occupancy_daily(slots: DataFrame) -> DataFrame:
+    """Per doctor and day: slots by status and the reserved share."""
     st = F.col("statut")
     known = st.isin("reserve", "libre", "annule")
     return (slots.groupBy("medecin_id", "date_creneau")
@@ -143,10 +154,12 @@ def slot_occupancy_daily(slots: DataFrame) -> DataFrame:
 
 
 def live_slot_ids(rdv: DataFrame) -> DataFrame:
+    """Slots held by a pending, confirmed or completed appointment."""
     return rdv.where(F.col("statut").isin(*LIVE_STATUSES)).select(F.col("creneau_id").alias("_held")).distinct()
 
 
 def weekday_hour_occupancy(slots: DataFrame, rdv: DataFrame) -> DataFrame:
+    """Booked share of slots by weekday and starting hour, to show when demand peaks."""
     booked = live_slot_ids(rdv).withColumn("_b", F.lit(1))
     j = slots.select("id", "date_creneau", "heure_debut").join(booked, F.col("id") == F.col("_held"), "left")
     return (j.groupBy(iso_weekday("date_creneau").alias("weekday"),
@@ -156,6 +169,7 @@ def weekday_hour_occupancy(slots: DataFrame, rdv: DataFrame) -> DataFrame:
 
 
 def stale_slot_status(slots: DataFrame, rdv: DataFrame) -> DataFrame:
+    """Slots whose stored status disagrees with the appointments that hold them."""
     held = live_slot_ids(rdv).withColumn("_h", F.lit(True))
     j = slots.select("id", "statut").join(held, F.col("id") == F.col("_held"), "left")
     is_held = F.col("_h").isNotNull()
@@ -166,6 +180,7 @@ def stale_slot_status(slots: DataFrame, rdv: DataFrame) -> DataFrame:
 
 
 def next_free_slot(slots: DataFrame, as_of) -> DataFrame:
+    """Per doctor, the earliest free slot starting after the clock, and how many free slots follow."""
     t = parse_as_of(as_of)
     lower = F.col("date_creneau") >= F.lit(t.date().isoformat()).cast("date")
     odd = (F.col("heure_debut") < 0) | (F.col("heure_debut") >= 86400)
@@ -179,6 +194,7 @@ def next_free_slot(slots: DataFrame, as_of) -> DataFrame:
 
 
 def free_slots_by_specialty(slots: DataFrame, doctors: DataFrame, as_of, days: int = 14) -> DataFrame:
+    """Free future slots per folded specialty and day over the next ``days`` days."""
     t = parse_as_of(as_of)
     last_day = F.lit((t.date() + timedelta(days=days)).isoformat()).cast("date")
     lower = F.col("date_creneau") >= F.lit(t.date().isoformat()).cast("date")
@@ -194,6 +210,7 @@ def free_slots_by_specialty(slots: DataFrame, doctors: DataFrame, as_of, days: i
 
 
 def overlapping_doctor_slots(slots: DataFrame) -> DataFrame:
+    """Pairs of one doctor's slots whose times overlap (re-published copies included)."""
     iv = slots.select("medecin_id", "id", epoch_seconds("date_creneau", "heure_debut").alias("s"),
                       epoch_seconds("date_creneau", "heure_fin").alias("e"))
     return overlapping_pairs(iv, "medecin_id").select(
@@ -202,6 +219,7 @@ def overlapping_doctor_slots(slots: DataFrame) -> DataFrame:
 
 
 def overlapping_patient_bookings(rdv: DataFrame, slots: DataFrame) -> DataFrame:
+    """Pairs of one patient's live appointments whose slot times overlap."""
     live = rdv.where(F.col("statut").isin(*LIVE_STATUSES)).select("id", "patient_id", "creneau_id")
     j = _slot_of(live, slots, ["date_creneau", "heure_debut", "heure_fin"])
     iv = j.select("patient_id", "id", epoch_seconds("date_creneau", "heure_debut").alias("s"),
@@ -235,6 +253,7 @@ def weekly_availability_hours(dispo: DataFrame) -> DataFrame:
 
 
 def slot_length_minutes() -> Column:
+    """A doctor's slot length: 15, 20 or 30 minutes as declared, else 20."""
     return F.when(F.col("type_creneau").isin("15", "20", "30"), F.col("type_creneau").cast("int")).otherwise(F.lit(20))
 
 
@@ -268,6 +287,7 @@ def generate_slots(dispo: DataFrame, doctors: DataFrame, slots: DataFrame, from_
 
 
 def reminder_coverage(rdv: DataFrame, slots: DataFrame) -> DataFrame:
+    """Per month, the share of completed appointments that got a reminder e-mail."""
     j = _slot_of(rdv.where(F.col("statut") == "effectue").select("creneau_id", "email_rappel_envoye"),
                  slots, ["date_creneau"])
     return (j.groupBy(month_of("date_creneau").alias("month"))
@@ -277,6 +297,7 @@ def reminder_coverage(rdv: DataFrame, slots: DataFrame) -> DataFrame:
 
 
 def hot_slot_contention(requests: DataFrame, rdv: DataFrame) -> DataFrame:
+    """Slots named by several booking requests, with competing patients and whether held."""
     held = rdv.select(F.col("creneau_id").alias("_hc")).distinct().withColumn("_h", F.lit(True))
     per_slot = (requests.groupBy("creneau_id")
                 .agg(F.count(F.lit(1)).alias("n_requests"), F.count_distinct("patient_id").alias("n_patients"),
@@ -288,12 +309,14 @@ def hot_slot_contention(requests: DataFrame, rdv: DataFrame) -> DataFrame:
 
 
 def reviews_without_visit(reviews: DataFrame, rdv: DataFrame) -> DataFrame:
+    """Reviews from patients with no completed appointment with the reviewed doctor."""
     visits = rdv.where(F.col("statut") == "effectue").select("patient_id", "medecin_id").distinct()
     r = reviews.dropDuplicates(["id"]).select("id", "patient_id", "medecin_id", "note")
     return r.join(visits, ["patient_id", "medecin_id"], "left_anti").select("id", "patient_id", "medecin_id", "note")
 
 
 def consultation_mismatch(consultations: DataFrame, rdv: DataFrame) -> DataFrame:
+    """Consultation notes whose appointment is missing or names another doctor or patient."""
     notes = consultations.dropDuplicates(["id"]).select("id", "rendez_vous_id", "medecin_id", "patient_id")
     a = rdv.select(F.col("id").alias("_rid"), F.col("medecin_id").alias("_m"), F.col("patient_id").alias("_p"))
     j = notes.join(a, F.col("rendez_vous_id") == F.col("_rid"), "left")
@@ -322,6 +345,7 @@ def revisit_intervals(consultations: DataFrame) -> DataFrame:
 
 
 def patient_cohort_retention(rdv: DataFrame, slots: DataFrame) -> DataFrame:
+    """Patients by month of first visit, and how many come back each later month."""
     visits = _slot_of(rdv.where(F.col("statut").isNotNull() & (F.col("statut") != "annule"))
                       .select("patient_id", "creneau_id"), slots, ["date_creneau"])
     pm = visits.select("patient_id", month_of("date_creneau").alias("month")).distinct()
@@ -354,6 +378,7 @@ def rebooking_runs(rdv: DataFrame) -> DataFrame:
 
 
 def doctor_daily_agenda(rdv: DataFrame, slots: DataFrame, users: DataFrame, as_of, days: int = 7) -> DataFrame:
+    """Each doctor's open appointments per day for ``days`` days from the clock, as a sorted array."""
     d0 = parse_as_of(as_of).date()
     lo, hi = F.lit(d0.isoformat()).cast("date"), F.lit((d0 + timedelta(days=days - 1)).isoformat()).cast("date")
     s = slots.where(F.col("date_creneau").between(lo, hi)).select(
@@ -377,6 +402,7 @@ def doctor_daily_agenda(rdv: DataFrame, slots: DataFrame, users: DataFrame, as_o
 
 
 def reminder_delivery_status(receipts: DataFrame) -> DataFrame:
+    """Per appointment with mailer receipts: attempts, delivery, first/last attempt, last error."""
     r = receipts.dropDuplicates()
     failed = F.col("sent") == F.lit(False)
     return (r.groupBy("rdv_id")
@@ -387,6 +413,7 @@ def reminder_delivery_status(receipts: DataFrame) -> DataFrame:
 
 
 def receipt_failure_hourly(receipts: DataFrame) -> DataFrame:
+    """Mailer failure rate per clock hour of attempt, to spot delivery outages."""
     r = receipts.dropDuplicates()
     return (r.groupBy(hour_floor("attempted_at").alias("hour"))
             .agg(F.count(F.lit(1)).alias("n_attempts"), _count_if(F.col("sent") == F.lit(False)).alias("n_failed"))
@@ -394,6 +421,7 @@ def receipt_failure_hourly(receipts: DataFrame) -> DataFrame:
 
 
 def notification_backlog(notifications: DataFrame) -> DataFrame:
+    """Per user: unread notifications, the oldest one, and unread reminders."""
     return (notifications.where(F.col("lue") == F.lit(False))
             .groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("n_unread"), F.min("created_at").alias("oldest_unread"),
@@ -401,12 +429,14 @@ def notification_backlog(notifications: DataFrame) -> DataFrame:
 
 
 def admin_activity_daily(logs: DataFrame) -> DataFrame:
+    """Per admin and day: actions, distinct action kinds, first and last action time."""
     return (logs.groupBy("admin_id", F.to_date("created_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("n_actions"), F.count_distinct("action").alias("n_kinds"),
                  F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at")))
 
 
 def log_details_extract(logs: DataFrame) -> DataFrame:
+    """Audit-log JSON details: validity, the target they name, and whether it matches the row."""
     from clinicflow.functions.jsoncheck import parsed_details
 
     p = logs.where(F.col("details").isNotNull()).select("id", "cible_table", "cible_id",

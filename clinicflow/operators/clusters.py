@@ -54,6 +54,7 @@ def connected_labels(edges: DataFrame) -> DataFrame:
 
 
 def account_clusters(users: DataFrame) -> DataFrame:
+    """Accounts in clusters of two or more, with the smallest id of the cluster and its size."""
     labels = connected_labels(account_keys(users))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (labels.join(sizes.where(F.col("cluster_size") >= 2), "label")

@@ -85,6 +85,7 @@ def cascade_delete(tables, roots: DataFrame) -> tuple[DataFrame, dict[str, DataF
 
 
 def cascade_delete_suspended(tables) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Cascading delete of every account whose status is exactly suspended."""
     roots = tables["utilisateurs"].where(F.col("statut") == "suspendu").select(F.col("id").alias("user_id"))
     return cascade_delete(tables, roots)
 

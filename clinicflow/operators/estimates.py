@@ -27,6 +27,7 @@ def approx_distinct_patients(rdv: DataFrame) -> DataFrame:
 
 
 def approx_lead_time_quantiles(rdv: DataFrame, slots: DataFrame, doctors: DataFrame) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of booking lead time per specialty."""
     s = slots.select(F.col("id").alias("_cid"), "date_creneau", "heure_debut")
     d = doctors.select(F.col("id").alias("_mid"), specialty_key().alias("specialty_key"))
     j = (rdv.where(F.col("created_at").isNotNull()).select("creneau_id", "medecin_id", "created_at")
@@ -91,6 +92,7 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float, k: int = HEAVY_COUN
 
 
 def approx_hot_slots(requests: DataFrame, min_share: float = 0.001) -> DataFrame:
+    """Slots drawing at least ``min_share`` of all booking requests, with over-estimated counts."""
     return heavy_hitters(requests, "creneau_id", min_share).withColumnRenamed("approx_count", "approx_requests")
 
 

@@ -23,6 +23,7 @@ PRIOR_WEIGHT = 20.0  # pseudo-count pulling sparse doctor and patient rates towa
 
 
 def appointment_features(rdv: DataFrame, slots: DataFrame) -> DataFrame:
+    """Booking-time features and the label (1 cancelled, 0 completed, else NULL) per appointment."""
     s = slots.select(F.col("id").alias("_cid"), "date_creneau", "heure_debut")
     lead = hours_between(F.col("created_at"), start_ts())
     return (rdv.select("id", "patient_id", "medecin_id", "creneau_id", "statut", "confirmation_patient", "created_at")
@@ -59,6 +60,7 @@ def with_history(rows: DataFrame, train: DataFrame) -> DataFrame:
 
 
 def build_pipeline() -> Pipeline:
+    """Index and encode categories, assemble and scale features, then logistic regression."""
     conf_idx = StringIndexer(inputCol="confirmation", outputCol="conf_idx", handleInvalid="keep")
     day_idx = StringIndexer(inputCol="weekday", outputCol="day_idx", handleInvalid="keep")
     onehot = OneHotEncoder(inputCols=["conf_idx", "day_idx"], outputCols=["conf_vec", "day_vec"], handleInvalid="keep")

@@ -41,11 +41,13 @@ def slot_status(slots: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def confirms() -> Column:
+    """An update that turns the patient's answer into 'oui' from another known answer."""
     return ((F.col("op") == "update") & (F.col("new_confirmation") == "oui")
             & F.col("old_confirmation").isNotNull() & (F.col("old_confirmation") != "oui"))
 
 
 def completes() -> Column:
+    """An update that turns the status into 'effectue' from another known status."""
     return ((F.col("op") == "update") & (F.col("new_statut") == "effectue")
             & F.col("old_statut").isNotNull() & (F.col("old_statut") != "effectue"))
 
@@ -133,6 +135,7 @@ def merge_relationship_history(prior: DataFrame, delta_consultations: DataFrame)
 
 
 def score_from(sum_col: str, n_col: str) -> Column:
+    """Exact mean at two decimals as the stored score type (NULL if it does not fit)."""
     return exact_mean(sum_col, n_col, 2).try_cast("decimal(4,2)")
 
 

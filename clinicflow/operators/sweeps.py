@@ -38,6 +38,7 @@ def complete_past_appointments(rdv: DataFrame, slots: DataFrame, as_of, complete
 
 
 def expire_condition(as_of):
+    """A free slot that ended more than 24 hours before the clock."""
     cutoff = as_of_lit(shift(parse_as_of(as_of), hours=-24))
     return (F.col("statut") == "libre") & (end_ts() < cutoff)
 
