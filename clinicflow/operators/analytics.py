@@ -470,3 +470,22 @@ def reminder_effect_monthly(rdv: DataFrame, slots: DataFrame) -> DataFrame:
                       F.coalesce(F.col("email_rappel_envoye"), F.lit(False)).alias("reminded"))
             .agg(F.count(F.lit(1)).alias("n_appointments"), _count_if(F.col("statut") == "annule").alias("n_cancelled"))
             .withColumn("cancel_rate", _ratio("n_cancelled", "n_appointments")))
+
+
+def doctor_weekly_utilization(slots: DataFrame, rdv: DataFrame, dispo: DataFrame) -> DataFrame:
+    """Per doctor and week (starting Monday) with slots: hours of slots published, hours held by a
+    live appointment, the weekly hours their active availability covers, and booked / available.
+
+    Slots whose end is not after their start count for nothing; the utilisation is NULL for a doctor
+    without active availability.
+    """
+    held = live_slot_ids(rdv).withColumn("_b", F.lit(True))
+    length = F.when(F.col("heure_fin") > F.col("heure_debut"), F.col("heure_fin") - F.col("heure_debut")).otherwise(0)
+    weekly = (slots.select("id", "medecin_id", "date_creneau", length.cast("long").alias("_len"))
+              .join(held, F.col("id") == F.col("_held"), "left")
+              .groupBy("medecin_id", F.date_sub(F.col("date_creneau"), F.weekday("date_creneau")).alias("week_start"))
+              .agg((F.sum("_len") / 3600.0).alias("slot_hours"),
+                   (F.sum(F.when(F.col("_b"), F.col("_len")).otherwise(0)) / 3600.0).alias("booked_hours")))
+    avail = weekly_availability_hours(dispo).select("medecin_id", F.col("hours").alias("available_hours"))
+    return (weekly.join(avail, "medecin_id", "left")
+            .withColumn("utilization", F.col("booked_hours") / F.col("available_hours")))

@@ -519,3 +519,22 @@ SELECT CAST(date_trunc('month', c.date_creneau) AS DATE) AS month, coalesce(r.em
        (count(*) FILTER (WHERE r.statut = 'annule'))::DOUBLE / count(*) AS cancel_rate
 FROM rendez_vous r JOIN creneaux c ON c.id = r.creneau_id GROUP BY 1, 2
 """
+
+
+def doctor_weekly_utilization(spark, root):
+    t = _t(spark, root)
+    return an.doctor_weekly_utilization(t["creneaux"], t["rendez_vous"], t["disponibilites"])
+
+
+DOCTOR_WEEKLY_UTILIZATION_SQL = f"""
+WITH held AS (SELECT DISTINCT creneau_id FROM rendez_vous WHERE statut IN ('en_attente', 'confirme', 'effectue')),
+w AS (SELECT c.medecin_id, CAST(date_trunc('week', c.date_creneau) AS DATE) AS week_start,
+             sum(CASE WHEN c.heure_fin > c.heure_debut THEN c.heure_fin - c.heure_debut ELSE 0 END) / 3600.0 AS slot_hours,
+             sum(CASE WHEN h.creneau_id IS NOT NULL AND c.heure_fin > c.heure_debut
+                      THEN c.heure_fin - c.heure_debut ELSE 0 END) / 3600.0 AS booked_hours
+      FROM creneaux c LEFT JOIN held h ON h.creneau_id = c.id GROUP BY 1, 2),
+a AS ({WEEKLY_AVAILABILITY_HOURS_SQL})
+SELECT w.medecin_id, w.week_start, w.slot_hours, w.booked_hours, a.hours AS available_hours,
+       w.booked_hours / a.hours AS utilization
+FROM w LEFT JOIN a ON a.medecin_id = w.medecin_id
+"""
