@@ -24,15 +24,21 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def read_table_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """The files named ``<table>*.parquet`` directly under ``folder`` as a stream, read with the
-    table's declared schema. New files dropped into the folder are picked up by later micro-batches.
-    The session's state store is set to RocksDB, which keeps large state on local disk."""
+    """The table's files as a stream, read with the table's declared schema: the part files of a
+    ``<table>.parquet`` folder when there is one, else the files named ``<table>*.parquet`` directly
+    under ``folder``. New files are picked up by later micro-batches. The session's state store is set
+    to RocksDB, which keeps large state on local disk."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     # Each micro-batch uploads only the state changes, not a full RocksDB snapshot.
     spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     reader = spark.readStream.schema(schema_of(table))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    from clinicflow.sources.snapshots import _hadoop_fs
+
+    fs, table_dir = _hadoop_fs(spark, f"{folder.rstrip('/')}/{table}.parquet")
+    if fs.exists(table_dir) and fs.getFileStatus(table_dir).isDirectory():
+        return reader.option("pathGlobFilter", "*.parquet").parquet(f"{folder.rstrip('/')}/{table}.parquet")
     return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(folder)
 
 

@@ -162,3 +162,17 @@ def test_state_partitions_restore_the_session_setting(spark):
     with jobs.state_partitions(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == str(spark.sparkContext.defaultParallelism)
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_stream_reads_a_table_folder_of_part_files(spark, small_dir, scratch):
+    folder = f"{scratch}/export/avis.parquet"
+    os.makedirs(folder)
+    data = pq.read_table(f"{small_dir}/avis.parquet")
+    half = data.num_rows // 2
+    pq.write_table(data.slice(0, half), f"{folder}/part-0.parquet")
+    pq.write_table(data.slice(half), f"{folder}/part-1.parquet")
+    query, log = jobs.start_trust_scores(spark, f"{scratch}/export", f"{scratch}/out", max_files=1)
+    jobs._finish(query)
+    twin = Tables(spark, small_dir)["avis"].dropDuplicates(["id"]).groupBy("medecin_id").count()
+    assert sorted((r.medecin_id, r.nb_avis) for r in log.current().collect()) == \
+        sorted((r.medecin_id, r["count"]) for r in twin.collect())
