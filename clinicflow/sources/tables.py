@@ -81,3 +81,22 @@ class Tables:
         out = Tables(self.spark, self.root, self._cache)
         out._cache[table] = df
         return out
+
+
+def published_tables(spark: SparkSession, snapshot_root: str, base_root: str) -> Tables:
+    """The newest published version under ``snapshot_root`` as ``Tables``, with declared schemas and
+    column order; tables the version does not hold are read from ``base_root``. This is how a run
+    reads the output of the previous one."""
+    from clinicflow.sources.schemas import TABLE_DDL
+    from clinicflow.sources.snapshots import read_manifest
+
+    manifest = read_manifest(spark, snapshot_root)
+    if manifest is None:
+        raise FileNotFoundError(f"no published snapshot under {snapshot_root}")
+    overrides = {}
+    for name in manifest["tables"]:
+        if name in TABLE_DDL:
+            schema = schema_of(name)
+            df = spark.read.schema(schema).parquet(f"{manifest['path']}/{name}.parquet")
+            overrides[name] = df.select(*[F.col(f.name) for f in schema.fields])
+    return Tables(spark, base_root, overrides)

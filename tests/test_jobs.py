@@ -18,9 +18,9 @@ AS_OF = "2025-09-01 11:00:00"
 
 
 def _published_tables(spark, base: Tables, out: str) -> Tables:
-    overrides = {name: read_published(spark, out, name).select(*base[name].columns)
-                 for name in ("rendez_vous", "notifications", "creneaux", "rdv_changes")}
-    return Tables(spark, base.root, overrides)
+    from clinicflow.sources.tables import published_tables
+
+    return published_tables(spark, out, base.root)
 
 
 def test_hourly_job_second_run_changes_nothing(spark, odd_dir, scratch):
