@@ -1 +1,8 @@
 """Preparation of text corpora for training language models: cleaning, deduplication, scoring, tokenization."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in tasks travel with their code, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

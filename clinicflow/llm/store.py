@@ -94,3 +94,10 @@ def write_store(rows: DataFrame, columns: dict[str, str] | None = None) -> Sorte
     ordered = rows.select(*columns).repartitionByRange("key").sortWithinPartitions("key")
     parts = ordered.mapInArrow(write, "first long, n long, path string").collect()
     return SortedStore([tuple(p) for p in parts], columns)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, written to the shared folder and read again: later steps neither repeat the work nor lose it."""
+    path = shared_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

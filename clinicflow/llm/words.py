@@ -18,7 +18,7 @@ _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _STEP = np.uint64(0xC2B2AE3D27D4EB4F)
-_ROW = 1 << 16
+_ROW = 1 << 12
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -107,7 +107,7 @@ def split(texts: pa.Array, splitter: Splitter) -> Words:
     values = (_high(_BASE, rows)[:, None] * _LOW[_BASE]).ravel()[:n] if rows > 1 else _LOW[_BASE][:n].copy()
     values *= splitter.codes[data]
     sums = np.add.reduceat(values, start)
-    shift = _high(_BASE_INVERSE, rows)[start >> 16] * _LOW[_BASE_INVERSE][start & (_ROW - 1)]
+    shift = _high(_BASE_INVERSE, rows)[start // _ROW] * _LOW[_BASE_INVERSE][start % _ROW]
     return Words(data, start, end, mix(sums * shift), first, offsets)
 
 
