@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.llm import words as w
+from clinicflow.llm.store import Shared
 
 
 class SuffixAutomaton:
@@ -115,10 +116,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     coded = {(item, i): hashes[a:b].tolist() for i, ((item, _), a, b) in enumerate(zip(rows, split.first, split.first[1:])) if b > a}
     shortest = min([window, *map(len, coded.values())]) if coded else 0
     pairs = np.unique(np.concatenate([_pairs(np.array(x)) for x in coded.values()])) if coded else known
-    share = docs.sparkSession.sparkContext.broadcast((SuffixAutomaton(coded, window) if coded else None, known, pairs))
+    shared = Shared(docs.sparkSession, (SuffixAutomaton(coded, window) if coded else None, known, pairs))
 
     def scan(batches):
-        automaton, known, pairs = share.value
+        automaton, known, pairs = shared.load()
         for part in w.slices(batches, text_col):
             words = w.split(part[text_col], splitter)
             codes, n = words.hash.view(np.int64), len(words.hash)

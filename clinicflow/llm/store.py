@@ -7,13 +7,14 @@ spark.checkpoint.dir names must therefore be reachable as a file path on every e
 from __future__ import annotations
 
 import os
+import pickle
 import uuid
 from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
@@ -39,10 +40,18 @@ class SortedStore:
     def _arrays(self) -> list[dict[str, np.ndarray]]:
         tag = self.parts[0][2]
         if tag not in self._open:
-            self._open[tag] = [{c: np.memmap(f"{path}.{c}", dtype, "r", shape=(n,)) for c, dtype in self.columns.items()}
+            self._open[tag] = [{c: np.memmap(f"{path}.{c}", dtype, "r") for c, dtype in self.columns.items()}
                                for _, n, path in self.parts]
         return self._open[tag]
 
+    def lists(self, keys: np.ndarray, column: str) -> list[np.ndarray]:
+        """The array that a list column holds for each key; all keys must be there."""
+        _, end = self.find(keys, f"{column}_end")
+        _, size = self.find(keys, f"{column}_size")
+        files = self._arrays()
+        part = np.searchsorted([p[0] for p in self.parts], keys, "right") - 1
+        return [files[p][column][b - n:b] for p, b, n in zip(part.tolist(), end.tolist(), size.tolist())]
+
     def find(self, keys: np.ndarray, *columns: str) -> list[np.ndarray]:
         """For each key whether it is there, then the named columns' values (0 where it isn't)."""
         keys = keys.view(np.int64)
@@ -65,19 +74,22 @@ class SortedStore:
         return [there, *out]
 
 
-def write_store(rows: DataFrame, columns: dict[str, str] | None = None) -> SortedStore:
+def write_store(rows: DataFrame, columns: dict[str, str] | None = None, lists: dict[str, str] | None = None) -> SortedStore:
     """Write rows, one per value of their long column `key`, as a store; columns: the others' numpy types.
 
+    lists: binary columns, each the bytes of an array of that numpy type, kept one after the other.
+
     Each task writes files under names of its own and reports them once complete, so that a task that runs again
     leaves nothing half-written in use. Only the list of files comes to the driver.
     """
-    columns = {"key": "<i8"} | (columns or {})
+    columns, lists = {"key": "<i8"} | (columns or {}), lists or {}
+    kept = columns | lists | {f"{c}_{x}": "<i8" for c in lists for x in ("end", "size")}
     folder = shared_folder(rows.sparkSession, "store")
 
     def write(batches):
         os.makedirs(folder, exist_ok=True)
         path, first, n = f"{folder}/{uuid.uuid4().hex}", None, 0
-        files = {c: open(f"{path}.{c}", "wb") for c in columns}
+        files, total = {c: open(f"{path}.{c}", "wb") for c in kept}, dict.fromkeys(lists, 0)
         try:
             for batch in batches:
                 if batch.num_rows:
@@ -85,15 +97,22 @@ def write_store(rows: DataFrame, columns: dict[str, str] | None = None) -> Sorte
                     n += batch.num_rows
                     for c, dtype in columns.items():
                         files[c].write(batch[c].to_numpy(zero_copy_only=False).astype(dtype).tobytes())
+                    for c, dtype in lists.items():
+                        values = batch[c].to_pylist()
+                        size = np.array([len(v) // np.dtype(dtype).itemsize for v in values], np.int64)
+                        end = np.cumsum(size) + total[c]
+                        total[c] = int(end[-1])
+                        for name, data in ((c, b"".join(values)), (f"{c}_end", end.tobytes()), (f"{c}_size", size.tobytes())):
+                            files[name].write(data)
         finally:
             for f in files.values():
                 f.close()
         if n:
             yield pa.RecordBatch.from_pydict({"first": [first], "n": [n], "path": [path]})
 
-    ordered = rows.select(*columns).repartitionByRange("key").sortWithinPartitions("key")
+    ordered = rows.select(*columns, *lists).repartitionByRange("key").sortWithinPartitions("key")
     parts = ordered.mapInArrow(write, "first long, n long, path string").collect()
-    return SortedStore([tuple(p) for p in parts], columns)
+    return SortedStore([tuple(p) for p in parts], kept)
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -101,3 +120,13 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = shared_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Shared:
+    """A value of checked size that every worker gets once, together with the code of its class."""
+
+    def __init__(self, spark: SparkSession, value):
+        self.sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    def load(self):
+        return pickle.loads(self.sent.value)

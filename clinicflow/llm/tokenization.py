@@ -12,6 +12,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinicflow.llm.store import Shared
 from clinicflow.llm.words import slices, with_columns
 
 #: The split into words that byte-level BPE vocabularies of this family are made for.
@@ -124,9 +125,10 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text", t
     Special tokens written out in a text get their own ids. A null text encodes as an empty one. Columns of docs that
     have the new columns' names are replaced.
     """
-    automaton = docs.sparkSession.sparkContext.broadcast(load_automaton(tokenizer_file))
+    automaton = load_automaton(tokenizer_file)
+    shared = Shared(docs.sparkSession, automaton)
     docs = docs.drop(tokens_col, *([decoded_col] if decoded_col else []))
-    special = regex.compile("(" + "|".join(map(regex.escape, automaton.value.special)) + ")") if automaton.value.special else None
+    special = regex.compile("(" + "|".join(map(regex.escape, automaton.special)) + ")") if automaton.special else None
 
     def tokens_of(text: str, words: _Words) -> np.ndarray:
         parts = special.split(text) if special else [text]
@@ -136,7 +138,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text", t
         return np.fromiter(ids, np.int32)
 
     def encode(batches):
-        words = _Words(automaton.value)
+        words = _Words(shared.load())
         for part in slices(batches, text_col):
             ids = [tokens_of(t or "", words) for t in part[text_col].to_pylist()]
             ends = np.cumsum([0, *map(len, ids)])

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.llm.store import write_store, written
+from clinicflow.llm.store import Shared, write_store, written
 from clinicflow.llm.words import slices, with_columns
 
 WORD = re.compile(r"\w+")
@@ -126,7 +126,7 @@ def is_quoted(text: str, start: int, end: int, window: int = 120) -> bool:
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic", max_terms: int = 20_000, alone: float = 0.2) -> ToxicityModel:
+                   label_col: str = "toxic", max_terms: int = 20_000, alone: float = 0.4) -> ToxicityModel:
     """Learn a lexicon from the documents that have a label (1 toxic, 0 not; other labels are ignored).
 
     A term must occur in toxic documents far more often than chance allows among so many words, and in different
@@ -188,12 +188,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     Terms within quotation marks count for less than terms used. A null or empty text gets the score of a text without
     terms. Columns of docs that have the new names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = Shared(docs.sparkSession, model)
     docs = docs.drop("toxicity", "toxic_terms")
     names = [*docs.columns, "toxicity", "toxic_terms"]
 
     def score(batches):
-        scorer = shared.value.scorer()
+        scorer = shared.load().scorer()
         for part in slices(batches, text_col):
             found = [scorer(t or "") for t in part[text_col].to_pylist()]
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array([s for s, _ in found], pa.float64()),
