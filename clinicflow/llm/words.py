@@ -144,3 +144,11 @@ def covered(start: np.ndarray, end: np.ndarray, n: int) -> np.ndarray:
 def with_columns(docs: DataFrame, added: str) -> StructType:
     """The schema of docs followed by the columns that a DDL string describes."""
     return StructType([*docs.schema.fields, *StructType.fromDDL(added).fields])
+
+
+def sequence_hashes(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hash of each run of words first to last; the runs follow one another."""
+    if not len(first):
+        return np.zeros(0, np.uint64)
+    place = np.arange(len(hashes)) - np.repeat(first, last - first)
+    return mix(np.add.reduceat(hashes * (mix(place.astype(np.uint64) + np.uint64(7)) | np.uint64(1)), first))
