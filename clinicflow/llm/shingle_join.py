@@ -15,6 +15,8 @@ from clinicflow.llm.store import SortedStore, write_store, written
 
 #: Bits of a shingle's hash by which its documents are counted.
 COUNTED_BITS = 40
+#: Shingles with hashes below this are counted first: they fill the prefixes of nearly all documents.
+FIRST_ZONE = np.uint64(int(0.4 * 2**64))
 
 
 def shingle_sets(texts: pa.Array, n: int = 5) -> list[np.ndarray]:
@@ -30,6 +32,11 @@ def shingle_sets(texts: pa.Array, n: int = 5) -> list[np.ndarray]:
 
 
 _SPLITTER = w.spaced(lower=True)
+_SHIFT = np.uint64(64 - COUNTED_BITS)
+
+
+def counted(tokens: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([(tokens >> _SHIFT).view(np.int64)], ["key"])
 
 
 def signatures(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
@@ -97,15 +104,28 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             if part.num_rows:
                 yield part["id"].to_numpy(), shingle_sets(part["text"], shingle)
 
-    def count(batches):
+    # Only documents with too few rare shingles in the first zone have keys from beyond it, so only they count there.
+    def count_first(batches):
         for _, sets in of_classes(batches):
-            yield pa.RecordBatch.from_arrays([(np.concatenate(sets) >> np.uint64(64 - COUNTED_BITS)).view(np.int64)], ["key"])
+            yield counted(np.concatenate([s[:np.searchsorted(s, FIRST_ZONE)] for s in sets]))
+
+    def count_rest(batches):
+        for _, sets in of_classes(batches):
+            ends = [int(np.searchsorted(s, FIRST_ZONE)) for s in sets]
+            often = np.split(in_first.find(np.concatenate([s[:e] for s, e in zip(sets, ends)]) >> _SHIFT)[0], np.cumsum(ends)[:-1])
+            yield counted(np.concatenate([s[e if e - x.sum() <= len(s) - -(-percent * len(s) // 100) else len(s):]
+                                          for s, e, x in zip(sets, ends, often)]))
+
+    def common(count) -> SortedStore:
+        return write_store(docs.mapInArrow(count, "key long").groupBy("key").count().where(F.col("count") > frequent).select("key"))
 
-    common = write_store(docs.mapInArrow(count, "key long").groupBy("key").count().where(F.col("count") > frequent).select("key"))
+    in_first = common(count_first)
+    in_rest = common(count_rest)
 
     def sign(batches):
         for ids, sets in of_classes(batches):
-            flat = common.find(np.concatenate(sets) >> np.uint64(64 - COUNTED_BITS))[0]
+            flat = np.concatenate(sets) >> _SHIFT
+            flat = in_first.find(flat)[0] | in_rest.find(flat)[0]
             ends = np.cumsum([len(s) for s in sets])
             keys = [signatures(s, flat[e - len(s):e], percent) for s, e in zip(sets, ends)]
             lengths = [len(k) for k in keys]
@@ -124,7 +144,7 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             if part.num_rows:
                 yield pa.RecordBatch.from_arrays([part["id"], pa.array([s.tobytes() for s in shingle_sets(part["text"], shingle)], pa.binary())], ["key", "tokens"])
 
-    sets = write_store(docs.mapInArrow(keep_sets, "key long, tokens binary").dropDuplicates(["key"]), lists={"tokens": "<u8"})
+    sets = write_store(docs.mapInArrow(keep_sets, "key long, tokens binary"), lists={"tokens": "<u8"})
     links = written(pairs.repartition("a").mapInArrow(_verifier(sets, percent), "a long, b long"), "links")
     both = links.union(links.select("b", "a"))
     first = members.select("first", "copies").where("id = first")
