@@ -88,6 +88,8 @@ def train_language_model(docs: DataFrame, text_col: str = "text") -> LanguageMod
         def flush():
             token, before = (np.concatenate(x) for x in zip(*held))
             key, n, context = _summed(before * _STEP + token, np.ones(len(token), np.int64), before)
+            order = np.argsort(context)  # neighbours with one context compress well on their way
+            key, n, context = key[order], n[order], context[order]
             return pa.RecordBatch.from_arrays([key.view(np.int64), (context // n.view(np.uint64)).view(np.int64), n.astype(np.int32)], ["key", "context", "n"])
 
         for part in w.slices(batches, "text"):
