@@ -73,11 +73,13 @@ def signatures(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.nda
 
 def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 80,
                  frequent: int = 64) -> DataFrame:
-    """Per document, n_shingles, n_links (documents at least percent % similar) and component_id.
+    """Per document, n_shingles and component_id.
 
-    Similarity is the Jaccard index of the sets of shingles of `shingle` words in lower case (A-Z); component_id is the
-    smallest id reachable by links. Documents without words have no links. Documents with equal sets are one class, and
-    only one of each is compared further. Shingles in more than `frequent` classes count as frequent: this bounds how
+    Documents are linked if the Jaccard index of their sets of shingles, of `shingle` words in lower case (A-Z), is at
+    least percent / 100; component_id is the smallest id reachable by links. Documents without words have no links.
+    Documents with equal sets are one class, and only one of each is compared further. Large groups of near copies are
+    found first, by comparing the documents that share one of their lowest hashes with the first of them alone; after
+    that only documents of different groups are compared. Shingles in more than `frequent` classes count as frequent: this bounds how
     many documents meet at one key, but not what is found. Rows without an id are left out; equal ids count as one
     document, of which one text counts.
     """
@@ -93,8 +95,8 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     sizes = written(docs.mapInArrow(measure, "id long, n long, x long, y long").groupBy("id").agg(F.min_by(F.struct("n", "x", "y"), F.struct("n", "x", "y")).alias("s"))
                     .select("id", "s.*"), "sizes")
-    classes = sizes.where("n > 0").groupBy("n", "x", "y").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    members = written(sizes.join(classes, ["n", "x", "y"], "left").select("id", "n", F.coalesce("first", "id").alias("first"), F.coalesce("copies", F.lit(1)).alias("copies")), "members")
+    classes = sizes.where("n > 0").groupBy("n", "x", "y").agg(F.min("id").alias("first"))
+    members = written(sizes.join(classes, ["n", "x", "y"], "left").select("id", "n", F.coalesce("first", "id").alias("first")), "members")
     copies = write_store(members.where("id != first").select(F.col("id").alias("key")))
 
     def of_classes(batches):
@@ -122,6 +124,16 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     in_first = common(count_first)
     in_rest = common(count_rest)
 
+    def lowest(batches):
+        for ids, sets in of_classes(batches):
+            keys = [s[:3] for s in sets]
+            yield pa.RecordBatch.from_arrays([np.concatenate(keys).view(np.int64), np.repeat(ids, [len(k) for k in keys])], ["key", "id"])
+
+    low = written(docs.mapInArrow(lowest, "key long, id long"), "lowest")
+    near_first = low.join(low.groupBy("key").agg(F.min("id").alias("a")), "key").where("a < id").select("a", F.col("id").alias("b")).distinct()
+    links = _verified(docs, near_first, shingle, percent)
+    groups = write_store(components(links).select(F.col("id").alias("key"), "component"), {"component": "<i8"})
+
     def sign(batches):
         for ids, sets in of_classes(batches):
             flat = np.concatenate(sets) >> _SHIFT
@@ -129,13 +141,21 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             ends = np.cumsum([len(s) for s in sets])
             keys = [signatures(s, flat[e - len(s):e], percent) for s, e in zip(sets, ends)]
             lengths = [len(k) for k in keys]
-            yield pa.RecordBatch.from_arrays([np.concatenate(keys).view(np.int64), np.repeat(ids, lengths),
-                                              np.repeat([len(s) for s in sets], lengths).astype(np.int32)], ["key", "id", "n"])
+            grouped, group = groups.find(ids, "component")
+            yield pa.RecordBatch.from_arrays([np.concatenate(keys).view(np.int64), np.repeat(ids, lengths), np.repeat(np.where(grouped, group, ids), lengths),
+                                              np.repeat([len(s) for s in sets], lengths).astype(np.int32)], ["key", "id", "of", "n"])
+
+    signed = docs.mapInArrow(sign, "key long, id long, of long, n int")
+    near = F.expr(f"l.key = r.key and l.of < r.of and 100 * l.n >= {percent} * r.n and 100 * r.n >= {percent} * l.n")
+    pairs = signed.alias("l").join(signed.alias("r"), near).select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
+    links = links.union(_verified(docs, pairs, shingle, percent))
+    found = members.join(components(links).withColumnRenamed("id", "first"), "first", "left")
+    return found.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "first").alias("component_id"))
+
 
-    signed = docs.mapInArrow(sign, "key long, id long, n int")
-    left, right = signed.alias("l"), signed.alias("r")
-    near = F.expr(f"l.key = r.key and l.id < r.id and 100 * l.n >= {percent} * r.n and 100 * r.n >= {percent} * l.n")
-    pairs = written(left.join(right, near).select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct(), "pairs")
+def _verified(docs: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose whole sets are similar enough."""
+    pairs = written(pairs, "pairs")
     wanted = write_store(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
 
     def keep_sets(batches):
@@ -145,13 +165,8 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 yield pa.RecordBatch.from_arrays([part["id"], pa.array([s.tobytes() for s in shingle_sets(part["text"], shingle)], pa.binary())], ["key", "tokens"])
 
     sets = write_store(docs.mapInArrow(keep_sets, "key long, tokens binary"), lists={"tokens": "<u8"})
-    links = written(pairs.repartition("a").mapInArrow(_verifier(sets, percent), "a long, b long"), "links")
-    both = links.union(links.select("b", "a"))
-    first = members.select("first", "copies").where("id = first")
-    partners = both.join(first, both.b == first["first"]).groupBy(F.col("a").alias("first")).agg(F.sum("copies").alias("others"))
-    found = members.join(partners, "first", "left").join(components(links).withColumnRenamed("id", "first"), "first", "left")
-    return found.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "first").alias("component_id"),
-                        (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return written(pairs.repartition(tasks, "a", "b").mapInArrow(_verifier(sets, percent), "a long, b long"), "links")
 
 
 def _verifier(sets: SortedStore, percent: int):

@@ -33,11 +33,11 @@ def brute_force(rows):
     links = [(a, b) for a in sets for b in sets if a < b and sets[a] and sets[b]
              and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     group = smallest(sets, links)
-    return {i: (len(s), group[i], sum(i in pair for pair in links)) for i, s in sets.items()}
+    return {i: (len(s), group[i]) for i, s in sets.items()}
 
 
 def result(df):
-    return {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in df.collect()}
+    return {r.doc_id: (r.n_shingles, r.component_id) for r in df.collect()}
 
 
 @pytest.mark.parametrize("frequent", [0, 2, 64])
