@@ -9,6 +9,7 @@ pandas UDF over Arrow batches; it is a per-value helper and does no grouping.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -35,12 +36,60 @@ def _reject_constant(name):
     raise ValueError(name)
 
 
+def _whole_number(digits: str):
+    """Numbers beyond 64 bits stay unread: they are valid, but no id."""
+    return int(digits) if len(digits) < 21 else float("inf")
+
+
+_ATOM = re.compile(r'''[ \t\n\r]*(?:([][{}:,])|("(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*")|(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null))''')
+
+
+def _valid_nested(text: str) -> bool:
+    """The same rules for documents nested too deeply for a recursive parser."""
+    stack, expected, at = [], "value", 0
+    end = len(text.rstrip(" \t\n\r"))
+    while at < end:
+        m = _ATOM.match(text, at)
+        if not m or expected == "nothing":
+            return False
+        at, (sign, string, other) = m.end(), m.groups()
+        if expected in ("value", "value or ]") and (string or other or sign in ("{", "[")):
+            if sign:
+                stack.append(set() if sign == "{" else None)
+                expected = "key or }" if sign == "{" else "value or ]"
+                continue
+        elif expected in ("key", "key or }") and string:
+            key = json.loads(string)
+            if key in stack[-1]:
+                return False
+            stack[-1].add(key)
+            expected = ":"
+            continue
+        elif expected == ":" and sign == ":":
+            expected = "value"
+            continue
+        elif expected == "next" and sign == ",":
+            expected = "value" if stack[-1] is None else "key"
+            continue
+        elif sign and stack and expected in ("next", "value or ]", "key or }") and sign == ("]" if stack[-1] is None else "}"):
+            stack.pop()
+        else:
+            return False
+        expected = "next" if stack else "nothing"
+    return expected == "nothing"
+
+
 def parse_strict(text: str):
-    """(valid, document) for one string; NaN/Infinity and repeated keys are invalid."""
+    """(valid, document) for one string; NaN/Infinity and repeated keys are invalid.
+
+    A document too deep for the parser has no target that could be read: it is (valid, None).
+    """
     try:
-        return True, json.loads(text, object_pairs_hook=_pairs, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
+        return True, json.loads(text, object_pairs_hook=_pairs, parse_constant=_reject_constant, parse_int=_whole_number)
+    except ValueError:
         return False, None
+    except RecursionError:
+        return _valid_nested(text), None
 
 
 def _target(doc):

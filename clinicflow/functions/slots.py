@@ -31,7 +31,7 @@ def end_ts(prefix: str = "") -> Column:
 def as_of_lit(as_of: str | datetime) -> Column:
     """The job clock as a ``timestamp_ntz`` literal."""
     if isinstance(as_of, datetime):
-        as_of = as_of.strftime("%Y-%m-%d %H:%M:%S")
+        as_of = as_of.strftime("%Y-%m-%d %H:%M:%S.%f")
     return F.lit(as_of).cast("timestamp_ntz")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 def _accent_table() -> tuple[str, str]:
     """Precomposed characters and their base letters, derived from Unicode canonical decomposition."""
     src, dst = [], []
-    for cp in range(0xC0, 0x2000):
+    for cp in [*range(0xC0, 0xD800), *range(0xE000, 0x30000)]:
         ch = chr(cp)
         base = "".join(c for c in unicodedata.normalize("NFD", ch) if unicodedata.category(c) != "Mn")
         if base != ch and len(base) == 1:
@@ -29,8 +29,24 @@ def _accent_table() -> tuple[str, str]:
 _ACCENTED, _BASE = _accent_table()
 
 
+# Letters that Korean syllables are made of, by position in the syllable; the last may be absent.
+_JAMO = [[chr(first + i) for i in range(n)] for first, n in ((0x1100, 19), (0x1161, 21), (0x11A8, 27))]
+
+
+def _spelled_out(col: Column) -> Column:
+    """Korean syllables as their letters, so that composed and decomposed text agree."""
+    lead, vowel, tail = (F.array(*map(F.lit, letters)) for letters in (*_JAMO[:2], ["", *_JAMO[2]]))
+
+    def letters(c: Column) -> Column:
+        n = F.ascii(c) - 0xAC00
+        return F.when(c.between("가", "힣"), F.concat(F.get(lead, F.floor(n / 588).cast("int")),
+                                                    F.get(vowel, F.floor(n % 588 / 28).cast("int")), F.get(tail, n % 28))).otherwise(c)
+
+    return F.when(col.rlike("[가-힣]"), F.array_join(F.transform(F.split(col, ""), letters), "")).otherwise(col)
+
+
 def strip_accents(col: Column) -> Column:
-    return F.regexp_replace(F.translate(col, _ACCENTED, _BASE), r"\p{Mn}+", "")
+    return _spelled_out(F.regexp_replace(F.translate(col, _ACCENTED, _BASE), r"\p{Mn}+", ""))
 
 
 def folded_key(col: str | Column, trim: str = "right") -> Column:

@@ -452,11 +452,15 @@ def access_without_confirmation(changes: DataFrame, rdv: DataFrame) -> DataFrame
 
     Completing an appointment grants 'complet' access whatever the patient answered, so a
     no-show opens the whole record. One row per (doctor, patient) whose current level is
-    'complet' and whose granting appointment is not confirmed 'oui' (or is missing).
+    'complet' and whose last completed appointment, which opened the record, is not confirmed
+    'oui' (or is missing), whatever the patient answered to earlier ones.
     """
-    from clinicflow.operators.state import record_access
+    from clinicflow.operators.state import access_events
 
-    access = record_access(changes).where(F.col("niveau_acces") == "complet")
+    done = F.col("_complete")
+    access = (access_events(changes).groupBy("medecin_id", "patient_id")
+              .agg(F.max_by(done, "seq").alias("_open"),
+                   F.max_by("rdv_id", F.when(done, F.col("seq"))).alias("rendez_vous_id")).where("_open"))
     a = rdv.select(F.col("id").alias("_rid"), F.col("statut").alias("rdv_statut"), "confirmation_patient")
     return (access.join(a, F.col("rendez_vous_id") == F.col("_rid"), "left")
             .where(~F.coalesce(F.col("confirmation_patient") == "oui", F.lit(False)))

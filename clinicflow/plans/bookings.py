@@ -87,8 +87,9 @@ def run_cascade_delete(t: Tables, out_root: str) -> dict:
     """Delete suspended accounts with their dependants and publish the next state of the touched tables."""
     from clinicflow.sources.snapshots import publish_snapshot
 
+    top = id_high_water(t, out_root)
     report, nxt = deletes.cascade_delete_suspended(t)
-    return publish_snapshot(t.spark, out_root, {**nxt, "delete_report": report})
+    return publish_snapshot(t.spark, out_root, {**nxt, "delete_report": report}, {"max_user_id": top})
 
 
 def id_high_water(t: Tables, out_root: str) -> int:

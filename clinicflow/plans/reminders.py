@@ -9,11 +9,11 @@ from clinicflow import DEFAULT_AS_OF
 from clinicflow.operators import changes as ch
 from clinicflow.operators import reminders as rm
 from clinicflow.operators import state, sweeps
-from clinicflow.session import new_run_dir
+from clinicflow.session import new_run_dir, work_dir
 from clinicflow.sources.ids import assign_dense_ids, max_id
 from clinicflow.sources.schemas import columns_of
 from clinicflow.sources.snapshots import publish_snapshot
-from clinicflow.sources.tables import Tables
+from clinicflow.sources.tables import REPLACE_KEYS, Tables, with_changes
 
 
 def due_reminders(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -83,6 +83,7 @@ def run_hourly_maintenance(t: Tables, out_root: str, as_of: str = DEFAULT_AS_OF,
     next tables from the base tables and such a run.
     """
     spark = t.spark
+    work_dir(spark)
     rdv, slots = t["rendez_vous"], t["creneaux"]
     # The due set is small; checkpointing it keeps the later steps from re-running the joins.
     due = rm.due_reminders(rdv, slots, t["utilisateurs"], t["medecins"], as_of).checkpoint(eager=True)
@@ -124,8 +125,13 @@ def run_hourly_maintenance(t: Tables, out_root: str, as_of: str = DEFAULT_AS_OF,
             "rdv_changes": events,
             "acces_dossier": access.join(pairs, ["medecin_id", "patient_id"], "left_semi"),
         }
+        changes = {"rendez_vous", "notifications", "creneaux", "rdv_changes"}
+        if prior_access is None:  # no earlier access table to change
+            tables["acces_dossier"] = access
+        else:
+            changes.add("acces_dossier")
         extra = {"as_of": str(as_of), "counts": counts, "changed_only": True}
-        return publish_snapshot(spark, out_root, tables, extra)
+        return publish_snapshot(spark, out_root, tables, extra, frozenset(changes))
     tables = {
         "reminder_outbox": outbox,
         "rendez_vous": rdv2,
@@ -137,10 +143,6 @@ def run_hourly_maintenance(t: Tables, out_root: str, as_of: str = DEFAULT_AS_OF,
     return publish_snapshot(spark, out_root, tables, {"as_of": str(as_of), "counts": counts})
 
 
-# Keys by which changed rows replace base rows; tables absent here only gain new rows.
-REPLACE_KEYS = {"rendez_vous": ["id"], "creneaux": ["id"], "acces_dossier": ["medecin_id", "patient_id"]}
-
-
 def apply_published_changes(base: dict[str, DataFrame], spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
     """Next tables from base tables and a ``changed_only`` run: changed rows replace base rows by key,
     new notifications and change events are appended."""
@@ -150,11 +152,7 @@ def apply_published_changes(base: dict[str, DataFrame], spark: SparkSession, out
     for name in ("rendez_vous", "creneaux", "acces_dossier", "notifications", "rdv_changes"):
         if name not in base:
             continue
-        cols = base[name].columns
-        changed = read_published(spark, out_root, name).select(*cols)
-        keys = REPLACE_KEYS.get(name)
-        kept = base[name].join(changed.select(*keys), keys, "left_anti") if keys else base[name]
-        out[name] = kept.unionByName(changed)
+        out[name] = with_changes(base[name], [read_published(spark, out_root, name)], REPLACE_KEYS.get(name))
     return out
 
 
@@ -168,36 +166,8 @@ def hourly_maintenance(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_O
                                  ", ".join(f"{k} bigint" for k in COUNT_COLUMNS))
 
 
-START_TS = "(CAST(c.date_creneau AS TIMESTAMP) + to_seconds(c.heure_debut))"
 END_TS = "(CAST(c.date_creneau AS TIMESTAMP) + to_seconds(c.heure_fin))"
 
-DUE_REMINDERS_SQL = f"""
-SELECT r.id AS rdv_id, r.patient_id, r.motif, c.date_creneau, c.heure_debut, c.heure_fin,
-       u.prenom AS patient_prenom, u.nom AS patient_nom, u.email AS patient_email,
-       um.prenom AS med_prenom, um.nom AS med_nom, m.specialite, m.localisation
-FROM rendez_vous r
-JOIN creneaux c ON c.id = r.creneau_id
-JOIN utilisateurs u ON u.id = r.patient_id
-JOIN medecins m ON m.id = r.medecin_id
-JOIN utilisateurs um ON um.id = m.utilisateur_id
-WHERE r.statut IN ('en_attente', 'confirme') AND r.email_rappel_envoye = false
-  AND {START_TS} BETWEEN TIMESTAMP '{DEFAULT_AS_OF}' + INTERVAL 23 HOUR AND TIMESTAMP '{DEFAULT_AS_OF}' + INTERVAL 25 HOUR
-"""
-
-SENT_DUE_SQL = f"""
-SELECT d.* FROM ({DUE_REMINDERS_SQL}) d
-WHERE EXISTS (SELECT 1 FROM receipts x WHERE x.rdv_id = d.rdv_id AND x.sent)
-"""
-
-MARK_REMINDED_SQL = f"""
-SELECT r.id, r.patient_id, r.medecin_id, r.creneau_id, r.statut, r.confirmation_patient,
-       CASE WHEN s.rdv_id IS NOT NULL THEN true ELSE r.email_rappel_envoye END AS email_rappel_envoye,
-       CASE WHEN s.rdv_id IS NOT NULL THEN TIMESTAMP '{DEFAULT_AS_OF}' ELSE r.date_rappel_envoye END AS date_rappel_envoye,
-       r.motif, r.notes_patient, r.created_at,
-       CASE WHEN s.rdv_id IS NOT NULL THEN TIMESTAMP '{DEFAULT_AS_OF}' ELSE r.updated_at END AS updated_at
-FROM rendez_vous r LEFT JOIN (SELECT DISTINCT rdv_id FROM ({SENT_DUE_SQL})) s ON s.rdv_id = r.id
-"""
-
 COMPLETE_PAST_APPOINTMENTS_SQL = f"""
 WITH hit AS (
   SELECT r.id FROM rendez_vous r JOIN creneaux c ON c.id = r.creneau_id
@@ -216,16 +186,6 @@ SELECT c.id, c.medecin_id, c.date_creneau, c.heure_debut, c.heure_fin,
 FROM creneaux c
 """
 
-HOURLY_MAINTENANCE_SQL = f"""
-SELECT (SELECT count(*) FROM ({DUE_REMINDERS_SQL})) AS n_due,
-       (SELECT count(*) FROM ({SENT_DUE_SQL})) AS n_sent,
-       (SELECT count(*) FROM ({DUE_REMINDERS_SQL})) - (SELECT count(*) FROM ({SENT_DUE_SQL})) AS n_failed,
-       (SELECT count(*) FROM rendez_vous r JOIN creneaux c ON c.id = r.creneau_id
-         WHERE r.statut IN ('en_attente', 'confirme') AND {END_TS} < TIMESTAMP '{DEFAULT_AS_OF}') AS n_completed,
-       (SELECT count(*) FROM creneaux c WHERE c.statut = 'libre'
-         AND {END_TS} < TIMESTAMP '{DEFAULT_AS_OF}' - INTERVAL 24 HOUR) AS n_expired
-"""
-
 APPOINTMENT_CHANGES_SQL = f"""
 WITH after AS ({COMPLETE_PAST_APPOINTMENTS_SQL}),
 d AS (

@@ -506,7 +506,7 @@ WITH e AS (
     coalesce(op = 'update' AND new_statut = 'effectue' AND old_statut IS NOT NULL AND old_statut <> 'effectue', false) AS comp
   FROM rdv_changes),
 a AS (SELECT medecin_id, patient_id, arg_max(CASE WHEN comp THEN 'complet' ELSE 'basique' END, seq) AS lvl,
-             coalesce(arg_max(rdv_id, seq) FILTER (WHERE conf), arg_min(rdv_id, seq) FILTER (WHERE comp)) AS rid
+             arg_max(rdv_id, seq) FILTER (WHERE comp) AS rid
       FROM e WHERE conf OR comp GROUP BY 1, 2)
 SELECT a.medecin_id, a.patient_id, a.rid AS rendez_vous_id, r.statut AS rdv_statut, r.confirmation_patient
 FROM a LEFT JOIN rendez_vous r ON r.id = a.rid

@@ -97,9 +97,14 @@ def write_table(df: DataFrame, path: str, table: str | None = None, partition_by
 
 
 def publish_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame],
-                     extra: dict | None = None) -> dict:
+                     extra: dict | None = None, changes: frozenset[str] = frozenset()) -> dict:
     """Write ``tables`` as a new version under ``root`` and publish its manifest.
 
+    The manifest's ``current`` names where each table's rows are now: the path of its last full
+    version (None: the original export) and those of the changed rows published since. It carries
+    over the tables that this run does not write, and the highest account id ever used. ``changes``
+    names the tables that hold changed rows only.
+
     Returns the manifest. Nothing is visible to readers of the manifest until every
     table is written; a failed run leaves an unpublished version folder behind.
     """
@@ -107,9 +112,17 @@ def publish_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame
     vroot = f"{root.rstrip('/')}/v={version}"
     for name, df in tables.items():
         write_table(df, f"{vroot}/{name}.parquet", name)
-    manifest = {"version": version, "path": vroot, "tables": sorted(tables)}
-    if extra:
-        manifest.update(extra)
+    previous = read_manifest(spark, root) or {}
+    current = dict(previous.get("current", {}))
+    for name in tables:
+        path = f"{vroot}/{name}.parquet"
+        base = current.get(name, {"path": None, "changes": []})
+        current[name] = ({"path": base["path"], "changes": [*base["changes"], path]} if name in changes
+                         else {"path": path, "changes": []})
+    manifest = {"version": version, "path": vroot, "tables": sorted(tables), **(extra or {}), "current": current}
+    top = max(previous.get("max_user_id", 0), manifest.get("max_user_id", 0))
+    if top:
+        manifest["max_user_id"] = top
     write_manifest(spark, root, manifest)
     return manifest
 

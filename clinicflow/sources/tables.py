@@ -83,20 +83,42 @@ class Tables:
         return out
 
 
+# Keys by which changed rows replace earlier ones; tables absent here only gain rows.
+REPLACE_KEYS = {"rendez_vous": ["id"], "creneaux": ["id"], "acces_dossier": ["medecin_id", "patient_id"]}
+
+
+def with_changes(base: DataFrame, changes: list[DataFrame], keys: list[str] | None) -> DataFrame:
+    """``base`` with later changed rows in order: each replaces the row with its keys, or is added."""
+    if not changes:
+        return base
+    numbered = [df.select(*base.columns).withColumn("_run", F.lit(i)) for i, df in enumerate(changes)]
+    rows = numbered[0]
+    for df in numbered[1:]:
+        rows = rows.unionByName(df)
+    if not keys:
+        return base.unionByName(rows.drop("_run"))
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*base.columns), "_run").alias("_row")).select("_row.*")
+    return base.join(latest.select(*keys), keys, "left_anti").select(*base.columns).unionByName(latest)
+
+
 def published_tables(spark: SparkSession, snapshot_root: str, base_root: str) -> Tables:
-    """The newest published version under ``snapshot_root`` as ``Tables``, with declared schemas and
-    column order; tables the version does not hold are read from ``base_root``. This is how a run
-    reads the output of the previous one."""
+    """The current state of every table that any run under ``snapshot_root`` published, as ``Tables``;
+    the others are read from ``base_root``. This is how a run reads the output of those before it."""
     from clinicflow.sources.schemas import TABLE_DDL
     from clinicflow.sources.snapshots import read_manifest
 
     manifest = read_manifest(spark, snapshot_root)
     if manifest is None:
         raise FileNotFoundError(f"no published snapshot under {snapshot_root}")
+
+    def read(name: str, path: str) -> DataFrame:
+        if name not in TABLE_DDL:
+            return spark.read.parquet(path)
+        schema = schema_of(name)
+        return spark.read.schema(schema).parquet(path).select(*[F.col(f.name) for f in schema.fields])
+
     overrides = {}
-    for name in manifest["tables"]:
-        if name in TABLE_DDL:
-            schema = schema_of(name)
-            df = spark.read.schema(schema).parquet(f"{manifest['path']}/{name}.parquet")
-            overrides[name] = df.select(*[F.col(f.name) for f in schema.fields])
+    for name, at in manifest["current"].items():
+        base = read(name, at["path"] or table_path(base_root, name))
+        overrides[name] = with_changes(base, [read(name, p) for p in at["changes"]], REPLACE_KEYS.get(name))
     return Tables(spark, base_root, overrides)

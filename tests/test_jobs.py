@@ -125,10 +125,13 @@ def test_cascade_delete_leaves_no_dangling_rows(spark, odd_dir):
 
 
 def test_typed_snapshot_load_rejects_mismatched_files(spark, small_dir, scratch):
+    import os
     import shutil
 
     src = f"{scratch}/src"
-    shutil.copytree(small_dir, src)
+    os.mkdir(src)
+    for name in os.listdir(small_dir):
+        shutil.copyfile(f"{small_dir}/{name}", f"{src}/{name}")
     bad = pq.read_table(f"{src}/avis.parquet")
     bad = bad.set_column(bad.schema.get_field_index("note"), "note", bad.column("note").cast("int64"))
     pq.write_table(bad, f"{src}/avis.parquet")
