@@ -11,26 +11,26 @@ from clinicflow.plans import bookings, reminders
 from clinicflow.sources.tables import Tables, published_tables
 
 
-def test_runs_on_one_root_build_on_each_other(spark, odd_dir, scratch):
+def test_runs_on_one_root_build_on_each_other(spark, small_dir, scratch):
     root = f"{scratch}/runs"
-    base = Tables(spark, odd_dir)
+    base = Tables(spark, small_dir)
     size = {n: base[n].count() for n in ("rendez_vous", "creneaux", "notifications", "utilisateurs")}
     first = reminders.run_hourly_maintenance(base, root, "2025-09-01 11:00:00")
-    now = published_tables(spark, root, odd_dir)
+    now = published_tables(spark, root, small_dir)
     second = reminders.run_hourly_maintenance(now, root, "2025-09-01 12:00:00", prior_access=now["acces_dossier"], changed_only=True)
-    now = published_tables(spark, root, odd_dir)
+    now = published_tables(spark, root, small_dir)
     sent = first["counts"]["n_sent"] + second["counts"]["n_sent"]
     assert {n: now[n].count() for n in size} == size | {"notifications": size["notifications"] + sent}
     bookings.run_bookings(now, root)
-    now = published_tables(spark, root, odd_dir)
+    now = published_tables(spark, root, small_dir)
     assert now["rendez_vous"].count() > size["rendez_vous"] and now["notifications"].count() == size["notifications"] + sent
     top = now["utilisateurs"].agg(F.max("id")).first()[0]
     bookings.run_cascade_delete(now, root)
-    now = published_tables(spark, root, odd_dir)
+    now = published_tables(spark, root, small_dir)
     requests = now["utilisateurs"].where("role = 'admin'").select(F.col("id").alias("request_seq"), "email", "prenom", "nom", "mot_de_passe")
     before = {r.id for r in now["utilisateurs"].select("id").collect()}
     bookings.run_replace_accounts(now, requests, root)
-    after = {r.id for r in published_tables(spark, root, odd_dir)["utilisateurs"].select("id").collect()}
+    after = {r.id for r in published_tables(spark, root, small_dir)["utilisateurs"].select("id").collect()}
     assert all(i > top for i in after - before)
 
 
