@@ -2,8 +2,8 @@
 
 Each key links its accounts through the key itself (a star), never through all pairs.
 Labels start at the account id and repeatedly take the minimum label over the keys an
-account holds, with pointer jumping (an account adopts the label of its label) to shorten
-long chains. Each round is two aggregations and joins; the loop stops when no label changes,
+account holds. Two steps shorten long chains: a smaller label also goes to the account that the old
+label names, and an account adopts the label of its label. The loop stops when no label changes,
 and the lineage is cut with ``checkpoint`` every round.
 """
 
@@ -37,9 +37,13 @@ def connected_labels(edges: DataFrame) -> DataFrame:
     labels = edges.select("id").distinct().withColumn("label", F.col("id")).checkpoint(eager=True)
     while True:
         key_min = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("klabel"))
-        step = (edges.join(key_min, "key").groupBy("id").agg(F.min("klabel").alias("m"))
-                .join(labels, "id")
-                .select("id", F.least("m", "label").alias("label")))
+        moved = (edges.join(key_min, "key").groupBy("id").agg(F.min("klabel").alias("m"))
+                 .join(labels, "id")
+                 .select("id", F.col("label").alias("_was"), F.least("m", "label").alias("label")))
+        # An account that gets a smaller label passes it to the account that its old label names.
+        passed = moved.where(F.col("label") < F.col("_was")).groupBy(F.col("_was").alias("id")).agg(F.min("label").alias("_passed"))
+        step = (moved.join(passed, "id", "left")
+                .select("id", F.least("label", "_passed").alias("label")))
         # Pointer jumping: adopt the label of the current label's own label.
         hop = step.select(F.col("id").alias("_l"), F.col("label").alias("_ll"))
         nxt = (step.join(hop, F.col("label") == F.col("_l"), "left")

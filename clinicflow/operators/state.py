@@ -8,11 +8,20 @@ are exact copies, so ``max_by``/``min_by`` are unaffected by them; counts use di
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.operators.views import exact_mean
 
+
+def changed_rows(now: DataFrame, before: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of ``now`` that ``before`` does not hold with the same values in ``columns`` (NULL equals NULL)."""
+    same = reduce(lambda a, b: a & b, [F.col(f"n.{c}").eqNullSafe(F.col(f"b.{c}")) for c in columns])
+    return now.select(*columns).alias("n").join(before.select(*columns).distinct().alias("b"), same, "left_anti")
+
+
 # --- slot status -------------------------------------------------------------------------
 
 

@@ -29,6 +29,15 @@ def row_violations_logs_reviews(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [integrity.row_violations(t[n], n) for n in ("avis", "admin_logs")])
 
 
+def row_violations_other_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Broken column rules of availability, consultations, notifications, waiting list, delays and patient records."""
+    t = Tables(spark, root)
+    return reduce(DataFrame.unionByName, [
+        integrity.row_violations(t[n], n)
+        for n in ("disponibilites", "fiches_consultation", "notifications", "file_attente", "retards_medecin",
+                  "dossiers_medicaux", "confidentialite_patient")])
+
+
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     return integrity.duplicate_keys(Tables(spark, root))
 
@@ -39,6 +48,8 @@ def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
 
 CHECKED_TABLES = ["utilisateurs", "medecins", "disponibilites", "creneaux", "rendez_vous", "demandes_rdv",
                   "fiches_consultation", "avis", "notifications", "admin_logs"]
+# Tables whose column rules the integrity report covers; row_violations_other_tables has the rest.
+SUMMARIZED_TABLES = ["utilisateurs", "creneaux", "rendez_vous", "medecins", "avis", "admin_logs"]
 
 
 def run_integrity(t: Tables, out_root: str) -> DataFrame:
@@ -48,7 +59,7 @@ def run_integrity(t: Tables, out_root: str) -> DataFrame:
     do not recompute the checks.
     """
     spark = t.spark
-    violations = reduce(DataFrame.unionByName, [integrity.row_violations(t[n], n) for n in integrity.COLUMN_RULES])
+    violations = reduce(DataFrame.unionByName, [integrity.row_violations(t[n], n) for n in SUMMARIZED_TABLES])
     checks = {
         "violation": violations,
         "duplicate": integrity.duplicate_keys(t),

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinicflow.operators import changes as ch
 from clinicflow.operators import state
-from clinicflow.sources.tables import Tables
+from clinicflow.session import new_run_dir
+from clinicflow.sources.schemas import DERIVED_DDL, columns_of
+from clinicflow.sources.snapshots import publish_snapshot, read_manifest
+from clinicflow.sources.tables import Tables, published_tables
 
 
 def slot_status(spark: SparkSession, root: str) -> DataFrame:
@@ -27,6 +30,41 @@ def apply_appointment_changes(spark: SparkSession, root: str) -> DataFrame:
     return ch.apply_appointment_changes(t["rendez_vous"], t["rdv_changes"])
 
 
+# The columns that a refresh can change, with the key that says which row is which.
+REFRESHED = {"creneaux": ["id", "statut"], "medecins": ["id", "score_confiance"],
+             **{name: columns_of(name) for name in DERIVED_DDL}}
+
+
+def run_refresh_derived_state(t: Tables, out_root: str) -> DataFrame:
+    """Rebuild slot statuses, trust scores, record access and visit history, and publish the four tables together.
+
+    Returns per table the rows written and how many of them differ from the version before: the given slots and
+    doctors, and the access and history tables that ``out_root`` holds (without these, all rows count as changed).
+    Repeated rows are written once. A second run on the published tables with the same events changes nothing.
+    """
+    spark = t.spark
+    before = {"creneaux": t["creneaux"], "medecins": t["medecins"]}
+    published = (read_manifest(spark, out_root) or {}).get("current", {})
+    if published:
+        earlier = published_tables(spark, out_root, t.root)
+        before |= {name: earlier[name] for name in DERIVED_DDL if name in published}
+    publish_snapshot(spark, out_root, {
+        "creneaux": state.slot_status(t["creneaux"], t["rdv_changes"]).distinct(),
+        "medecins": state.trust_scores(t["medecins"], t["avis"]).distinct(),
+        "acces_dossier": state.record_access(t["rdv_changes"]),
+        "historique_relation": state.relationship_history(t["fiches_consultation"])})
+    now = published_tables(spark, out_root, t.root)
+    counts = []
+    for name, columns in REFRESHED.items():
+        n = now[name].count()
+        counts.append((name, n, state.changed_rows(now[name], before[name], columns).count() if name in before else n))
+    return spark.createDataFrame(counts, "table_name string, n_rows bigint, n_changed bigint")
+
+
+def refresh_derived_state(spark: SparkSession, root: str) -> DataFrame:
+    return run_refresh_derived_state(Tables(spark, root), new_run_dir(spark, "refresh_derived_state"))
+
+
 def change_replay_consistency(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return ch.change_replay_consistency(t["rendez_vous"], t["rdv_changes"])

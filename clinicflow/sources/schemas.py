@@ -53,6 +53,23 @@ TABLE_DDL = {
 
 TABLES = tuple(TABLE_DDL)
 
+# Waiting list, delays and patient records: read by jobs of their own, not part of the snapshot load.
+PATIENT_SERVICE_DDL = {
+    "file_attente": (
+        "id BIGINT, patient_id BIGINT, medecin_id BIGINT, date_souhaitee DATE, priorite INT, statut STRING, "
+        "created_at TIMESTAMP_NTZ"),
+    "retards_medecin": (
+        "id BIGINT, medecin_id BIGINT, date_retard DATE, duree_minutes INT, patients_notifies BOOLEAN, "
+        "created_at TIMESTAMP_NTZ"),
+    "dossiers_medicaux": (
+        "id BIGINT, patient_id BIGINT, groupe_sanguin STRING, allergies STRING, antecedents STRING, "
+        "maladies_chroniques STRING, traitements STRING, notes_generales STRING, created_at TIMESTAMP_NTZ, "
+        "updated_at TIMESTAMP_NTZ"),
+    "confidentialite_patient": (
+        "id BIGINT, patient_id BIGINT, masquer_historique BOOLEAN, masquer_allergies BOOLEAN, "
+        "masquer_antecedents BOOLEAN, mode_anonyme_forum BOOLEAN"),
+}
+
 # Record-access and visit-history tables, produced by the state jobs.
 DERIVED_DDL = {
     "acces_dossier": "medecin_id BIGINT, patient_id BIGINT, niveau_acces STRING, rendez_vous_id BIGINT",
@@ -81,7 +98,7 @@ def parse_ddl(ddl: str) -> StructType:
 
 def schema_of(table: str) -> StructType:
     """The declared schema of a table as a ``StructType``."""
-    return parse_ddl(TABLE_DDL.get(table) or DERIVED_DDL[table])
+    return parse_ddl((TABLE_DDL | PATIENT_SERVICE_DDL | DERIVED_DDL)[table])
 
 
 def columns_of(table: str) -> list[str]:
@@ -142,6 +159,36 @@ COLUMN_RULES = {
         "length": {"action": 255, "cible_table": 100, "ip_address": 45},
         "json": ["details"],
     },
+    "disponibilites": {
+        "required": ["medecin_id", "jour_semaine", "heure_debut", "heure_fin"],
+        "range": {"jour_semaine": (1, 7), "heure_debut": (0, 86399), "heure_fin": (0, 86399)},
+    },
+    "fiches_consultation": {
+        "required": ["rendez_vous_id", "medecin_id", "patient_id", "date_consultation"],
+        "text_bytes": ["diagnostic", "traitement", "ordonnance", "notes_medecin"],
+    },
+    "notifications": {
+        "required": ["user_id", "titre", "message"],
+        "domain": {"type": ["rappel_rdv", "confirmation", "annulation", "file_attente", "retard",
+                            "email_verification", "autre"]},
+        "length": {"titre": 255},
+        "text_bytes": ["message"],
+    },
+    "file_attente": {
+        "required": ["patient_id", "medecin_id"],
+        "domain": {"statut": ["en_attente", "notifie", "confirme", "expire"]},
+    },
+    "retards_medecin": {
+        "required": ["medecin_id", "date_retard", "duree_minutes"],
+    },
+    "dossiers_medicaux": {
+        "required": ["patient_id"],
+        "length": {"groupe_sanguin": 5},
+        "text_bytes": ["allergies", "antecedents", "maladies_chroniques", "traitements", "notes_generales"],
+    },
+    "confidentialite_patient": {
+        "required": ["patient_id"],
+    },
 }
 
 # Appointment and slot vocabularies.

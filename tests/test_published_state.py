@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from clinicflow.functions.jsoncheck import parse_strict
 from clinicflow.functions.text import folded_key
-from clinicflow.operators import analytics, sweeps, views
-from clinicflow.plans import bookings, reminders
+from clinicflow.operators import analytics, clusters, integrity, sweeps, views
+from clinicflow.plans import bookings, reminders, state
 from clinicflow.sources.tables import Tables, published_tables
 
 
@@ -71,3 +71,30 @@ def test_long_numbers_and_deep_nesting_are_valid_json():
     deep = "[" * 200_000 + '{"a": 1}' + "]" * 200_000
     assert parse_strict('{"id": ' + "9" * 5000 + "}")[0] and parse_strict(deep)[0]
     assert not parse_strict(deep[:-1])[0] and not parse_strict(deep.replace("1}", '1, "a": 2}'))[0] and not parse_strict(deep + "1")[0]
+
+
+def test_second_refresh_of_derived_state_changes_nothing(spark, odd_dir, scratch):
+    first = {r.table_name: r for r in state.run_refresh_derived_state(Tables(spark, odd_dir), scratch).collect()}
+    assert set(first) == {"creneaux", "medecins", "acces_dossier", "historique_relation"}
+    assert first["acces_dossier"].n_changed == first["acces_dossier"].n_rows > 0 and 0 < first["creneaux"].n_changed < first["creneaux"].n_rows
+    again = state.run_refresh_derived_state(published_tables(spark, scratch, odd_dir), scratch).collect()
+    assert {r.table_name: (r.n_rows, r.n_changed) for r in again} == {n: (r.n_rows, 0) for n, r in first.items()}
+
+
+def test_clusters_need_few_rounds_for_a_chain_in_falling_order(spark, monkeypatch):
+    chain = [1, *range(400, 1, -1)]
+    edges = spark.createDataFrame([(i, f"k{n}") for n, pair in enumerate(zip(chain, chain[1:])) for i in pair], "id long, key string")
+    rounds, is_empty = [], type(edges).isEmpty
+    monkeypatch.setattr(type(edges), "isEmpty", lambda df: rounds.append(1) or is_empty(df))
+    assert {r.label for r in clusters.connected_labels(edges).collect()} == {1}
+    assert len(rounds) <= 20
+
+
+def test_rules_of_notifications_and_availability(spark):
+    rows = [(1, 5, "retard", "t", "m"), (2, None, "Retard", "é" * 255, None), (2, None, "Retard", "é" * 255, None), (3, 5, None, "é" * 256, "é" * 32768)]
+    df = spark.createDataFrame(rows, "id long, user_id long, type string, titre string, message string")
+    assert {tuple(r)[1:] for r in integrity.row_violations(df, "notifications").collect()} == {
+        (2, "user_id", "not_null"), (2, "type", "domain"), (2, "message", "not_null"), (3, "titre", "length"), (3, "message", "text_bytes")}
+    df = spark.createDataFrame([(1, 2, 7, 0, 86399), (2, 2, 0, -1, None)], "id long, medecin_id long, jour_semaine int, heure_debut int, heure_fin int")
+    found = integrity.row_violations(df, "disponibilites").collect()
+    assert sorted(tuple(r)[1:] for r in found) == [(2, "heure_debut", "range"), (2, "heure_fin", "not_null"), (2, "jour_semaine", "range")]
