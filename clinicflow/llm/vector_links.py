@@ -47,7 +47,10 @@ def prune(point: np.ndarray, candidates: np.ndarray, vectors: np.ndarray, degree
 
 
 def build_graph(vectors: np.ndarray, degree: int, wide: int = 48, slack: float = 1.2) -> list[np.ndarray]:
-    """A pruned neighbour graph of one shard: each point's nearest `wide` points, pruned, with the links back."""
+    """A pruned neighbour graph of one shard: each point's nearest `wide` points, pruned, with the links back.
+
+    All links back stay: without them, points that are nobody's nearest could not be reached.
+    """
     n = len(vectors)
     near: list[list[int]] = []
     for a in range(0, n, 512):
@@ -59,29 +62,39 @@ def build_graph(vectors: np.ndarray, degree: int, wide: int = 48, slack: float =
     for i, own in enumerate(near):
         for j in own:
             back[j].append(i)
-    out = []
-    for i in range(n):
-        both = np.unique(np.array(near[i] + back[i], int))
-        out.append(prune(vectors[i], both, vectors, degree, slack) if len(both) > degree else both)
-    return out
+    return [np.unique(np.array(own + links, int)) for own, links in zip(near, back)]
 
 
 def range_search(query: np.ndarray, vectors: np.ndarray, graph: list[np.ndarray], start: int, least: float, beam: int) -> np.ndarray:
-    """Points whose cosine with the query is at least `least`: a greedy search that widens while its whole beam is in range."""
-    seen = {start}
-    found = {start: float(vectors[start] @ query)}
-    done: set[int] = set()
+    """Points whose cosine with the query is at least `least`: a greedy search that widens to all points in range."""
+    seen = np.zeros(len(vectors), bool)
+    seen[start] = True
+    points, scores, done = np.array([start]), vectors[[start]] @ query, np.zeros(1, bool)
     while True:
-        order = sorted(found, key=found.__getitem__, reverse=True)
-        width = max(beam, sum(s >= least for s in found.values()) + beam // 2)
-        todo = [i for i in order[:width] if i not in done][:8]
-        if not todo:
-            return np.array([i for i in order if found[i] >= least], int)
-        done.update(todo)
-        new = list({int(j) for i in todo for j in graph[i]} - seen)
-        if new:
-            seen.update(new)
-            found.update(zip(new, (vectors[new] @ query).tolist()))
+        near = scores >= least
+        width = max(beam, int(near.sum()) + beam // 2)
+        best = np.argpartition(-scores, width)[:width] if len(points) > width else np.arange(len(points))
+        todo = best[~done[best]]
+        if not len(todo):
+            return points[near]
+        todo = todo[np.argsort(-scores[todo])][:max(8, int(near[todo].sum()))]
+        done[todo] = True
+        new = np.unique(np.concatenate([graph[p] for p in points[todo]]))
+        new = new[~seen[new]]
+        seen[new] = True
+        points, scores, done = np.append(points, new), np.append(scores, vectors[new] @ query), np.append(done, np.zeros(len(new), bool))
+
+
+def roots(linked: np.ndarray) -> np.ndarray:
+    """The first point that each point is connected to by a symmetric table of links."""
+    root = np.full(len(linked), -1)
+    for i in range(len(linked)):
+        reached = np.array([i]) if root[i] < 0 else np.zeros(0, int)
+        root[reached] = i
+        while len(reached):
+            reached = np.flatnonzero(linked[reached].any(axis=0) & (root < 0))
+            root[reached] = i
+    return root
 
 
 def link_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", least: float = 0.9,
@@ -91,8 +104,9 @@ def link_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "em
     Vectors are dealt to overlapping shards around centres drawn from a fixed sample of 20,000 vectors: to the nearest
     centre, and to any other whose distance leaves room for a partner there, at least `copies` in all. Each shard builds
     a pruned graph of its own and searches it from its medoid for every vector it holds; the links of all shards are
-    united. Found pairs are verified in double precision. Equal vectors are one point of a shard, and count as links of
-    one another. Rows without an id are left out; of rows that share an id one counts; unusable vectors have no links.
+    united. A pair that meets in several shards counts in the first of them. Shards give the number of a vector's links
+    and one link to its group there, never all pairs. Found pairs are verified in double precision. Equal vectors are one
+    point of a shard, and count as links of one another. Rows without an id are left out; of rows that share an id one counts; unusable vectors have no links.
     """
     spark = table.sparkSession
     rows = table.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
@@ -123,25 +137,28 @@ def link_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "em
             far = np.sqrt(np.maximum(2 - 2 * (x @ own.T), 0))
             rank = np.argsort(np.argsort(far, axis=1), axis=1)
             # A partner within reach of x has its nearest centre at most 2 * reach further from x than x's own.
-            at, shard = np.nonzero((rank < copies) | (far <= far.min(axis=1, keepdims=True) + 0.5 * reach))
-            yield pa.RecordBatch.from_arrays([pa.array(shard, pa.int32()), batch["first"].take(pa.array(at)), batch["point"].take(pa.array(at))], ["shard", "id", "point"])
+            dealt = (rank < copies) | (far <= far.min(axis=1, keepdims=True) + 0.5 * reach)
+            at, shard = (pa.array(i, pa.int32()) for i in np.nonzero(dealt))
+            shards = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *dealt.sum(1)]), pa.int32()), shard)
+            yield pa.RecordBatch.from_arrays([shard, *(c.take(at) for c in (batch["first"], batch["point"], batch["copies"], shards))],
+                                             ["shard", "id", "point", "copies", "shards"])
 
     def search(shard):
-        ids, x = shard["id"].to_numpy(), np.array([np.frombuffer(p.as_py()) for p in shard["point"]])
+        shard = shard.sort_by("id")
+        ids, weight, x = shard["id"].to_numpy(), shard["copies"].to_numpy(), np.array([np.frombuffer(p.as_py()) for p in shard["point"]])
         graph = build_graph(x, degree)
         medoid = int(np.argmax(x @ x.mean(axis=0)))
-        a, b = [], []
+        linked = np.zeros((len(x), len(x)), bool)
         for i in range(len(x)):
-            near = range_search(x[i], x, graph, medoid, least - 1e-9, beam)
-            near = np.union1d(near, range_search(x[i], x, graph, i, least - 1e-9, beam))
+            near = np.union1d(*(range_search(x[i], x, graph, start, least - 1e-9, beam) for start in (medoid, i)))
             near = near[(near != i) & ((x[near] * x[i]).sum(1) >= least)]
-            a += [ids[i]] * len(near)
-            b += ids[near].tolist()
-        a, b = np.array(a, np.int64), np.array(b, np.int64)
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+            linked[i, near] = linked[near, i] = True
+        for group in _met_before(shard):
+            linked[np.ix_(group, group)] = False
+        return pa.table({"a": ids, "b": ids[roots(linked)], "n": np.array([weight[row].sum() for row in linked], np.int64)})
 
-    dealt = classes.select("first", "point").mapInArrow(deal, "shard int, id long, point binary")
-    links = written(_in_blocks(dealt, 4 * shard_rows).groupBy("shard", "block").applyInArrow(search, "a long, b long").distinct(), "vector_links")
+    dealt = classes.select("first", "point", "copies").mapInArrow(deal, "shard int, id long, point binary, copies long, shards array<int>")
+    links = written(_in_blocks(dealt, 2 * shard_rows).groupBy("shard", "block").applyInArrow(search, "a long, b long, n long"), "vector_links")
     return _summary(rows, points, classes, links).withColumnRenamed("id", id_col)
 
 
@@ -151,7 +168,19 @@ def _in_blocks(dealt: DataFrame, most: int) -> DataFrame:
     blocks = F.when(F.col("n") > most, F.ceil(2 * F.col("n") / most)).otherwise(1).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
     meets = F.transform(F.sequence(F.lit(0), blocks - 1), lambda j: F.struct(F.least(j, own).alias("i"), F.greatest(j, own).alias("j")))
-    return sized.select("shard", "id", "point", F.explode(meets).alias("block"))
+    return sized.select("shard", "id", "point", "copies", "shards", own.alias("own"), F.explode(meets).alias("block"))
+
+
+def _met_before(shard: pa.Table) -> list[np.ndarray]:
+    """Groups of the shard's points that also meet in a lower shard, or in the block that is their own."""
+    number, block = shard["shard"][0].as_py(), shard["block"][0].as_py()
+    lists = shard["shards"].combine_chunks()
+    others, point = lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    groups = [point[others == s] for s in np.unique(others[others < number])]
+    if block["i"] != block["j"]:
+        own = shard["own"].to_numpy()
+        groups += [np.flatnonzero(own == b) for b in block.values()]
+    return groups
 
 
 def _centres(sample: np.ndarray, k: int) -> np.ndarray:
@@ -167,9 +196,8 @@ def _centres(sample: np.ndarray, k: int) -> np.ndarray:
 
 
 def _summary(rows: DataFrame, points: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
-    both = links.union(links.select("b", "a"))
-    others = both.join(classes.select(F.col("first").alias("b"), "copies"), "b").groupBy(F.col("a").alias("first")).agg(F.sum("copies").alias("others"))
-    groups = classes.join(others, "first", "left").join(components(links).withColumnRenamed("id", "first"), "first", "left")
+    others = links.groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("others"))
+    groups = classes.join(others, "first", "left").join(components(links.select("a", "b")).withColumnRenamed("id", "first"), "first", "left")
     members = points.join(groups, "point").select("id", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
                                                   F.coalesce("component", "first").alias("component_id"))
     found = rows.select("id").join(members, "id", "left")
