@@ -167,7 +167,7 @@ def _sums(kind: int, key: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
 
 def score_texts(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """All rows of docs with n_tokens (words and one end), n_known (those seen in training), base_score (log10
-    probability by single words with one added to each count), score (log10 probability by the model) and perplexity.
+    probability by single words with one added to each count, that of an unknown word included), score (log10 probability by the model) and perplexity.
 
     A null text is scored as an empty one. Columns of docs that have the new names are replaced.
     """
@@ -180,7 +180,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, text_col: str = "text") -
             token, before, first = _tokens(part[text_col])
             count, p = model.probabilities(token, before)
             size = np.diff(np.append(first, len(token)))
-            base = np.log10((count + 1) / ((model.n_tokens + 1) * (model.n_words + 1)))
+            base = np.log10((count + 1) / (model.n_tokens + model.n_words + 1))
             own = np.add.reduceat(np.log10(p), first)
             yield pa.RecordBatch.from_arrays([*part.columns, *map(pa.array, (size, np.add.reduceat((count > 0).astype(np.int64), first),
                                                                             np.add.reduceat(base, first), own, 10 ** (-own / size)))], names)

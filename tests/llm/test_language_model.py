@@ -29,7 +29,7 @@ def brute_force(train, texts, discounts):
     for t in texts:
         base = score = 0
         for a, b in zip(["<start>", *tokens(t)], tokens(t)):
-            base += math.log10((count[b] + 1) / ((n + 1) * (v + 1)))
+            base += math.log10((count[b] + 1) / (n + v + 1))
             p = (max(followed[b] - low[min(followed[b], 3)], 0) + spare / (v + 1)) / len(pairs)
             if a in after:
                 c = pairs[a, b]
@@ -71,6 +71,13 @@ def test_probabilities_add_up_to_one(spark):
     assert total == pytest.approx(1)
 
 
+def test_single_word_probabilities_add_up_to_one(spark):
+    model = train_language_model(spark.createDataFrame([("a b a c a b",), ("b c",)], "text string"))
+    rows = score_texts(spark.createDataFrame([(x,) for x in ("", "a", "b", "c", "unknown")], "text string"), model).collect()
+    end = next(r.base_score for r in rows if not r.text)
+    assert 10 ** end + sum(10 ** (r.base_score - end) for r in rows if r.text) == pytest.approx(1)
+
+
 def test_empty_training(spark):
     model = train_language_model(spark.createDataFrame([], "text string"))
     row = score_texts(spark.createDataFrame([("a b",)], "text string"), model).first()
