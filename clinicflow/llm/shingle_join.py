@@ -51,7 +51,7 @@ def signatures(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.nda
     """
     n = len(tokens)
     lost = n - -(-percent * n // 100)
-    if not lost:  # only an equal set would do
+    if 100 * n // percent == n:  # a larger set is too large and a smaller one too small: only an equal set would do
         return tokens[:0]
     rare = tokens[~frequent]
     if len(rare) > lost:

@@ -53,6 +53,16 @@ def test_equals_brute_force_whatever_counts_as_frequent(spark, odd_texts, freque
     assert result(join_similar(spark.createDataFrame(rows, "doc_id long, text string"), frequent=frequent)) == brute_force(rows)
 
 
+@pytest.mark.parametrize("frequent", [0, 64])
+def test_links_four_shingles_with_five_behind_texts_that_begin_alike(spark, frequent):
+    words = [f"w{i}" for i in range(9)]
+    texts = [words[:7], words[3:8], words[:8], words]  # the first two hold all shingles of the third, but are not similar
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    want = brute_force(rows)
+    assert want == {0: (3, 0), 1: (1, 1), 2: (4, 2), 3: (5, 2)}
+    assert result(join_similar(spark.createDataFrame(rows, "doc_id long, text string"), frequent=frequent)) == want
+
+
 def test_documents_equal_brute_force(spark, small_dir):
     df = spark.read.parquet(f"{small_dir}/documents.parquet")
     assert result(join_similar(df)) == brute_force([(r.doc_id, r.text) for r in df.collect()])
