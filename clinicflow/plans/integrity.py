@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.operators import integrity
 from clinicflow.session import new_run_dir
-from clinicflow.sources.schemas import TABLES, schema_of
+from clinicflow.sources.schemas import COLUMN_RULES, TABLES, schema_of
 from clinicflow.sources.snapshots import write_manifest, write_table, write_text
 from clinicflow.sources.tables import Tables, table_path
 
@@ -48,7 +48,8 @@ def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
 
 CHECKED_TABLES = ["utilisateurs", "medecins", "disponibilites", "creneaux", "rendez_vous", "demandes_rdv",
                   "fiches_consultation", "avis", "notifications", "admin_logs"]
-# Tables whose column rules the integrity report covers; row_violations_other_tables has the rest.
+# Tables whose broken column rules the summary counts. Those of the other checked tables are written
+# as findings of their own and flag rows as well; row_violations_other_tables reports them.
 SUMMARIZED_TABLES = ["utilisateurs", "creneaux", "rendez_vous", "medecins", "avis", "admin_logs"]
 
 
@@ -59,9 +60,12 @@ def run_integrity(t: Tables, out_root: str) -> DataFrame:
     do not recompute the checks.
     """
     spark = t.spark
-    violations = reduce(DataFrame.unionByName, [integrity.row_violations(t[n], n) for n in SUMMARIZED_TABLES])
+    others = [n for n in CHECKED_TABLES if n in COLUMN_RULES and n not in SUMMARIZED_TABLES]
+    violations, other_violations = (reduce(DataFrame.unionByName, [integrity.row_violations(t[n], n) for n in names])
+                                    for names in (SUMMARIZED_TABLES, others))
     checks = {
         "violation": violations,
+        "other_violation": other_violations,
         "duplicate": integrity.duplicate_keys(t),
         "orphan": integrity.orphan_rows(t),
     }
@@ -71,7 +75,8 @@ def run_integrity(t: Tables, out_root: str) -> DataFrame:
         path = f"{out_root}/findings/{name}.parquet"
         write_table(df, path)
         written[name] = spark.read.parquet(path)
-        summaries.append(integrity.summarize_findings(written[name], name))
+        if name != "other_violation":
+            summaries.append(integrity.summarize_findings(written[name], name))
     flagged_ids = reduce(DataFrame.unionByName, [d.select("table_name", "id") for d in written.values()]).distinct()
     for name in CHECKED_TABLES:
         # One pass per table: rows land under flagged=true or flagged=false.

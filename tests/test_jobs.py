@@ -149,7 +149,15 @@ def test_typed_snapshot_load_rejects_mismatched_files(spark, small_dir, scratch)
 
 
 def test_integrity_report_counts_each_check(spark, odd_dir, scratch):
-    t = Tables(spark, odd_dir)
+    class OneUnknownType(Tables):
+        """The tables, with a made-up type on one notification."""
+
+        def __getitem__(self, name):
+            df = super().__getitem__(name)
+            return df.withColumn("type", F.when(F.col("id") == wrong, "unheard of").otherwise(F.col("type"))) if name == "notifications" else df
+
+    wrong = Tables(spark, odd_dir)["notifications"].agg(F.max("id")).first()[0]
+    t = OneUnknownType(spark, odd_dir)
     summary = {(r.table_name, r.check_name): (r.n_findings, r.n_rows)
                for r in integrity_plan.run_integrity(t, f"{scratch}/ir").collect()}
     dup = integrity.duplicate_keys(t)
@@ -157,13 +165,16 @@ def test_integrity_report_counts_each_check(spark, odd_dir, scratch):
         assert summary[(r.table_name, "duplicate")] == (r.n, r.k)
     orph = integrity.orphan_rows(t)
     assert sum(v[0] for (tn, c), v in summary.items() if c == "orphan") == orph.count()
-    rows = spark.read.parquet(f"{scratch}/ir/rows/avis.parquet")
-    assert rows.count() == t["avis"].count()
-    flagged_ids = {r.id for r in rows.where(F.col("flagged").cast("boolean")).select("id").collect()}
-    found = {r.id for r in integrity.row_violations(t["avis"], "avis").collect()} | \
-        {r.id for r in dup.where("table_name = 'avis'").collect()} | \
-        {r.id for r in orph.where("table_name = 'avis'").collect()}
-    assert flagged_ids == found
+    broken = 0
+    for name in ("avis", "disponibilites", "fiches_consultation", "notifications"):
+        rows = spark.read.parquet(f"{scratch}/ir/rows/{name}.parquet")
+        assert rows.count() == t[name].count()
+        flagged_ids = {r.id for r in rows.where(F.col("flagged").cast("boolean")).select("id").collect()}
+        violating = {r.id for r in integrity.row_violations(t[name], name).collect()}
+        others = {r.id for d in (dup, orph) for r in d.where(F.col("table_name") == name).collect()}
+        assert flagged_ids == violating | others
+        broken += len(violating - others) if name != "avis" else 0
+    assert broken
 
 
 def test_generated_slots_get_fresh_ids(spark, small_dir):
