@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import re
 from difflib import SequenceMatcher
+from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.llm.words import slices, with_columns
+from clinicflow.llm.words import alphanumeric, covered, slices, split, windows, with_columns
 
 #: Notices as the licences ask for them, and the words that a notice must hold to mean this licence and version.
 TEMPLATES = {
@@ -39,6 +41,12 @@ TEMPLATES = {
 #: Long names of conditions, which notices use in place of the short ones.
 SYNONYMS = {"attribution": "by", "sharealike": "sa", "noncommercial": "nc", "v2": "2", "v3": "3", "gpl": "gnu general", "gplv2": "gnu general 2", "gplv3": "gnu general 3"}
 SIGNS = ("licen", "permission is hereby", "public domain", "cc by", "cc0", "creative commons")
+#: Words that a part of a whole licence text must hold, where other versions or variants have much the same text.
+VERSIONS = {"Apache-2.0": "apache 2.0", "GPL-2.0": "gnu general 2", "GPL-3.0": "gnu general 3", "LGPL-3.0": "gnu lesser 3", "MPL-2.0": "mozilla 2.0",
+            "CC-BY-SA-4.0": "by sa 4.0", "CC0-1.0": "cc0 1.0", "BSD-3-Clause": "endorse"}
+#: So many words in a row that a licence text holds too make their lines worth a look.
+SHARED_WORDS = 6
+_SPLITTER = alphanumeric()
 WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
 
 
@@ -46,30 +54,65 @@ def wording(text: str) -> list[str]:
     return " ".join(SYNONYMS.get(x, x) for x in WORD.findall(text.lower())).split()
 
 
+def whole_texts() -> dict[str, str]:
+    """The licence texts that come with this package."""
+    return {p.stem: p.read_text("utf-8") for p in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))}
+
+
+def _primed(text: str) -> zstandard.ZstdCompressor:
+    return zstandard.ZstdCompressor(level=19, dict_data=zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+
+
 class LicenseScanner:
-    """Compressors with each template as dictionary, and the words that tell templates apart."""
+    """Compressors with each template and each whole licence text as dictionary, and the words that tell them apart."""
 
-    def __init__(self, templates: dict[str, tuple[str, str]], least_gain: float = 0.15):
+    def __init__(self, templates: dict[str, tuple[str, str]], texts: dict[str, str], least_gain: float = 0.15, least_text_gain: float = 0.5):
+        self.texts = {k: _primed(" ".join(wording(text))) for k, text in texts.items()}
+        self.known = np.unique(windows(split(pa.array([*texts.values()], pa.string()), _SPLITTER), SHARED_WORDS)[1])
+        self.least_text_gain = least_text_gain
         self.words = {k: wording(text) for k, (text, _) in templates.items()}
         self.telling = {k: frozenset(marks.split()) for k, (_, marks) in templates.items()}
         self.all_telling = frozenset().union(*self.telling.values())
         self.vocabulary = frozenset(x for words in self.words.values() for x in words)
         self.plain = zstandard.ZstdCompressor(level=19)
-        self.primed = {k: zstandard.ZstdCompressor(level=19, dict_data=zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
-                       for k, (text, _) in templates.items()}
+        self.primed = {k: _primed(text.lower()) for k, (text, _) in templates.items()}
         self.least_gain = least_gain
 
-    def blocks(self, text: str):
-        """Lines with a sign of a licence, joined with neighbours that speak its language: (first line, last line, block)."""
+    def shared_lines(self, texts: pa.Array) -> dict[int, set[int]]:
+        """For each text that has some, the lines with words in a row that a whole licence text holds too."""
+        words = split(texts, _SPLITTER)
+        at, h = windows(words, SHARED_WORDS)
+        if not len(at) or not len(self.known):
+            return {}
+        at = at[self.known[np.minimum(np.searchsorted(self.known, h), len(self.known) - 1)] == h]
+        word = np.flatnonzero(covered(at, at + SHARED_WORDS, len(words.hash)))
+        text, breaks = words.text_of()[word], np.flatnonzero(words.data == 10)
+        line = np.searchsorted(breaks, words.start[word]) - np.searchsorted(breaks, words.offset[text])
+        out: dict[int, set[int]] = {}
+        for t, n in zip(text.tolist(), line.tolist()):
+            out.setdefault(t, set()).add(n)
+        return out
+
+    def blocks(self, text: str, shared: set[int]):
+        """Lines with a sign of a licence or words shared with one, joined with neighbours that speak its language:
+        (first line, last line, block)."""
         lines, end = text.split("\n"), -1
         for i, line in enumerate(lines):
-            if i <= end or not any(s in line.lower() for s in SIGNS):
+            if i <= end or i not in shared and not any(s in line.lower() for s in SIGNS):
                 continue
             start, stop = i, i + 1
             while start - 1 > end and self._legal(lines[start - 1]):
                 start -= 1
-            while stop < len(lines) and self._legal(lines[stop]):
-                stop += 1
+            while stop < len(lines):
+                after = stop
+                while after < len(lines) and after not in shared and len(wording(lines[after])) < SHARED_WORDS:
+                    after += 1  # blank lines and headings between parts of a licence text
+                if after in shared:
+                    stop = after + 1
+                elif self._legal(lines[stop]):
+                    stop += 1
+                else:
+                    break
             end = stop - 1
             yield start, end, "\n".join(lines[start:stop])
 
@@ -77,6 +120,18 @@ class LicenseScanner:
         words = wording(line)
         return len(words) > 2 and sum(x in self.vocabulary for x in words) >= 0.7 * len(words)
 
+    def part_of_text(self, block: str) -> tuple[str, float, list[str]] | None:
+        """The licence whose whole text shrinks the block most, if by enough, and the share saved."""
+        own = wording(block)
+        data = " ".join(own).encode()
+        size = len(self.plain.compress(data))
+        for gain, name in sorted(((1 - len(c.compress(data)) / size, k) for k, c in self.texts.items()), reverse=True):
+            if gain < self.least_text_gain or len(own) < 2 * SHARED_WORDS:
+                return None
+            if set(VERSIONS.get(name, "").split()) <= set(own):
+                return name, gain, []
+        return None
+
     def identify(self, block: str) -> tuple[str, float, list[str]] | None:
         """The licence whose template shrinks the block most among those whose telling words all stand in it, with no
         other telling number or name: its name, the share saved, and the words that differ from the template."""
@@ -102,19 +157,22 @@ def find_licenses(docs: DataFrame, text_col: str = "text", templates: dict[str,
     it. A null or empty text has none. A column licenses is replaced.
     """
     docs = docs.drop("licenses")
-    names, templates = [*docs.columns, "licenses"], templates or TEMPLATES
+    names, texts, templates = [*docs.columns, "licenses"], {} if templates else whole_texts(), templates or TEMPLATES
     item = pa.struct([("license", pa.string()), ("first_line", pa.int32()), ("last_line", pa.int32()), ("gain", pa.float64()), ("other_words", pa.list_(pa.string()))])
 
     def scan(batches):
-        scanner = LicenseScanner(templates)
+        scanner = LicenseScanner(templates, texts)
         for part in slices(batches, text_col):
-            found = []
-            for text in part[text_col].to_pylist():
+            found, shared = [], scanner.shared_lines(part[text_col])
+            for i, text in enumerate(part[text_col].to_pylist()):
                 low = (text or "").lower()
                 rows = []
-                if any(s in low for s in SIGNS):
-                    for a, b, block in scanner.blocks(text):
-                        name, gain, other = scanner.identify(block) or (None, 0.0, [])
+                if i in shared or any(s in low for s in SIGNS):
+                    for a, b, block in scanner.blocks(text, shared.get(i, set())):
+                        whole = scanner.part_of_text(block) if not shared.get(i, set()).isdisjoint(range(a, b + 1)) else None
+                        name, gain, other = scanner.identify(block) or whole or (None, 0.0, [])
+                        if name is None and not any(s in block.lower() for s in SIGNS):
+                            continue  # ordinary words that a licence uses too
                         rows.append({"license": name, "first_line": a, "last_line": b, "gain": gain, "other_words": other})
                 found.append(rows)
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.list_(item))], names)

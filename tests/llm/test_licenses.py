@@ -1,4 +1,4 @@
-from clinicflow.llm.licenses import TEMPLATES, document_licenses, find_licenses
+from clinicflow.llm.licenses import TEMPLATES, document_licenses, find_licenses, whole_texts
 
 
 def found(spark, texts):
@@ -10,6 +10,16 @@ def test_each_template_is_itself(spark):
     assert found(spark, [text for text, _ in TEMPLATES.values()]) == [[k] for k in TEMPLATES]
 
 
+def test_whole_texts_and_headers_without_a_name(spark):
+    texts = whole_texts()
+    assert found(spark, [f"Some made-up prose.\n\n{t}" for t in texts.values()]) == [[k] for k in texts]
+    mit = texts["MIT"][texts["MIT"].index("Permission is hereby"):]
+    bsd = texts["BSD-3-Clause"][texts["BSD-3-Clause"].index("Redistribution and use"):]
+    assert "MIT " not in mit and "BSD" not in bsd
+    headers = ["\n".join(f"# {line}".rstrip() for line in t.split("\n")) + "\nimport os" for t in (mit, bsd)]
+    assert found(spark, headers) == [["MIT"], ["BSD-3-Clause"]]
+
+
 def test_wording_decides_between_versions(spark, odd_texts):
     prose = "Some made-up prose about nothing at all."
     texts = [f"{prose}\nLicensed under the Apache License, Version 2.0.\n{prose}", "Licensed under the Apache License, Version 1.1.",
