@@ -20,7 +20,7 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Sp
                      r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in vocabulary files: itself if visible, else the next from U+0100."""
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in visible]
@@ -106,7 +106,7 @@ def load_automaton(path: str) -> TokenAutomaton:
     """Compile the merges of a byte-level BPE tokenizer file (tokenizers library, JSON)."""
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)
-    model, letters = spec["model"], _byte_letters()
+    model, letters = spec["model"], byte_letters()
     if spec.get("normalizer") or spec["pre_tokenizer"]["type"] != "ByteLevel" or spec["pre_tokenizer"]["add_prefix_space"]:
         raise ValueError(f"{path}: only byte-level BPE without normalizer and prefix space is supported")
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
