@@ -113,13 +113,13 @@ def score_drift(doctors: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def rating_trend_monthly(reviews: DataFrame) -> DataFrame:
-    """Per doctor and review month: count and mean rating, plus running count and mean."""
+    """Per doctor and review month: count and mean rating, plus running count and mean. Reviews without a time form a
+    row with month NULL, which comes last."""
     monthly = (distinct_reviews(reviews, ["note", "created_at"])
-               .where(F.col("created_at").isNotNull())
                .groupBy("medecin_id", month_of("created_at").alias("month"))
                .agg(F.count(F.lit(1)).alias("n_reviews"), F.sum(F.col("note").cast("long")).alias("_s")))
     # One row per doctor and month: the running window is bounded by the months covered.
-    w = Window.partitionBy("medecin_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy("medecin_id").orderBy(F.col("month").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
     return (monthly.withColumn("cum_reviews", F.sum("n_reviews").over(w))
             .withColumn("_cs", F.sum("_s").over(w))
             .select("medecin_id", "month", "n_reviews", _ratio("_s", "n_reviews").alias("mean_note"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.functions.slots import as_of_lit
@@ -23,33 +23,37 @@ def flag_orphans(requests: DataFrame, users: DataFrame, doctors: DataFrame, slot
             .drop("_u", "_m", "_c", "_u_ok", "_m_ok", "_c_ok"))
 
 
-def decide(flagged: DataFrame, first_per_slot: DataFrame, held: DataFrame) -> DataFrame:
-    """Outcome from the orphan flag, the slot's first live request and whether it is held."""
-    return (flagged
-            .join(first_per_slot.withColumnRenamed("creneau_id", "_fc"), F.col("creneau_id") == F.col("_fc"), "left")
-            .join(held.withColumnRenamed("creneau_id", "_hc"), F.col("creneau_id") == F.col("_hc"), "left")
-            .withColumn("outcome",
-                        F.when(F.col("_orphan"), F.lit("orphaned"))
-                        .when(F.col("_held").isNotNull() | (F.col("request_seq") > F.col("_first")),
-                              F.lit("slot_taken"))
-                        .otherwise(F.lit("accepted")))
-            .drop("_fc", "_hc", "_first", "_held", "_orphan"))
+def outcome(orphan: Column, held: Column, first_seq: Column) -> Column:
+    """'orphaned', 'slot_taken' (held by an appointment or wanted by an earlier live request) or 'accepted'."""
+    return (F.when(orphan, F.lit("orphaned")).when(held | (F.col("request_seq") > first_seq), F.lit("slot_taken"))
+            .otherwise(F.lit("accepted")))
 
 
-def held_slots(rdv: DataFrame) -> DataFrame:
-    """Slots named by any appointment, cancelled ones included (the slot key is unique)."""
-    return rdv.select("creneau_id").distinct().withColumn("_held", F.lit(True))
+def first_requests(flagged: DataFrame) -> DataFrame:
+    """Per slot, the lowest request_seq that names no missing patient, doctor or slot."""
+    return flagged.where(~F.col("_orphan")).groupBy("creneau_id").agg(F.min("request_seq").alias("_first"))
+
+
+def flag_held(requests: DataFrame, rdv: DataFrame) -> DataFrame:
+    """Adds ``_held``: an appointment, cancelled or not, names the slot (the slot key is unique)."""
+    held = rdv.select(F.col("creneau_id").alias("_hc")).distinct()
+    return (requests.join(held, F.col("creneau_id") == F.col("_hc"), "left")
+            .withColumn("_held", F.col("_hc").isNotNull()).drop("_hc"))
+
+
+def decide(flagged: DataFrame) -> DataFrame:
+    """Adds ``outcome`` to requests that carry ``_orphan`` and ``_held``, among all requests for the same slots."""
+    first = first_requests(flagged).withColumnRenamed("creneau_id", "_fc")
+    return (flagged.join(first, F.col("creneau_id") == F.col("_fc"), "left")
+            .withColumn("outcome", outcome(F.col("_orphan"), F.col("_held"), F.col("_first"))).drop("_fc", "_first"))
 
 
 def admit_bookings(requests: DataFrame, users: DataFrame, doctors: DataFrame, slots: DataFrame,
                    rdv: DataFrame) -> DataFrame:
     """Label each request 'accepted', 'orphaned' or 'slot_taken' (earliest live request per free slot wins)."""
-    flagged = flag_orphans(requests.select("request_seq", "patient_id", "medecin_id", "creneau_id"),
-                           users, doctors, slots)
-    first = (flagged.where(~F.col("_orphan")).groupBy("creneau_id")
-             .agg(F.min("request_seq").alias("_first")))
-    return decide(flagged, first, held_slots(rdv)).select(
-        "request_seq", "patient_id", "medecin_id", "creneau_id", "outcome")
+    flagged = flag_held(flag_orphans(requests.select("request_seq", "patient_id", "medecin_id", "creneau_id"),
+                                     users, doctors, slots), rdv)
+    return decide(flagged).select("request_seq", "patient_id", "medecin_id", "creneau_id", "outcome")
 
 
 def new_appointments(accepted: DataFrame, requests: DataFrame, start_id: int, as_of) -> DataFrame:

@@ -370,12 +370,12 @@ WHERE stored IS NULL OR stored <> recomputed
 """
 
 RATING_TREND_MONTHLY_SQL = """
-WITH d AS (SELECT DISTINCT id, medecin_id, note, created_at FROM avis WHERE created_at IS NOT NULL),
+WITH d AS (SELECT DISTINCT id, medecin_id, note, created_at FROM avis),
 m AS (SELECT medecin_id, CAST(date_trunc('month', created_at) AS DATE) AS month, count(*) AS n, sum(note) AS s
       FROM d GROUP BY 1, 2)
 SELECT medecin_id, month, n AS n_reviews, s::DOUBLE / n AS mean_note,
        CAST(sum(n) OVER w AS BIGINT) AS cum_reviews, (sum(s) OVER w)::DOUBLE / sum(n) OVER w AS cum_mean_note
-FROM m WINDOW w AS (PARTITION BY medecin_id ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+FROM m WINDOW w AS (PARTITION BY medecin_id ORDER BY month NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
 PATIENT_COHORT_RETENTION_SQL = """
@@ -486,6 +486,9 @@ s AS (SELECT *, sum(CASE WHEN p IS NULL OR created_at > p + INTERVAL 30 MINUTE T
 SELECT admin_id, min(created_at) AS session_start, max(created_at) AS session_end, count(*) AS n_actions,
        count(*) FILTER (WHERE action = 'consulter_dossier') AS n_records
 FROM s GROUP BY admin_id, sn
+UNION ALL
+SELECT admin_id, NULL, NULL, count(DISTINCT id), count(DISTINCT id) FILTER (WHERE action = 'consulter_dossier')
+FROM admin_logs WHERE created_at IS NULL GROUP BY admin_id
 """
 
 

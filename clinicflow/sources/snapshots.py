@@ -59,6 +59,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
                   if not st.getPath().getName().endswith(".tmp"))
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the calling run has written itself."""
+    fs, jpath = _hadoop_fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, jpath = _hadoop_fs(spark, path)
     if not fs.exists(jpath):

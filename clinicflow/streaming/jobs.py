@@ -1,6 +1,6 @@
-"""Streaming jobs. Each ``start_*`` function starts a query from a source folder into an
-``UpsertLog`` and returns (query, log); each ``stream_*`` function runs its query to the end
-of the available input (``availableNow``) and returns the current result.
+"""Streaming jobs. Each ``start_*`` function starts a query from a source folder into a ``BucketedTarget`` and returns
+(query, target); each ``stream_*`` function runs its query to the end of the available input (``availableNow``) and
+returns the current result.
 """
 
 from __future__ import annotations
@@ -13,20 +13,19 @@ from pyspark.sql.types import StructType
 
 from clinicflow.functions.slots import hour_floor
 from clinicflow.operators import bookings, state
-from clinicflow.operators.sessions import RECORD_ACTION
-from clinicflow.streaming.session_state import SESSION_OUT, SESSION_STATE, merge_sessions
+from clinicflow.operators.sessions import half_hour_pieces, merge_pieces
 from clinicflow.session import new_run_dir, work_dir
 from clinicflow.sources.schemas import schema_of
 from clinicflow.sources.tables import Tables
-from clinicflow.streaming.upsert import UpsertLog
+from clinicflow.streaming.target import BucketedTarget
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_table_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
     """The table's files as a stream, read with the table's declared schema: the part files of a
-    ``<table>.parquet`` folder when there is one, else the files named ``<table>*.parquet`` directly
-    under ``folder``. New files are picked up by later micro-batches. The session's state store is set
+    ``<table>.parquet`` folder when there is one, else the files ``<table>.parquet`` and
+    ``<table>-<number>*.parquet`` directly under ``folder``. New files are picked up by later micro-batches. The session's state store is set
     to RocksDB, which keeps large state on local disk."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     # Each micro-batch uploads only the state changes, not a full RocksDB snapshot.
@@ -39,7 +38,7 @@ def read_table_stream(spark: SparkSession, folder: str, table: str, max_files: i
     fs, table_dir = _hadoop_fs(spark, f"{folder.rstrip('/')}/{table}.parquet")
     if fs.exists(table_dir) and fs.getFileStatus(table_dir).isDirectory():
         return reader.option("pathGlobFilter", "*.parquet").parquet(f"{folder.rstrip('/')}/{table}.parquet")
-    return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(folder)
+    return reader.option("pathGlobFilter", f"{{{table},{table}-[0-9]*}}.parquet").parquet(folder)
 
 
 @contextmanager
@@ -92,32 +91,21 @@ TRUST_DDL = "medecin_id BIGINT, nb_avis BIGINT, score_confiance DECIMAL(4,2)"
 RECEIPT_DDL = ("rdv_id BIGINT, attempts BIGINT, delivered BOOLEAN, first_attempt TIMESTAMP_NTZ, "
                "last_attempt TIMESTAMP_NTZ, last_error STRING")
 COUNTS_DDL = "window_start TIMESTAMP_NTZ, new_statut STRING, n_events BIGINT, n_inserts BIGINT"
-SESSIONS_DDL = ("admin_id BIGINT, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, n_actions BIGINT, "
-                "n_records BIGINT")
-ADMIT_DDL = "request_seq BIGINT, patient_id BIGINT, medecin_id BIGINT, creneau_id BIGINT, orphan BOOLEAN"
-FIRST_DDL = "creneau_id BIGINT, first_seq BIGINT"
+PIECES_DDL = "admin_id BIGINT, half_hour TIMESTAMP_NTZ, s TIMESTAMP_NTZ, e TIMESTAMP_NTZ, n BIGINT, r BIGINT"
+ADMIT_DDL = ("request_seq BIGINT, patient_id BIGINT, medecin_id BIGINT, creneau_id BIGINT, _orphan BOOLEAN, "
+             "_held BOOLEAN, outcome STRING")
 
 
-COMPACT_EVERY = 50  # fold the upsert log into a new base every this many micro-batches
-
-
-def _aggregate_job(spark, source: DataFrame, out: str, keys: list[str], ddl: str, project,
-                   compact_every: int = COMPACT_EVERY):
-    log = UpsertLog(spark, f"{out}/target", keys, _schema(ddl))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        log.write_batch(project(batch), batch_id)
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            log.compact(batch_id)
-
-    return _run(source, handle, f"{out}/checkpoint"), log
+def _aggregate_job(spark, source: DataFrame, out: str, keys: list[str], ddl: str, project=lambda b: b):
+    target = BucketedTarget(spark, f"{out}/target", keys, _schema(ddl))
+    return _run(source, lambda batch, _: target.merge(project(batch)), f"{out}/checkpoint"), target
 
 
 def start_slot_status(spark, folder, out, max_files=None):
     ev = read_table_stream(spark, folder, "rdv_changes", max_files)
     agg = (ev.select("creneau_id", "seq", state.slot_event_value().alias("_v")).where(F.col("_v").isNotNull())
            .groupBy("creneau_id").agg(F.max_by("_v", "seq").alias("statut")))
-    return _aggregate_job(spark, agg, out, ["creneau_id"], SLOT_DDL, lambda b: b)
+    return _aggregate_job(spark, agg, out, ["creneau_id"], SLOT_DDL)
 
 
 def start_record_access(spark, folder, out, max_files=None):
@@ -172,61 +160,30 @@ def start_change_counts_hourly(spark, folder, out, max_files=None):
            .groupBy(hour_floor("changed_at").alias("window_start"), "new_statut")
            .agg(F.count(F.lit(1)).alias("n_events"),
                 F.count_if(F.coalesce(F.col("op") == "insert", F.lit(False))).alias("n_inserts")))
-    return _aggregate_job(spark, agg, out, ["window_start", "new_statut"], COUNTS_DDL, lambda b: b)
-
-# --- jobs that merge each batch with stored state ---------------------------------------
-
+    return _aggregate_job(spark, agg, out, ["window_start", "new_statut"], COUNTS_DDL)
 
 def start_admin_sessions(spark, folder, out, max_files=None):
-    """Sessions per admin kept in the state store (one state row per admin, bounded by the time
-    span since sessions are more than 30 minutes apart). Repeated rows are dropped by id first.
-    Each micro-batch rewrites the full session list of the admins it touched."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    logs = (read_table_stream(spark, folder, "admin_logs", max_files).dropDuplicates(["id"])
-            .select("admin_id", F.timestamp_diff("MICROSECOND", epoch, F.col("created_at")).alias("t"),
-                    F.coalesce(F.col("action") == RECORD_ACTION, F.lit(False)).cast("long").alias("rec")))
-    sessions = logs.groupBy("admin_id").applyInPandasWithState(
-        merge_sessions, SESSION_OUT, SESSION_STATE, "update", GroupStateTimeout.NoTimeout)
-    log = UpsertLog(spark, f"{out}/target", ["admin_id"], _schema(SESSIONS_DDL))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
-            log.compact(batch_id - 1)
-        log.write_batch(batch.select(
-            "admin_id", F.timestamp_add("MICROSECOND", F.col("s"), epoch).alias("session_start"),
-            F.timestamp_add("MICROSECOND", F.col("e"), epoch).alias("session_end"),
-            F.col("n").alias("n_actions"), F.col("r").alias("n_records")), batch_id)
-
-    return _run(sessions, handle, f"{out}/checkpoint"), log
+    """Keeps one piece per admin and half hour, not whole sessions, so that no state grows with an admin's actions;
+    ``merge_pieces`` joins the target's pieces into sessions when they are read."""
+    logs = read_table_stream(spark, folder, "admin_logs", max_files).dropDuplicates(["id"])
+    return _aggregate_job(spark, half_hour_pieces(logs), out, ["admin_id", "half_hour"], PIECES_DDL)
 
 
 def start_admit_bookings(spark, folder, out, reference: Tables, max_files=None):
-    """Two queries over the request stream, both flagged against the fixed reference tables:
-    the requests themselves (one row per request_seq) go to an exactly-once file sink, and the
-    lowest live request_seq per slot is a streaming aggregate upserted per micro-batch. Outcomes
-    are derived when read, so a late, lower request_seq changes outcomes already seen; no
-    micro-batch reads earlier output."""
+    """Outcomes of the requests so far, bucketed by slot. Each batch decides again on all requests for the slots in the
+    buckets it touches and publishes them together, so a late request with a lower number takes the slot from the one
+    accepted before it, and no reader ever sees two accepted requests for a slot."""
     requests = read_table_stream(spark, folder, "demandes_rdv", max_files)
-    flagged = bookings.flag_orphans(requests.select("request_seq", "patient_id", "medecin_id", "creneau_id"),
-                                    reference["utilisateurs"], reference["medecins"], reference["creneaux"]) \
-        .withColumnRenamed("_orphan", "orphan")
-    q_requests = _start(spark, flagged.dropDuplicates(["request_seq"]).writeStream.format("parquet")
-                        .outputMode("append").option("path", f"{out}/requests")
-                        .option("checkpointLocation", f"{out}/checkpoint-requests").trigger(availableNow=True))
-    first = (flagged.where(~F.col("orphan")).groupBy("creneau_id")
-             .agg(F.min("request_seq").alias("first_seq")))
-    q_first, first_log = _aggregate_job(spark, first, f"{out}/first", ["creneau_id"], FIRST_DDL, lambda b: b)
-    return (q_requests, q_first), (f"{out}/requests", first_log)
+    flagged = bookings.flag_held(
+        bookings.flag_orphans(requests.select("request_seq", "patient_id", "medecin_id", "creneau_id"),
+                              reference["utilisateurs"], reference["medecins"], reference["creneaux"]),
+        reference["rendez_vous"])
+    target = BucketedTarget(spark, f"{out}/target", ["creneau_id"], _schema(ADMIT_DDL))
 
+    def combine(old: DataFrame, new: DataFrame) -> DataFrame:
+        return bookings.decide(old.drop("outcome").unionByName(new).dropDuplicates(["request_seq"]))
 
-def admitted_view(spark: SparkSession, requests_path: str, first_log: UpsertLog, rdv: DataFrame) -> DataFrame:
-    flagged = spark.read.schema(_schema(ADMIT_DDL)).parquet(requests_path).withColumnRenamed("orphan", "_orphan")
-    first = first_log.current().withColumnRenamed("first_seq", "_first")
-    return bookings.decide(flagged, first, bookings.held_slots(rdv)).select(
-        "request_seq", "patient_id", "medecin_id", "creneau_id", "outcome")
-
+    return _run(flagged, lambda batch, _: target.merge(batch, combine), f"{out}/checkpoint", "append"), target
 
 # --- registered entry points: run to the end of the available input ---------------------
 
@@ -237,9 +194,9 @@ def _out(spark: SparkSession, name: str) -> str:
 
 
 def _complete(starter, spark, root, name):
-    query, log = starter(spark, root, _out(spark, name))
+    query, target = starter(spark, root, _out(spark, name))
     _finish(query)
-    return log.current()
+    return target.current()
 
 
 def stream_slot_status(spark, root):
@@ -267,16 +224,13 @@ def stream_change_counts_hourly(spark, root):
 
 
 def stream_admin_sessions(spark, root):
-    return _complete(start_admin_sessions, spark, root, "stream_admin_sessions")
+    return merge_pieces(_complete(start_admin_sessions, spark, root, "stream_admin_sessions"))
 
 
 def stream_admit_bookings(spark, root):
-    ref = Tables(spark, root)
-    out = _out(spark, "stream_admit_bookings")
-    (q_requests, q_first), (requests_path, first_log) = start_admit_bookings(spark, root, out, ref)
-    _finish(q_requests)
-    _finish(q_first)
-    return admitted_view(spark, requests_path, first_log, ref["rendez_vous"])
+    query, target = start_admit_bookings(spark, root, _out(spark, "stream_admit_bookings"), Tables(spark, root))
+    _finish(query)
+    return target.current().drop("_orphan", "_held")
 
 
 def start_ingest_changes(spark, folder, out, max_files=None):

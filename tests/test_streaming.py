@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from clinicflow.functions.slots import hour_floor
 from clinicflow.operators import analytics, state
 from clinicflow.operators.bookings import admit_bookings
-from clinicflow.operators.sessions import admin_sessions
+from clinicflow.operators.sessions import admin_sessions, merge_pieces
 from clinicflow.sources.tables import Tables
 from clinicflow.streaming import jobs
+from clinicflow.streaming.target import BucketedTarget
 
 from helpers import canon
 
@@ -98,24 +99,39 @@ def test_change_counts_stream(spark, odd_dir, scratch):
 
 def test_admin_sessions_stream(spark, odd_dir, scratch):
     log = _run_in_two_waves(spark, odd_dir, "admin_logs", scratch, jobs.start_admin_sessions)
-    _same(log.current(), admin_sessions(Tables(spark, odd_dir)["admin_logs"]))
+    logs = Tables(spark, odd_dir)["admin_logs"]
+    _same(merge_pieces(log.current()), admin_sessions(logs))
+    assert merge_pieces(log.current()).agg(F.sum("n_actions")).first()[0] == logs.select("id").distinct().count()
 
 
 def test_admit_bookings_stream(spark, odd_dir, scratch):
     ref = Tables(spark, odd_dir)
+    target = _run_in_two_waves(spark, odd_dir, "demandes_rdv", scratch,
+                               lambda *args, **kw: jobs.start_admit_bookings(*args, ref, **kw))
+    twin = admit_bookings(ref["demandes_rdv"], ref["utilisateurs"], ref["medecins"], ref["creneaux"], ref["rendez_vous"])
+    _same(target.current(), twin)
+
+
+def test_a_late_request_takes_the_slot_in_one_step(spark, scratch):
+    from helpers import frame
+
+    ref = Tables(spark, "", {"utilisateurs": frame(spark, "utilisateurs", [{"id": 1}, {"id": 2}]),
+                             "medecins": frame(spark, "medecins", [{"id": 5}]),
+                             "creneaux": frame(spark, "creneaux", [{"id": 7}, {"id": 8}, {"id": 9}]),
+                             "rendez_vous": frame(spark, "rendez_vous", [{"id": 1, "creneau_id": 9}])})
     inbox = f"{scratch}/in"
     os.makedirs(inbox)
-    files = _split(odd_dir, "demandes_rdv", inbox)
-    for wave, max_files in ((files[:3], 1), (files[3:], 2)):
-        for path, part in wave:
-            pq.write_table(part, path)
-        queries, (requests_path, first_log) = jobs.start_admit_bookings(spark, inbox, f"{scratch}/out", ref,
-                                                                         max_files=max_files)
-        for q in queries:
-            jobs._finish(q)
-    got = jobs.admitted_view(spark, requests_path, first_log, ref["rendez_vous"])
-    twin = admit_bookings(ref["demandes_rdv"], ref["utilisateurs"], ref["medecins"], ref["creneaux"], ref["rendez_vous"])
-    _same(got, twin)
+    # Per micro-batch: (request_seq, patient_id, creneau_id) as they arrive, and all outcomes after it.
+    waves = [([(20, 1, 7), (30, 2, 7), (31, 1, 9)], {20: "accepted", 30: "slot_taken", 31: "slot_taken"}),
+             ([(5, 99, 7), (10, 2, 7), (40, 1, 8)], {5: "orphaned", 10: "accepted", 20: "slot_taken", 30: "slot_taken",
+                                                     31: "slot_taken", 40: "accepted"})]
+    for i, (rows, outcomes) in enumerate(waves):
+        part = frame(spark, "demandes_rdv", [{"request_seq": s, "patient_id": p, "medecin_id": 5, "creneau_id": c}
+                                             for s, p, c in rows])
+        pq.write_table(part.toArrow(), f"{inbox}/demandes_rdv-{i}.parquet")
+        query, target = jobs.start_admit_bookings(spark, inbox, f"{scratch}/out", ref)
+        jobs._finish(query)
+        assert {r.request_seq: r.outcome for r in target.current().collect()} == outcomes
 
 
 def test_ingest_changes_stream(spark, odd_dir, scratch):
@@ -141,20 +157,27 @@ def test_ingest_changes_stream(spark, odd_dir, scratch):
     assert spark.read.parquet(quarantine).where(F.col("reason").isNull()).count() == 0
 
 
-def test_upsert_log_compaction_keeps_the_view(spark, scratch):
+def test_target_rewrites_only_changed_buckets(spark, scratch):
     from clinicflow.sources.schemas import parse_ddl
-    from clinicflow.streaming.upsert import UpsertLog
-
-    log = UpsertLog(spark, f"{scratch}/log", ["k"], parse_ddl("k BIGINT, v STRING"))
-    log.write_batch(spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), 0)
-    log.write_batch(spark.createDataFrame([(1, "c")], "k long, v string"), 1)
-    log.compact(1)
-    log.write_batch(spark.createDataFrame([(2, "d"), (3, "e")], "k long, v string"), 2)
-    # A replayed batch re-points its commit; the earlier attempt is ignored.
-    log.write_batch(spark.createDataFrame([(2, "f"), (3, "e")], "k long, v string"), 2)
-    assert sorted(map(tuple, log.current().collect())) == [(1, "c"), (2, "f"), (3, "e")]
-    assert sorted(map(tuple, log.current(before_batch=2).collect())) == [(1, "c"), (2, "b")]
-    assert sorted(map(tuple, log.current(before_batch=1).collect())) == [(1, "a"), (2, "b")]
+
+    ddl = "k BIGINT, v STRING"
+    target = BucketedTarget(spark, f"{scratch}/t", ["k"], parse_ddl(ddl), buckets=8)
+    target.merge(spark.createDataFrame([(i, "a") for i in range(40)] + [(None, "n")], ddl))
+    before = target._state()["folders"]
+    for _ in range(2):  # a batch that runs again changes nothing
+        target.merge(spark.createDataFrame([(3, "b"), (None, "m")], ddl))
+        assert sorted(map(tuple, target.current().where("v != 'a'").collect()), key=str) == [(3, "b"), (None, "m")]
+        assert target.current().count() == 41
+    after = target._state()["folders"]
+    assert 1 <= sum(before[b] != after[b] for b in before) <= 2
+    # Another process goes on with the same buckets; a batch without rows changes nothing.
+    again = BucketedTarget(spark, f"{scratch}/t", ["k"], parse_ddl(ddl), buckets=3)
+    again.merge(spark.createDataFrame([], ddl))
+    assert again._state() == target._state()
+    for i in range(8):
+        again.merge(spark.createDataFrame([(3, f"c{i}")], ddl))
+    assert again.current().count() == 41 and again.current().where("k = 3").first().v == "c7"
+    assert sum(not name.startswith(".") for name in os.listdir(f"{scratch}/t/_state")) < 12
 
 
 def test_state_partitions_restore_the_session_setting(spark):
