@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from clinicflow.operators import integrity
 from clinicflow.session import new_run_dir
+from clinicflow.sources.footers import file_problems
 from clinicflow.sources.schemas import COLUMN_RULES, TABLES, schema_of
-from clinicflow.sources.snapshots import write_manifest, write_table, write_text
+from clinicflow.sources.snapshots import exists, publish_snapshot, write_table, write_text
 from clinicflow.sources.tables import Tables, table_path
 
 
@@ -97,39 +98,28 @@ def integrity_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_typed_snapshot_load(spark: SparkSession, root: str, out_root: str, tables=TABLES) -> tuple[list, list]:
-    """Check each table's file schema against its declaration, write accepted tables as a new
-    snapshot version (creneaux laid out by date), and publish the manifest last.
+    """Load the tables whose every file has exactly the declared columns and types, and publish them together as the
+    next snapshot under ``out_root`` (creneaux laid out by date). What earlier runs published there of other tables, and
+    the highest account id ever used, stay.
 
-    Returns (accepted rows [(table, n_rows, n_columns)], rejected [(table, reason)]).
+    Returns (accepted rows [(table, n_rows, n_columns)], rejected [(table, reason)]). A missing table is rejected; any other
+    failure to read, such as a storage fault, is raised and publishes nothing.
     """
-    import uuid
-
-    version = uuid.uuid4().hex
-    vroot = f"{out_root}/v={version}"
-    accepted, rejected = [], []
+    accepted, rejected, frames = [], [], {}
     for name in tables:
-        declared = schema_of(name)
-        try:
-            # mergeSchema reads every file's footer in a distributed job: a file with an extra column
-            # or a conflicting type anywhere in the table shows up here.
-            found = spark.read.option("mergeSchema", "true").parquet(table_path(root, name)).schema
-        except Exception as exc:  # a missing, unreadable or type-conflicting file is reported, not raised
-            rejected.append((name, f"unreadable: {type(exc).__name__}"))
+        declared, path = schema_of(name), table_path(root, name)
+        if not exists(spark, path):
+            rejected.append((name, "missing"))
             continue
-        want = [(f.name, f.dataType.simpleString()) for f in declared.fields]
-        got = [(f.name, f.dataType.simpleString()) for f in found.fields]
-        if sorted(want) != sorted(got):
-            rejected.append((name, f"schema mismatch: expected {want}, found {got}"))
+        problems = file_problems(spark, path, declared)
+        worst = problems.agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("file", "problem")).alias("first")).first()
+        if worst.n:
+            rejected.append((name, f"{worst.n} files, first {worst.first.file}: {worst.first.problem}"))
             continue
-        df = spark.read.schema(declared).parquet(table_path(root, name))
-        path = f"{vroot}/{name}.parquet"
-        write_table(df, path, name)
-        n_rows = spark.read.parquet(path).count()
-        accepted.append((name, int(n_rows), len(declared.fields)))
-    manifest = {"version": version, "path": vroot,
-                "tables": {n: {"n_rows": r, "n_columns": c} for n, r, c in accepted},
-                "rejected": {n: reason for n, reason in rejected}}
-    write_manifest(spark, out_root, manifest)
+        frames[name] = spark.read.schema(declared).parquet(path)
+        accepted.append((name, frames[name].count(), len(declared.fields)))
+    publish_snapshot(spark, out_root, frames, {
+        "tables": {n: {"n_rows": r, "n_columns": c} for n, r, c in accepted}, "rejected": dict(rejected)})
     return accepted, rejected
 
 

@@ -12,7 +12,7 @@ from clinicflow.operators import state, sweeps
 from clinicflow.session import new_run_dir, work_dir
 from clinicflow.sources.ids import assign_dense_ids, max_id
 from clinicflow.sources.schemas import columns_of
-from clinicflow.sources.snapshots import publish_snapshot
+from clinicflow.sources.snapshots import publish_snapshot, read_manifest, read_published
 from clinicflow.sources.tables import REPLACE_KEYS, Tables, with_changes
 
 
@@ -65,6 +65,9 @@ def appointment_changes(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_
     return ch.appointment_changes(before, after, start_seq, as_of)
 
 
+FOLD_AFTER = 24  # runs whose changes to a table are kept apart
+
+
 def run_hourly_maintenance(t: Tables, out_root: str, as_of: str = DEFAULT_AS_OF,
                            app_name: str = "Clinique", base_url: str = "https://rdv.example.org",
                            prior_access: DataFrame | None = None, changed_only: bool = False) -> dict:
@@ -80,7 +83,8 @@ def run_hourly_maintenance(t: Tables, out_root: str, as_of: str = DEFAULT_AS_OF,
     With ``changed_only`` the run publishes only what it changed - appointments and slots whose
     row changed, the new notifications and change events, and the access rows of touched pairs -
     instead of rewriting the large tables every hour; ``apply_published_changes`` rebuilds the
-    next tables from the base tables and such a run.
+    next tables from the base tables and such a run. Once FOLD_AFTER such runs have added to a
+    table, the next one writes it in full, so that reading it stays cheap.
     """
     spark = t.spark
     work_dir(spark)
@@ -112,6 +116,14 @@ def run_hourly_maintenance(t: Tables, out_root: str, as_of: str = DEFAULT_AS_OF,
         "n_expired": slots.where(sweeps.expire_condition(as_of)).count(),
     }
     counts["n_failed"] = counts["n_due"] - counts["n_sent"]
+    whole = {
+        "reminder_outbox": outbox,
+        "rendez_vous": rdv2,
+        "notifications": notifications,
+        "creneaux": slots2,
+        "rdv_changes": t["rdv_changes"].unionByName(events),
+        "acces_dossier": access,
+    }
     if changed_only:
         touched = sent_ids.select(F.col("rdv_id").alias("_t")).unionByName(
             completed_ids.select(F.col("rdv_id").alias("_t"))).distinct()
@@ -130,29 +142,24 @@ def run_hourly_maintenance(t: Tables, out_root: str, as_of: str = DEFAULT_AS_OF,
             tables["acces_dossier"] = access
         else:
             changes.add("acces_dossier")
+        published = (read_manifest(spark, out_root) or {}).get("current", {})
+        for name in [n for n in changes if len(published.get(n, {"changes": []})["changes"]) >= FOLD_AFTER]:
+            tables[name] = whole[name]
+            changes.remove(name)
         extra = {"as_of": str(as_of), "counts": counts, "changed_only": True}
         return publish_snapshot(spark, out_root, tables, extra, frozenset(changes))
-    tables = {
-        "reminder_outbox": outbox,
-        "rendez_vous": rdv2,
-        "notifications": notifications,
-        "creneaux": slots2,
-        "rdv_changes": t["rdv_changes"].unionByName(events),
-        "acces_dossier": access,
-    }
-    return publish_snapshot(spark, out_root, tables, {"as_of": str(as_of), "counts": counts})
+    return publish_snapshot(spark, out_root, whole, {"as_of": str(as_of), "counts": counts})
 
 
 def apply_published_changes(base: dict[str, DataFrame], spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
     """Next tables from base tables and a ``changed_only`` run: changed rows replace base rows by key,
     new notifications and change events are appended."""
-    from clinicflow.sources.snapshots import read_published
-
-    out = {}
+    current, out = read_manifest(spark, out_root)["current"], {}
     for name in ("rendez_vous", "creneaux", "acces_dossier", "notifications", "rdv_changes"):
         if name not in base:
             continue
-        out[name] = with_changes(base[name], [read_published(spark, out_root, name)], REPLACE_KEYS.get(name))
+        rows = read_published(spark, out_root, name)
+        out[name] = with_changes(base[name], [rows], REPLACE_KEYS.get(name)) if current[name]["changes"] else rows
     return out
 
 

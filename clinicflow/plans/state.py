@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clinicflow.operators import changes as ch
 from clinicflow.operators import state
@@ -61,6 +62,46 @@ def run_refresh_derived_state(t: Tables, out_root: str) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, n_rows bigint, n_changed bigint")
 
 
+def run_merge_consultations(spark: SparkSession, out_root: str, delta: DataFrame) -> bool:
+    """Merge newly entered consultations into the visit history published under ``out_root``, once.
+
+    The table ``merged_deltas``, published together with the history, records what was merged: the number of distinct
+    consultations and a checksum of their ids. A delta that is already in it, as after a stop between publishing and
+    reporting, changes nothing. Returns whether the delta was merged now.
+    """
+    ids = delta.select("id").distinct()
+    mark = ids.agg(F.count(F.lit(1)).alias("n_consultations"), F.expr("bit_xor(xxhash64(id))").alias("checksum"))
+    current = (read_manifest(spark, out_root) or {}).get("current", {})
+    earlier = published_tables(spark, out_root, "") if current else {}
+    if "merged_deltas" in current:
+        done = earlier["merged_deltas"]
+        if mark.join(done, ["n_consultations", "checksum"], "left_semi").count():
+            return False
+        mark = done.unionByName(mark)
+    if "historique_relation" in current:
+        history = state.merge_relationship_history(earlier["historique_relation"], delta)
+    else:
+        history = state.relationship_history(delta)
+    publish_snapshot(spark, out_root, {"historique_relation": history, "merged_deltas": mark.coalesce(1)})
+    return True
+
+
+def run_merge_changes(spark: SparkSession, out_root: str, delta: DataFrame) -> None:
+    """Merge a later part of the change feed into the record access published under ``out_root``. The last event decides,
+    so merging the same part again changes nothing."""
+    current = (read_manifest(spark, out_root) or {}).get("current", {})
+    if "acces_dossier" in current:
+        access = state.merge_record_access(published_tables(spark, out_root, "")["acces_dossier"], delta)
+    else:
+        access = state.record_access(delta)
+    publish_snapshot(spark, out_root, {"acces_dossier": access})
+
+
+def run_apply_changes(t: Tables, out_root: str) -> dict:
+    """Publish the next rendez_vous: every appointment with the status and answer of its last event."""
+    return publish_snapshot(t.spark, out_root, {"rendez_vous": ch.apply_appointment_changes(t["rendez_vous"], t["rdv_changes"])})
+
+
 def refresh_derived_state(spark: SparkSession, root: str) -> DataFrame:
     return run_refresh_derived_state(Tables(spark, root), new_run_dir(spark, "refresh_derived_state"))
 

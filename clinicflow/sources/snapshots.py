@@ -59,6 +59,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
                   if not st.getPath().getName().endswith(".tmp"))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _hadoop_fs(spark, path)
+    return fs.exists(jpath)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a file or folder that the calling run has written itself."""
     fs, jpath = _hadoop_fs(spark, path)

@@ -251,7 +251,17 @@ def test_typed_snapshot_load_checks_every_file_of_a_folder(spark, small_dir, scr
     # A second file of the same table with a conflicting column type, deliberately wrong for the test.
     bad = good.set_column(good.schema.get_field_index("rdv_id"), "rdv_id", good.column("rdv_id").cast("string"))
     pq.write_table(bad, f"{folder}/part-1.parquet")
-    accepted, rejected = integrity_plan.run_typed_snapshot_load(spark, src, f"{scratch}/snap",
-                                                                tables=("avis", "medecins", "receipts"))
+    # A table of which one file lacks a column, and one that is no Parquet file.
+    os.makedirs(f"{src}/admin_logs.parquet")
+    logs = pq.read_table(f"{small_dir}/admin_logs.parquet")
+    pq.write_table(logs, f"{src}/admin_logs.parquet/part-0.parquet")
+    pq.write_table(logs.drop_columns(["details"]), f"{src}/admin_logs.parquet/part-1.parquet")
+    with open(f"{src}/creneaux.parquet", "w") as f:
+        f.write("not a table")
+    accepted, rejected = integrity_plan.run_typed_snapshot_load(
+        spark, src, f"{scratch}/snap", tables=("avis", "medecins", "receipts", "admin_logs", "creneaux", "notifications"))
     assert sorted(n for n, _, _ in accepted) == ["avis", "medecins"]
-    assert [n for n, _ in rejected] == ["receipts"]
+    reasons = dict(rejected)
+    assert "rdv_id: expected bigint, found string" in reasons["receipts"] and "part-1" in reasons["receipts"]
+    assert "details: expected string, found None" in reasons["admin_logs"]
+    assert "unreadable" in reasons["creneaux"] and reasons["notifications"] == "missing"

@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 from clinicflow.functions.jsoncheck import parse_strict
 from clinicflow.functions.text import folded_key
 from clinicflow.operators import analytics, clusters, integrity, sweeps, views
+from clinicflow.operators.state import relationship_history as history
 from clinicflow.plans import bookings, reminders, state
+from clinicflow.plans import integrity as integrity_plans
+from clinicflow.sources.snapshots import read_manifest
 from clinicflow.sources.tables import Tables, published_tables
 
+from helpers import canon
+
 
 def test_runs_on_one_root_build_on_each_other(spark, small_dir, scratch):
     root = f"{scratch}/runs"
@@ -34,6 +39,42 @@ def test_runs_on_one_root_build_on_each_other(spark, small_dir, scratch):
     assert all(i > top for i in after - before)
 
 
+def test_a_typed_load_keeps_what_earlier_runs_published(spark, small_dir, scratch):
+    root, base = f"{scratch}/runs", Tables(spark, small_dir)
+    bookings.run_cascade_delete(base, root)
+    top, deleted = read_manifest(spark, root)["max_user_id"], published_tables(spark, root, small_dir)["utilisateurs"].count()
+    reminders.run_hourly_maintenance(base, root, "2025-09-01 11:00:00")
+    access = published_tables(spark, root, small_dir)["acces_dossier"].count()
+    integrity_plans.run_typed_snapshot_load(spark, small_dir, root, tables=("rendez_vous", "creneaux", "notifications"))
+    now = published_tables(spark, root, small_dir)
+    assert (now["acces_dossier"].count(), now["utilisateurs"].count(), read_manifest(spark, root)["max_user_id"]) == (access, deleted, top)
+    assert all(now[n].count() == base[n].count() for n in ("rendez_vous", "creneaux", "notifications"))
+    reminders.run_hourly_maintenance(now, root, "2025-09-01 12:00:00", prior_access=now["acces_dossier"])
+    assert published_tables(spark, root, small_dir)["rendez_vous"].count() == base["rendez_vous"].count()
+
+
+def test_many_hourly_changes_are_folded_into_whole_tables(spark, small_dir, scratch, monkeypatch):
+    monkeypatch.setattr(reminders, "FOLD_AFTER", 1)
+    base, rows = Tables(spark, small_dir), []
+    now = base
+    for hour in (11, 12, 13):
+        reminders.run_hourly_maintenance(now, scratch, f"2025-09-01 {hour}:00:00", changed_only=True,
+                                         prior_access=now["acces_dossier"] if hour > 11 else None)
+        now = published_tables(spark, scratch, small_dir)
+        rows.append((len(read_manifest(spark, scratch)["current"]["creneaux"]["changes"]), now["creneaux"].count()))
+    assert rows == [(1, rows[0][1]), (0, rows[0][1]), (1, rows[0][1])] and rows[0][1] == base["creneaux"].count()
+
+
+def test_merging_a_delta_again_changes_nothing(spark, odd_dir, scratch):
+    notes = Tables(spark, odd_dir)["fiches_consultation"]
+    cut = notes.agg(F.expr("percentile_approx(id, 0.6)")).first()[0]
+    first, second = notes.where(F.col("id") <= cut), notes.where(F.col("id") > cut)
+    merged = [state.run_merge_consultations(spark, scratch, delta) for delta in (first, second, second.repartition(3), first)]
+    assert merged == [True, True, False, False]
+    got = published_tables(spark, scratch, odd_dir)["historique_relation"]
+    assert canon(got.collect()) == canon(history(notes).collect())
+
+
 def test_audit_names_unconfirmed_completion_after_a_confirmed_one(spark):
     changes = spark.createDataFrame(
         [(1, "update", 10, 7, 3, 1, "en_attente", "en_attente", "sans_reponse", "oui"), (2, "update", 10, 7, 3, 1, "confirme", "effectue", "oui", "oui"),
