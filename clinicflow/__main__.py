@@ -15,7 +15,7 @@ import json
 
 from clinicflow import DEFAULT_AS_OF
 
-PLAN_MODULES = ("reminders", "views", "state", "integrity", "bookings", "reports")
+PLAN_MODULES = ("reminders", "views", "state", "integrity", "bookings", "patients", "reports")
 
 
 def find_job(name: str):

@@ -60,14 +60,14 @@ UNIQUE_KEYS = {
 }
 
 
-def key_rows(df: DataFrame, table: str) -> DataFrame:
-    """(table_name, key_name, k, id) for every unique key of ``table`` whose value has no NULL part.
+def key_rows(df: DataFrame, table: str, keys: list | None = None) -> DataFrame:
+    """(table_name, key_name, k, id) for every unique key of ``table``, or the given ones, whose value has no NULL part.
 
     Text keys are folded (case, accents, trailing spaces); composite keys are joined into one string.
     Rows repeating an id with the same key are kept once.
     """
     outs = []
-    for key_name, cols, textual in UNIQUE_KEYS[table]:
+    for key_name, cols, textual in keys or UNIQUE_KEYS[table]:
         parts = [folded_key(c) if textual else F.col(c).cast("string") for c in cols]
         present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
         outs.append(df.where(present).select(F.lit(table).alias("table_name"), F.lit(key_name).alias("key_name"),

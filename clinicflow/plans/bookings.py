@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clinicflow import DEFAULT_AS_OF
-from clinicflow.operators import bookings, deletes, state
-from clinicflow.sources.ids import max_id
-from clinicflow.sources.tables import Tables
+from clinicflow.operators import analytics, bookings, deletes, state
+from clinicflow.session import new_run_dir
+from clinicflow.sources.ids import assign_dense_ids, max_id
+from clinicflow.sources.snapshots import publish_snapshot, read_manifest
+from clinicflow.sources.tables import Tables, published_tables
 
 
 def admit_bookings(spark: SparkSession, root: str) -> DataFrame:
@@ -36,6 +39,22 @@ def cascade_delete_users(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
+def run_slot_generation(t: Tables, out_root: str, from_date: str = "2025-10-01", to_date: str = "2025-10-31") -> DataFrame:
+    """Publish the next creneaux: all slots so far and, under ids never used before, those that weekly availability adds
+    for the dates given. A second run for the same dates adds none. Returns the published table."""
+    manifest = read_manifest(t.spark, out_root) or {}
+    start = max(max_id(t["creneaux"]), int(manifest.get("max_slot_id", 0))) + 1
+    new = analytics.generate_slots(t["disponibilites"], t["medecins"], t["creneaux"], from_date, to_date)
+    new = assign_dense_ids(new, ["medecin_id", "date_creneau", "heure_debut"], start)
+    nxt = t["creneaux"].unionByName(new)
+    publish_snapshot(t.spark, out_root, {"creneaux": nxt}, {"max_slot_id": max(max_id(nxt), start - 1)})
+    return published_tables(t.spark, out_root, t.root)["creneaux"]
+
+
+def slot_generation_publish(spark: SparkSession, root: str) -> DataFrame:
+    return run_slot_generation(Tables(spark, root), new_run_dir(spark, "slot_generation"))
+
+
 ADMIT_BOOKINGS_SQL = """
 WITH f AS (
   SELECT d.request_seq, d.patient_id, d.medecin_id, d.creneau_id,
@@ -76,8 +95,6 @@ FROM size LEFT JOIN (SELECT DISTINCT user_id FROM blocked) b ON b.user_id = size
 
 def run_bookings(t: Tables, out_root: str, as_of: str = DEFAULT_AS_OF) -> dict:
     """Admit and append the requests, then publish next rendez_vous, rdv_changes and creneaux together."""
-    from clinicflow.sources.snapshots import publish_snapshot
-
     out = book_requests(t, as_of)
     return publish_snapshot(t.spark, out_root, {k: out[k] for k in ("rendez_vous", "rdv_changes", "creneaux")},
                             {"as_of": str(as_of)})
@@ -85,8 +102,6 @@ def run_bookings(t: Tables, out_root: str, as_of: str = DEFAULT_AS_OF) -> dict:
 
 def run_cascade_delete(t: Tables, out_root: str) -> dict:
     """Delete suspended accounts with their dependants and publish the next state of the touched tables."""
-    from clinicflow.sources.snapshots import publish_snapshot
-
     top = id_high_water(t, out_root)
     report, nxt = deletes.cascade_delete_suspended(t)
     return publish_snapshot(t.spark, out_root, {**nxt, "delete_report": report}, {"max_user_id": top})
@@ -94,8 +109,6 @@ def run_cascade_delete(t: Tables, out_root: str) -> dict:
 
 def id_high_water(t: Tables, out_root: str) -> int:
     """The highest account id ever used: the larger of the table's maximum and the last published mark."""
-    from clinicflow.sources.snapshots import read_manifest
-
     manifest = read_manifest(t.spark, out_root) or {}
     return max(max_id(t["utilisateurs"]), int(manifest.get("max_user_id", 0)))
 
@@ -103,10 +116,6 @@ def id_high_water(t: Tables, out_root: str) -> int:
 def run_replace_accounts(t: Tables, requests: DataFrame, out_root: str, as_of: str = DEFAULT_AS_OF) -> dict:
     """Replace accounts by e-mail and publish the next tables. The manifest keeps the highest id used,
     taken before any delete, so a later run never hands out an id again."""
-    from pyspark.sql import functions as F
-
-    from clinicflow.sources.snapshots import publish_snapshot
-
     start = id_high_water(t, out_root) + 1
     report, nxt = deletes.replace_accounts(t, requests, start, as_of)
     nxt = {k: v.checkpoint(eager=True) for k, v in nxt.items()}

@@ -47,6 +47,26 @@ def assign_dense_ids(df: DataFrame, order_by: list[str], start: Column | int, na
             .drop("_pid", "_off", "_rn"))
 
 
+def rank_in_groups(df: DataFrame, keys: list[str], order_by: list[Column], name: str) -> DataFrame:
+    """Add ``name`` = 1, 2, ... within each group of ``keys``, following ``order_by`` (a total order of the group's rows).
+
+    Rows are range-partitioned on keys and order, so a group of any size spreads over several tasks. Each of these
+    blocks is ranked alone; the rows of the same group in earlier blocks come on top, from one count per group and block.
+    """
+    from clinicflow.session import work_dir
+
+    work_dir(df.sparkSession)
+    order = {f"_o{i}": c for i, c in enumerate(order_by)}
+    ranged = (df.withColumns(order).repartitionByRange(_target_partitions(df), *keys, *order)
+              .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
+    ranked = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys, "_pid").orderBy(*order)))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n"))
+    return (ranked.join(offsets, [*keys, "_pid"]).withColumn(name, (F.col("_off") + F.col("_rn")).cast("bigint"))
+            .drop("_pid", "_rn", "_off", *order))
+
+
 def max_id(df: DataFrame, column: str = "id") -> int:
     """Largest value of ``column`` (0 for an empty table); one aggregate, a scalar to the driver."""
     row = df.agg(F.max(column).alias("m")).first()

@@ -94,14 +94,15 @@ def write_manifest(spark: SparkSession, root: str, manifest: dict) -> None:
 def write_table(df: DataFrame, path: str, table: str | None = None, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet at a new ``path``.
 
-    A partitioned layout is range-partitioned on the partition columns first, so each task
-    writes a few contiguous folders instead of every task writing a small file into every folder.
+    A partitioned layout is range-partitioned on the partition and sort columns first, so each task
+    writes a few contiguous folders instead of every task writing a small file into every folder, and
+    a folder with many rows is written by several tasks.
     """
     parts = partition_by if partition_by is not None else PARTITION_COLUMNS.get(table or "", [])
     if parts:
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        df = (df.repartitionByRange(n, *parts)
-              .sortWithinPartitions(*parts, *SORT_COLUMNS.get(table or "", [])))
+        order = [*parts, *SORT_COLUMNS.get(table or "", [])]
+        df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
         df.write.mode("errorifexists").partitionBy(*parts).parquet(path)
     else:
         df.write.mode("errorifexists").parquet(path)
@@ -113,8 +114,8 @@ def publish_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame
 
     The manifest's ``current`` names where each table's rows are now: the path of its last full
     version (None: the original export) and those of the changed rows published since. It carries
-    over the tables that this run does not write, and the highest account id ever used. ``changes``
-    names the tables that hold changed rows only.
+    over the tables that this run does not write, and the highest ids ever used (``max_user_id``,
+    ``max_slot_id``). ``changes`` names the tables that hold changed rows only.
 
     Returns the manifest. Nothing is visible to readers of the manifest until every
     table is written; a failed run leaves an unpublished version folder behind.
@@ -131,9 +132,10 @@ def publish_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame
         current[name] = ({"path": base["path"], "changes": [*base["changes"], path]} if name in changes
                          else {"path": path, "changes": []})
     manifest = {"version": version, "path": vroot, "tables": sorted(tables), **(extra or {}), "current": current}
-    top = max(previous.get("max_user_id", 0), manifest.get("max_user_id", 0))
-    if top:
-        manifest["max_user_id"] = top
+    for mark in ("max_user_id", "max_slot_id"):
+        top = max(previous.get(mark, 0), manifest.get(mark, 0))
+        if top:
+            manifest[mark] = top
     write_manifest(spark, root, manifest)
     return manifest
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-from clinicflow.sources.schemas import TABLES, columns_of, schema_of
+from clinicflow.sources.schemas import PATIENT_SERVICE_DDL, TABLES, columns_of, schema_of
 
 
 def frame(spark, table: str, rows: list[dict]):
@@ -20,7 +20,7 @@ def frame(spark, table: str, rows: list[dict]):
 def duck(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
+    for t in [*TABLES, *PATIENT_SERVICE_DDL]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
