@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import string
+from bisect import bisect_left
 from collections import Counter
 
 import numpy as np
@@ -14,17 +16,21 @@ from clinicflow.llm.words import slices, with_columns
 
 KINDS = ("email", "ip", "card", "phone")
 
-#: Patterns whose matches count as personal data whatever the votes, if they pass their check.
+#: What stands before the @ of an e-mail address, and the pattern of what follows.
+LOCAL = string.ascii_letters + string.digits + "._%+-"
+DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+
+#: Patterns whose matches count as personal data whatever the votes, if they pass their check. None takes longer than in
+#: proportion to the text: a run of digits is tried from its start alone.
 STRICT = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 
 #: Wider patterns for what people write to the same end. A match is a candidate that the votes decide on.
 LOOSE = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+ ?(?:\[at\]|\(at\)) ?[A-Za-z0-9-]+(?:(?:\.| ?(?:\[dot\]|\(dot\)) ?)[A-Za-z0-9-]+)+", re.I),
+    "email": re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+ ?(?:\[at\]|\(at\)) ?[A-Za-z0-9-]+(?:(?:\.| ?(?:\[dot\]|\(dot\)) ?)[A-Za-z0-9-]+)+", re.I),
     "ip": re.compile(r"(?<![0-9A-Fa-f:])[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){7}(?![0-9A-Fa-f:])"),
     "card": re.compile(r"(?<![0-9./])[0-9]{4}([./])[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9./])"),
     "phone": re.compile(r"(?<![\w+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[-. ])[0-9]{3}[-. ][0-9]{4}(?![\w-]|\.[0-9])"),
@@ -58,7 +64,7 @@ def _passes(kind: str, value: str) -> bool:
     if kind == "email":
         return True
     if kind == "ip":
-        return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in value.split(".")) if "." in value else True
+        return all(len(p) <= 3 and int(p or 0) <= 255 for p in (x.lstrip("0") for x in value.split("."))) if "." in value else True
     digits = re.sub(r"[^0-9]", "", value)
     return 14 <= len(digits) <= 19 and luhn(digits) if kind == "card" else 10 <= len(digits) <= 15
 
@@ -80,18 +86,29 @@ def _votes(kind: str, text: str, start: int, end: int) -> tuple[int, ...]:
     return (1 if _passes(kind, value) else -1, known, near, alone)
 
 
+def _addresses(text: str):
+    """Spans of e-mail addresses, leftmost first and without overlap, found from each @ outwards."""
+    free, at = 0, text.find("@")  # free: where the next address may begin
+    while at >= 0:
+        start = free + len(text[free:at].rstrip(LOCAL))
+        free = at + 1
+        if start < at and (domain := DOMAIN.match(text, free)):
+            free = domain.end()
+            yield start, free
+        at = text.find("@", free)
+
+
 def find_spans(text: str):
     """Yield (kind, start, end, certain) for strict matches that pass their check and for candidates beside them."""
     for kind in KINDS:
         if not NEEDS[kind].search(text):
             continue
-        taken = []
-        for m in STRICT[kind].finditer(text):
-            if _passes(kind, m[0]):
-                taken.append(m.span())
-                yield kind, *m.span(), True
+        found = _addresses(text) if kind == "email" else (m.span() for m in STRICT[kind].finditer(text))
+        taken = [(a, b) for a, b in found if _passes(kind, text[a:b])]
+        yield from ((kind, a, b, True) for a, b in taken)
         for m in LOOSE[kind].finditer(text):
-            if all(m.end() <= a or b <= m.start() for a, b in taken):
+            after = bisect_left(taken, (m.end(),))  # the last certain span before the end of this one
+            if not after or taken[after - 1][1] <= m.start():
                 yield kind, *m.span(), False
 
 

@@ -13,15 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.llm.store import Shared
-from clinicflow.llm.tokenization import WORD, byte_letters
+from clinicflow.llm.tokenization import Known, byte_letters, pieces, piecewise
 from clinicflow.llm.words import slices, with_columns
 
-#: A word always begins at a space before a visible character, so a text can be cut there and each piece counted alone.
-_CUT = re.compile(r" (?=\S)")
-_DOUBLE = re.compile(r" \s")
-_KEPT = 1_000_000
-
-
 def merged_length(symbols: list[str], rank: dict[tuple[str, str], int]) -> int:
     """How many symbols are left once every pair that has a rank is merged, lowest rank first and leftmost among equals."""
     if len(symbols) > 100:
@@ -83,36 +77,20 @@ class TokenCounter:
 
     def reader(self):
         """A function that counts the tokens of a text and remembers pieces met before, up to a bounded number."""
-        words = _Known(self.word)
-        first, later = (_Known(lambda piece, sign=sign: sum(map(words.__getitem__, WORD.findall(sign + piece)))) for sign in ("", " "))
+        words = Known(self.word)
+        first, later = piecewise(lambda found: sum(map(words.__getitem__, found)))
 
         def count(text: str) -> int:
             if not text:
                 return 0
             if self.special and self.special.search(text):
                 return len(self.special.findall(text)) + sum(map(count, self.special.split(text)))
-            pieces = _CUT.split(text) if _DOUBLE.search(text) else text.split(" ")
-            return first[pieces[0]] + sum(map(later.__getitem__, pieces[1:]))
+            start, *rest = pieces(text)
+            return first[start] + sum(map(later.__getitem__, rest))
 
         return count
 
 
-class _Known(dict):
-    """Results of a function for short strings met before; emptied when it holds too many."""
-
-    def __init__(self, function):
-        super().__init__()
-        self.function = function
-
-    def __missing__(self, text: str) -> int:
-        n = self.function(text)
-        if len(text) < 64:
-            if len(self) >= _KEPT:
-                self.clear()
-            self[text] = n
-        return n
-
-
 @lru_cache(maxsize=4)
 def load_counter(path: str) -> TokenCounter:
     """Read a byte-level BPE tokenizer file (tokenizers library, JSON) and prove its whole-token strings."""

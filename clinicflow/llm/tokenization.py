@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from itertools import chain
 
 import numpy as np
@@ -88,20 +89,37 @@ class TokenAutomaton:
         return b"".join(map(self.labels.__getitem__, tokens)).decode("utf-8", "replace")
 
 
-class _Words(dict):
-    """Encodings of the words seen so far; emptied when it holds too many."""
+#: A word always begins at a space before a visible character, so a text can be cut there and each piece split alone.
+_CUT = re.compile(r" (?=\S)")
+_BLANKS = re.compile(r" \s")
+
+
+def pieces(text: str) -> list[str]:
+    """The text cut at such spaces, which are left out: all pieces but the first follow one."""
+    return _CUT.split(text) if _BLANKS.search(text) else text.split(" ")
 
-    def __init__(self, automaton: TokenAutomaton):
-        super().__init__()
-        self.automaton = automaton
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) > 300_000:
-            self.clear()
-        found = self[word] = self.automaton.encode_word(word.encode())
+class Known(dict):
+    """Results of a function for short strings met before; emptied when it holds a million."""
+
+    def __init__(self, function):
+        super().__init__()
+        self.function = function
+
+    def __missing__(self, text: str):
+        found = self.function(text)
+        if len(text) < 64:
+            if len(self) >= 1_000_000:
+                self.clear()
+            self[text] = found
         return found
 
 
+def piecewise(function) -> tuple[Known, Known]:
+    """A function of the list of words of a text, remembered for pieces at its start and for those after a space."""
+    return Known(lambda piece: function(WORD.findall(piece))), Known(lambda piece: function(WORD.findall(" " + piece)))
+
+
 def load_automaton(path: str) -> TokenAutomaton:
     """Compile the merges of a byte-level BPE tokenizer file (tokenizers library, JSON)."""
     with open(path, encoding="utf-8") as f:
@@ -130,22 +148,29 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text", t
     docs = docs.drop(tokens_col, *([decoded_col] if decoded_col else []))
     special = regex.compile("(" + "|".join(map(regex.escape, automaton.special)) + ")") if automaton.special else None
 
-    def tokens_of(text: str, words: _Words) -> np.ndarray:
-        parts = special.split(text) if special else [text]
-        own = words.automaton.special
-        ids = chain.from_iterable((own[p],) if i % 2 else chain.from_iterable(map(words.__getitem__, WORD.findall(p)))
-                                  for i, p in enumerate(parts))
-        return np.fromiter(ids, np.int32)
-
     def encode(batches):
-        words = _Words(shared.load())
+        automaton = shared.load()
+        words = Known(lambda word: automaton.encode_word(word.encode()))
+        first, later = piecewise(lambda found: tuple(chain.from_iterable(map(words.__getitem__, found))))
+
+        def tokens_of(text: str) -> np.ndarray:
+            ids = []
+            for i, part in enumerate(special.split(text) if special else [text]):
+                if i % 2:
+                    ids.append(automaton.special[part])
+                else:
+                    start, *rest = pieces(part)
+                    ids.extend(first[start])
+                    ids.extend(chain.from_iterable(map(later.__getitem__, rest)))
+            return np.array(ids, np.int32)
+
         for part in slices(batches, text_col):
-            ids = [tokens_of(t or "", words) for t in part[text_col].to_pylist()]
+            ids = [tokens_of(t or "") for t in part[text_col].to_pylist()]
             ends = np.cumsum([0, *map(len, ids)])
             flat = np.concatenate(ids)
             columns = [*part.columns, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))]
             if decoded_col:
-                columns.append(pa.array([words.automaton.decode(x.tolist()) for x in ids], pa.string()))
+                columns.append(pa.array([automaton.decode(x.tolist()) for x in ids], pa.string()))
             yield pa.RecordBatch.from_arrays(columns, names)
 
     names = [*docs.columns, tokens_col, *([decoded_col] if decoded_col else [])]

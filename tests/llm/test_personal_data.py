@@ -1,6 +1,8 @@
+import random
 import re
+import time
 
-from clinicflow.llm.personal_data import estimate_reliability, find_personal_data, luhn
+from clinicflow.llm.personal_data import estimate_reliability, find_personal_data, find_spans, luhn
 
 PATTERNS = [("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
             ("card", r"[0-9]([\x20-]?[0-9])+"), ("phone", r"\+[0-9][\x20().0-9-]+[0-9]")]
@@ -31,6 +33,26 @@ def test_certain_spans_equal_plain_patterns(spark, small_dir, odd_texts):
         assert [(x.kind, x.start, x.end) for x in r.personal_data if x.certain] == certain(r.text)
 
 
+def test_very_long_runs_end_in_seconds(spark):
+    # Made-up texts that patterns tried from every letter or digit would take hours for.
+    texts = ["0" * 5000 + ".1.1.1", "x" * 1_000_000 + " a@b.org", "a@" + "b" * 1_000_000, "@" * 300_000 + "a@b.c", "a@b" * 300_000 + ".org",
+             "7" * 1_000_000 + ".1", "+1" + " " * 500_000, "a@b.org " * 20_000 + "x [at] b.org " * 20_000]
+    begin = time.monotonic()
+    rows = find_personal_data(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")).collect()
+    assert time.monotonic() - begin < 60
+    found = {r.i: [(x.kind, x.start, x.end) for x in r.personal_data if x.certain] for r in rows}
+    assert found[0] == [("ip", 0, 5006)] and found[1] == [("email", 1_000_001, 1_000_008)] and found[2] == []
+    assert found[3] == [("email", 300_000, 300_005)] and found[4] == [("email", 899_996, 900_004)] and len(found[7]) == 20_000
+
+
+def test_random_addresses_equal_plain_patterns():
+    draw = random.Random(4)
+    for _ in range(30_000):
+        text = "".join(draw.choices("ab@@..-_ 1", k=draw.randint(3, 24)))
+        assert sorted((a, b) for k, a, b, sure in find_spans(text) if sure and k == "email") == \
+            [m.span() for m in re.finditer(PATTERNS[0][1], text)], text
+
+
 def test_votes_add_what_patterns_miss(spark):
     texts = [(t,) for t in MADE_UP * 5 + ["order 123 456 7890123", "a 555.123.45678"]]
     found = {r.text: [r.text[x.start:x.end] for x in r.personal_data if not x.certain]
