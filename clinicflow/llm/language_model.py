@@ -23,6 +23,8 @@ END, START = np.uint64(0x5BD1E995), np.uint64(0x1B873593)
 _STEP = np.uint64(0x9FB21C651E98DF25)
 CONTEXT_BITS = np.uint64(24)  # dropped from the hash of the word before
 CONTEXTS, WORDS, LARGE = range(3)
+#: What is kept of each of them, in 64 bits: common words occur billions of times.
+STORED = {CONTEXTS: dict.fromkeys(("total", "n1", "n2", "n3"), "<i8"), WORDS: dict.fromkeys(("total", "n1"), "<i8"), LARGE: {"total": "<i8"}}
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -102,11 +104,19 @@ def train_language_model(docs: DataFrame, text_col: str = "text") -> LanguageMod
         if held:
             yield flush()
 
+    def summed_up(held):
+        key, context, n = (np.concatenate(x) for x in zip(*held))
+        one = np.ones_like(n)
+        word = (key.view(np.uint64) - context.view(np.uint64) * _STEP).view(np.int64)
+        yield _sums(CONTEXTS, *_summed(context, n, one * (n == 1), one * (n == 2), one * (n > 2)))
+        yield _sums(WORDS, *_summed(word, n, one, 0 * n, 0 * n))
+        yield _sums(LARGE, key[n > 254], n[n > 254], *[n[n > 254]] * 3)
+
     def write(batches):
         """Sum the counts of equal keys, which come in order, keep them as a part of the store, and sum up by word."""
         os.makedirs(folder, exist_ok=True)
         path, first, rows, rest = f"{folder}/{uuid.uuid4().hex}", None, 0, None
-        frequency = np.zeros(5, np.int64)
+        frequency, held, size = np.zeros(5, np.int64), [], 0
         with open(f"{path}.key", "wb") as keys, open(f"{path}.n", "wb") as counts:
             for batch in _with_last(batches):
                 key, context, n = rest or (np.zeros(0, np.int64),) * 3
@@ -126,11 +136,13 @@ def train_language_model(docs: DataFrame, text_col: str = "text") -> LanguageMod
                 keys.write(key.tobytes())
                 counts.write(np.minimum(n, 255).astype(np.uint8).tobytes())
                 frequency += np.bincount(np.minimum(n, 5) - 1, minlength=5)
-                one = np.ones_like(n)
-                word = (key.view(np.uint64) - context.view(np.uint64) * _STEP).view(np.int64)
-                yield _sums(CONTEXTS, *_summed(context, n, one * (n == 1), one * (n == 2), one * (n > 2)))
-                yield _sums(WORDS, *_summed(word, n, one, 0 * n, 0 * n))
-                yield _sums(LARGE, key[n > 254], n[n > 254], *[n[n > 254]] * 3)
+                held.append((key, context, n))
+                size += len(key)
+                if size > 2_000_000:  # a word comes once per so many pairs
+                    yield from summed_up(held)
+                    held, size = [], 0
+        if held:
+            yield from summed_up(held)
         if rows:
             yield pa.RecordBatch.from_pydict({"kind": pa.array([-1], pa.int32()), "key": [first], "total": [rows], **{f"n{i}": [int(frequency[i - 1])] for i in (1, 2, 3)},
                                               "path": [f"{path} {frequency[3]}"]})
@@ -141,16 +153,16 @@ def train_language_model(docs: DataFrame, text_col: str = "text") -> LanguageMod
         write, "kind int, key long, total long, n1 long, n2 long, n3 long, path string")
     columns = ("total", "n1", "n2", "n3")
     table = f"{folder}-sums"
-    (sums.groupBy("kind", "key", "path").agg(*(F.sum(c).alias(c) for c in columns)).write.partitionBy("kind").parquet(table))
-    sums = spark.read.schema("key long, path string, total long, n1 long, n2 long, n3 long, kind int").parquet(table)
+    # A task that runs again writes its part under another name, but reports it under the same first key: one name stays.
+    sums.groupBy("kind", "key").agg(*(F.sum(c).alias(c) for c in columns), F.max("path").alias("path")).write.partitionBy("kind").parquet(table)
+    sums = spark.read.schema("key long, total long, n1 long, n2 long, n3 long, path string, kind int").parquet(table)
     files = sums.where("kind = -1").collect()
     store = SortedStore([(r.key, r.total, r.path.split(" ")[0]) for r in files], {"key": "<i8", "n": "u1"})
     of_counts = [sum(r[f"n{i}"] for r in files) for i in (1, 2, 3)] + [sum(int(r.path.split(" ")[1]) for r in files)]
     words = sums.where(F.col("kind") == WORDS)
     total = words.agg(F.sum("total"), F.count("*"), F.sum("n1"), *(F.count_if(F.col("n1") == i) for i in (1, 2, 3, 4)), F.count_if(F.col("n1") > 2)).first()
     followed = _discounts(list(total[3:7]))
-    return LanguageModel(store, [write_store(sums.where(F.col("kind") == k), dict.fromkeys(columns[:2] if k else columns, "<i4" if k != LARGE else "<i8"))
-                                 for k in (CONTEXTS, WORDS, LARGE)],
+    return LanguageModel(store, [write_store(sums.where(F.col("kind") == k), stored) for k, stored in STORED.items()],
                          total[0] or 0, total[1], total[2] or 0, (_discounts(of_counts), followed),
                          followed[1] * total[3] + followed[2] * total[4] + followed[3] * total[7])
 

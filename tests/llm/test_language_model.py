@@ -5,7 +5,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from clinicflow.llm.language_model import score_texts, text_scores, train_language_model
+from clinicflow.llm.language_model import STORED, score_texts, text_scores, train_language_model
+from clinicflow.llm.store import write_store
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -82,3 +83,10 @@ def test_empty_training(spark):
     model = train_language_model(spark.createDataFrame([], "text string"))
     row = score_texts(spark.createDataFrame([("a b",)], "text string"), model).first()
     assert (row.n_tokens, row.n_known, row.base_score, row.score) == (3, 0, 0.0, 0.0)
+
+
+def test_words_that_occur_billions_of_times(spark):
+    for stored in STORED.values():
+        row = spark.createDataFrame([(7, *[3_000_000_000] * 4)], "key long, total long, n1 long, n2 long, n3 long")
+        there, *found = write_store(row, stored).find(np.array([7, 8], np.uint64), *stored)
+        assert there.tolist() == [True, False] and all(values.tolist() == [3_000_000_000, 0] for values in found)
