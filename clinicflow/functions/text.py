@@ -42,7 +42,10 @@ def _spelled_out(col: Column) -> Column:
         return F.when(c.between("가", "힣"), F.concat(F.get(lead, F.floor(n / 588).cast("int")),
                                                     F.get(vowel, F.floor(n % 588 / 28).cast("int")), F.get(tail, n % 28))).otherwise(c)
 
-    return F.when(col.rlike("[가-힣]"), F.array_join(F.transform(F.split(col, ""), letters), "")).otherwise(col)
+    def spelled(c: Column) -> Column:
+        return F.when(c.rlike("[가-힣]"), F.array_join(F.transform(F.split(c, ""), letters), "")).otherwise(c)
+
+    return F.transform(F.array(col), spelled)[0]  # the text is folded once, though it is used three times
 
 
 def strip_accents(col: Column) -> Column:

@@ -27,19 +27,19 @@ def appointment_changes(before: DataFrame, after: DataFrame, start_seq: int, as_
     A row is an update when any column differs, NULLs compared as values. ``seq`` numbers
     the events start_seq, start_seq + 1, ... by increasing ``rdv_id``.
     """
-    cols = [c for c in after.columns]
-    b = before.select(F.col("id").alias("_bid"), F.struct(*[F.col(c) for c in cols]).alias("_b"),
-                      F.col("statut").alias("old_statut"), F.col("confirmation_patient").alias("old_confirmation"))
-    a = after.select(*cols, F.struct(*[F.col(c) for c in cols]).alias("_a"))
-    joined = a.join(b, F.col("id") == F.col("_bid"), "left")
-    events = (joined.where(F.col("_bid").isNull() | ~F.col("_a").eqNullSafe(F.col("_b")))
+    # Beside status and answer, only a fingerprint of the other columns crosses the join.
+    others = [c for c in after.columns if c not in ("id", "statut", "confirmation_patient")]
+    mark = F.xxhash64(*others, *[F.col(c).isNull() for c in others]).alias("_mark")
+    b = before.select(F.col("id").alias("_bid"), mark.alias("_was"), F.col("statut").alias("old_statut"),
+                      F.col("confirmation_patient").alias("old_confirmation"))
+    a = after.select("id", "patient_id", "medecin_id", "creneau_id", F.col("statut").alias("new_statut"),
+                     F.col("confirmation_patient").alias("new_confirmation"), mark)
+    same = (F.col("_mark") == F.col("_was")) & F.col("new_statut").eqNullSafe(F.col("old_statut")) \
+        & F.col("new_confirmation").eqNullSafe(F.col("old_confirmation"))
+    events = (a.join(b, F.col("id") == F.col("_bid"), "left").where(F.col("_bid").isNull() | ~same)
               .select(F.when(F.col("_bid").isNull(), F.lit("insert")).otherwise(F.lit("update")).alias("op"),
-                      F.col("id").alias("rdv_id"), "patient_id", "medecin_id", "creneau_id",
-                      F.when(F.col("_bid").isNotNull(), F.col("old_statut")).alias("old_statut"),
-                      F.col("statut").alias("new_statut"),
-                      F.when(F.col("_bid").isNotNull(), F.col("old_confirmation")).alias("old_confirmation"),
-                      F.col("confirmation_patient").alias("new_confirmation"),
-                      as_of_lit(as_of).alias("changed_at")))
+                      F.col("id").alias("rdv_id"), "patient_id", "medecin_id", "creneau_id", "old_statut", "new_statut",
+                      "old_confirmation", "new_confirmation", as_of_lit(as_of).alias("changed_at")))
     numbered = assign_dense_ids(events, ["rdv_id"], start_seq, name="seq")
     return numbered.select(*CHANGE_COLUMNS)
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clinicflow import DEFAULT_AS_OF
 from clinicflow.operators import analytics, bookings, deletes, state
@@ -118,7 +117,6 @@ def run_replace_accounts(t: Tables, requests: DataFrame, out_root: str, as_of: s
     taken before any delete, so a later run never hands out an id again."""
     start = id_high_water(t, out_root) + 1
     report, nxt = deletes.replace_accounts(t, requests, start, as_of)
-    nxt = {k: v.checkpoint(eager=True) for k, v in nxt.items()}
-    top = nxt["utilisateurs"].agg(F.max("id")).first()[0] or 0
-    return publish_snapshot(t.spark, out_root, {**nxt, "replace_report": report},
-                            {"max_user_id": max(int(top), start - 1)})
+    report = report.checkpoint(eager=True)
+    added = report.where("outcome = 'replaced'").count()  # each got the next id
+    return publish_snapshot(t.spark, out_root, {**nxt, "replace_report": report}, {"max_user_id": start - 1 + added})

@@ -7,11 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.operators import integrity
+from clinicflow.operators import constraints, integrity
 from clinicflow.session import new_run_dir
 from clinicflow.sources.footers import file_problems
 from clinicflow.sources.schemas import COLUMN_RULES, TABLES, schema_of
-from clinicflow.sources.snapshots import exists, publish_snapshot, write_table, write_text
+from clinicflow.sources.snapshots import exists, publish_snapshot, read_published, write_table, write_text
 from clinicflow.sources.tables import Tables, table_path
 
 
@@ -78,7 +78,9 @@ def run_integrity(t: Tables, out_root: str) -> DataFrame:
         written[name] = spark.read.parquet(path)
         if name != "other_violation":
             summaries.append(integrity.summarize_findings(written[name], name))
-    flagged_ids = reduce(DataFrame.unionByName, [d.select("table_name", "id") for d in written.values()]).distinct()
+    flagged = reduce(DataFrame.unionByName, [d.select("table_name", "id") for d in written.values()]).distinct()
+    flagged.write.mode("errorifexists").partitionBy("table_name").parquet(f"{out_root}/flagged")
+    flagged_ids = spark.read.schema("id long, table_name string").parquet(f"{out_root}/flagged")
     for name in CHECKED_TABLES:
         # One pass per table: rows land under flagged=true or flagged=false.
         key = "request_seq" if name == "demandes_rdv" else "id"
@@ -128,6 +130,17 @@ def typed_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(accepted, "table_name string, n_rows bigint, n_columns int")
 
 
+def run_constrained_load(t: Tables, out_root: str) -> DataFrame:
+    """Publish every table without the rows that its rules forbid, and these apart as ``rejected_rows``, which is returned."""
+    accepted, rejected = constraints.constrained_load(t)
+    publish_snapshot(t.spark, out_root, {**accepted, "rejected_rows": rejected})
+    return read_published(t.spark, out_root, "rejected_rows")
+
+
+def constrained_load(spark: SparkSession, root: str) -> DataFrame:
+    return run_constrained_load(Tables(spark, root), new_run_dir(spark, "constrained_load"))
+
+
 ORPHAN_ROWS_SQL = """
 SELECT DISTINCT * FROM (
   SELECT 'medecins' AS table_name, id, 'utilisateur_id' AS column_name, utilisateur_id AS value FROM medecins

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import secrets
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clinicflow import DEFAULT_AS_OF
-from clinicflow.operators import accounts, delays, forecast, history, records, waiting
+from clinicflow.operators import accounts, delays, forecast, history, protected, records, waiting
 from clinicflow.session import new_run_dir, work_dir
 from clinicflow.sources.ids import assign_dense_ids, max_id
-from clinicflow.sources.schemas import columns_of
+from clinicflow.sources.schemas import PATIENT_SERVICE_DDL, TABLE_DDL, columns_of
 from clinicflow.sources.snapshots import publish_snapshot, read_manifest, read_published
 from clinicflow.sources.tables import Tables, published_tables
 
@@ -92,6 +96,30 @@ def personal_data_export(spark: SparkSession, root: str) -> DataFrame:
     return records.personal_data(Tables(spark, root))
 
 
+def protected_visit_statistics(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    t = Tables(spark, root)
+    return protected.protected_visit_statistics(t["fiches_consultation"], t["medecins"], t["utilisateurs"], k)
+
+
+def run_pseudonymized_copy(t: Tables, out_root: str, key: str | None = None) -> DataFrame:
+    """Publish a copy of all tables without personal details. The secret key decides the new ids: give the same one to make
+    later copies that fit this one. Without it a new key is drawn and forgotten; it is never written. Returns rows and persons per table."""
+    key = key or secrets.token_hex(32)
+    names = [*TABLE_DDL, *PATIENT_SERVICE_DDL]
+    publish_snapshot(t.spark, out_root, {n: protected.pseudonymized(t[n], n, key) for n in names})
+    counts = []
+    for name in names:
+        person = protected.person_column(name)
+        persons = F.count_distinct(person) if person else F.lit(0)
+        counts.append(read_published(t.spark, out_root, name).agg(F.count(F.lit(1)).alias("n_rows"), persons.cast("bigint").alias("n_persons"))
+                      .select(F.lit(name).alias("table_name"), "n_rows", "n_persons"))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def pseudonymized_copy(spark: SparkSession, root: str) -> DataFrame:
+    return run_pseudonymized_copy(Tables(spark, root), new_run_dir(spark, "pseudonymized_copy"))
+
+
 def run_demand_forecast(t: Tables, out: str, from_week: str) -> DataFrame:
     """Train on all appointments dated before the Monday ``from_week``, save the model as the table ``out``/model, and
     forecast with what was saved. ``forecast.forecast_demand`` gives later weeks from the same model."""

@@ -6,8 +6,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from clinicflow.operators import accounts, forecast, history, records
-from clinicflow.plans import bookings, patients
+from clinicflow.operators import accounts, forecast, history, protected, records
+from clinicflow.plans import bookings, integrity, patients
 from clinicflow.sources.ids import rank_in_groups
 from clinicflow.sources.schemas import PATIENT_SERVICE_DDL, TABLES
 from clinicflow.sources.tables import Tables, published_tables
@@ -214,3 +214,64 @@ def test_forecast_sees_no_later_appointment(spark):
     demand = forecast.weekly_demand(t["rendez_vous"], t["creneaux"], t["medecins"], "2025-08-04")
     assert [(r.specialty_key, r.week.day, r.n) for r in demand.orderBy("week").collect()] == [
         ("cardiologie", 7, 3), ("cardiologie", 14, 0), ("cardiologie", 21, 0), ("cardiologie", 28, 5)]
+
+
+def test_statistics_hide_small_groups(spark):
+    people = [{"id": i, "genre": "femme" if i < 12 else "homme", "date_naissance": d("1985-02-01") if i != 3 else None} for i in range(1, 18)]
+    notes = [{"id": i, "patient_id": p, "medecin_id": m, "date_consultation": ts("2025-03-05")}
+             for i, (p, m) in enumerate([*((p, 1) for p in range(1, 18)), (1, 1), (2, 2), (99, 3)])]
+    t = tables(spark, utilisateurs=people, medecins=[{"id": 1, "specialite": " Cardiologie "}, {"id": 2, "specialite": "Autre"}],
+               fiches_consultation=notes + notes[:4])
+    run = lambda k: sorted(map(tuple, protected.protected_visit_statistics(t["fiches_consultation"], t["medecins"], t["utilisateurs"], k).collect()))
+    assert run(10) == [("cardiologie", "2025-03", "1980", "femme", 11, 10)]  # nine others are too few even together
+    assert run(8) == [("*", "*", "*", "*", 9, 9)] + run(10)
+    assert run(1)[0] == ("autre", "2025-03", "1980", "femme", 1, 1) and sum(r[4] for r in run(1)) == 20
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_statistics_count_every_visit_of_large_groups(spark, request, folder):
+    t = Tables(spark, request.getfixturevalue(folder))
+    cells = protected.protected_visit_statistics(t["fiches_consultation"], t["medecins"], t["utilisateurs"], 10).collect()
+    visits = t["fiches_consultation"].select("id").distinct().count()
+    assert all(r.n_patients >= 10 for r in cells) and visits - 300 < sum(r.n_visits for r in cells) <= visits
+
+
+def test_pseudonyms_keep_links_and_tell_nothing(spark, odd_dir, scratch):
+    base = Tables(spark, odd_dir)
+    counts = {r.table_name: r for r in patients.run_pseudonymized_copy(base, scratch, "a key").collect()}
+    copy = published_tables(spark, scratch, odd_dir)
+    assert set(counts) == {*TABLES, *PATIENT_SERVICE_DDL}
+    for name, r in counts.items():
+        assert r.n_rows == base[name].count() and copy[name].dtypes == base[name].dtypes
+        assert copy[name].distinct().count() == base[name].distinct().count() or name == "receipts"
+    for child, column, parent in (("rendez_vous", "creneau_id", "creneaux"), ("avis", "patient_id", "utilisateurs"), ("receipts", "rdv_id", "rendez_vous")):
+        sizes = [t[child].join(t[parent].select(F.col("id").alias(column)), column).count() for t in (base, copy)]
+        assert sizes[0] == sizes[1] > 0
+    old, new = ([r for r in t["utilisateurs"].collect()] for t in (base, copy))
+    secrets_before = {v for r in old for v in (r.prenom, r.nom, r.email, r.telephone, r.mot_de_passe) if v}
+    assert not secrets_before & {v for r in new for v in r if isinstance(v, str)}
+    assert not {r.id for r in old} & {r.id for r in new}
+    again = protected.pseudonymized(base["avis"], "avis", "another key").select("id")
+    assert again.join(copy["avis"], "id").isEmpty()
+
+
+def test_load_rejects_what_the_rules_forbid(spark, scratch):
+    user = {"role": "patient", "prenom": "A", "nom": "B", "mot_de_passe": "x"}
+    t = tables(
+        spark, utilisateurs=[{"id": 1, "email": "a@example.org", **user}, {"id": 2, "email": "A@example.org ", **user}, {"id": 3, "email": None, **user},
+                             {"id": 4, "email": "d@example.org", **user}, {"id": 5, "email": "e@example.org", **user}],
+        # 11 shares its account with 10 and so holds no licence number, which 12 may then use.
+        medecins=[{"id": 10, "utilisateur_id": 1, "specialite": "x", "numero_ordre": "N1"}, {"id": 11, "utilisateur_id": 1, "specialite": "x", "numero_ordre": "N2"},
+                  {"id": 12, "utilisateur_id": 4, "specialite": "x", "numero_ordre": "n2 "}, {"id": 13, "utilisateur_id": 5, "specialite": "x", "numero_ordre": "N2"},
+                  {"id": 14, "utilisateur_id": 2, "specialite": "x"}],
+        creneaux=[{"id": 20, "medecin_id": 11, "date_creneau": d("2025-01-01"), "heure_debut": 0, "heure_fin": 1}],
+        dossiers_medicaux=[{"id": 30, "patient_id": 1}, {"id": 31, "patient_id": 1}, {"id": 31, "patient_id": 1}])
+    rows = integrity.run_constrained_load(t, scratch).collect()
+    assert sorted(map(tuple, rows)) == [("creneaux", 20, "link"), ("dossiers_medicaux", 31, "key"), ("medecins", 11, "key"), ("medecins", 13, "key"),
+                                        ("medecins", 14, "link"), ("utilisateurs", 2, "key"), ("utilisateurs", 3, "column")]
+
+
+def test_loading_accepted_rows_again_rejects_none(spark, odd_dir, scratch):
+    first = integrity.run_constrained_load(Tables(spark, odd_dir), scratch)
+    assert first.count() == first.select("table_name", "id").distinct().count() > 0
+    assert integrity.run_constrained_load(published_tables(spark, scratch, odd_dir), scratch).count() == 0
