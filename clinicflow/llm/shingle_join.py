@@ -39,8 +39,9 @@ def counted(tokens: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([(tokens >> _SHIFT).view(np.int64)], ["key"])
 
 
-def signatures(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two sets share at least one if their similarity reaches percent / 100.
+def signatures(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of which two sets share at least one if their similarity reaches percent / 100; and for each key, how many of
+    the set's tokens another set surely lacks if this is the first key that both share.
 
     Tokens stand in one order for all sets: rare ones first, then frequent ones, each by hash. A partner may lack `lost`
     of a set's tokens. If there are more rare tokens than that, the first lost + 1 are keys by themselves: a partner has
@@ -48,27 +49,31 @@ def signatures(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.nda
     which fall into bins; within a bin only pairs are keys. A partner must lack all but one token of each bin to share no
     pair, so the prefix ends where that takes more than `lost` tokens. Bins depend on the size of the set, and a set has
     keys for the sizes of all its possible partners.
+
+    Sets that first meet at a key share no rare token before it, and at most one frequent token of each bin.
     """
     n = len(tokens)
     lost = n - -(-percent * n // 100)
     if 100 * n // percent == n:  # a larger set is too large and a smaller one too small: only an equal set would do
-        return tokens[:0]
+        return tokens[:0], np.zeros(0, np.int64)
     rare = tokens[~frequent]
     if len(rare) > lost:
-        return rare[:lost + 1]
-    keys, common = [rare], tokens[frequent]
+        return rare[:lost + 1], np.arange(lost + 1)
+    keys, lacking, common = [rare], [np.arange(len(rare))], tokens[frequent]
     for level in range((-(-percent * n // 100)).bit_length(), (100 * n // percent).bit_length() + 1):
         bins = (common >> np.uint64(7)) % np.uint64(max(1, (1 << level - 1) // 4))
         again = np.zeros(len(common), bool)  # tokens that are not the first of their bin
         again[np.setdiff1d(np.arange(len(common)), np.unique(bins, return_index=True)[1])] = True
-        end = int(np.searchsorted(np.cumsum(again), lost + 1 - len(rare))) + 1
-        bins, prefix = bins[:end], common[:end]
+        again = np.cumsum(again)
+        end = int(np.searchsorted(again, lost + 1 - len(rare))) + 1
+        bins = bins[:end]
         order = np.argsort(bins, kind="stable")
-        for group in np.split(prefix[order], np.flatnonzero(np.diff(bins[order])) + 1):
+        for group in np.split(order, np.flatnonzero(np.diff(bins[order])) + 1):
             if len(group) > 1:
-                x, y = np.array(list(combinations(group.tolist(), 2)), np.uint64).T
-                keys.append(w.mix(x * np.uint64(3) + w.mix(y + np.uint64(level))))
-    return np.concatenate(keys)
+                x, y = np.array(list(combinations(group.tolist(), 2))).T
+                keys.append(w.mix(common[x] * np.uint64(3) + w.mix(common[y] + np.uint64(level))))
+                lacking.append(len(rare) + again[y] - 1)
+    return np.concatenate(keys), np.concatenate(lacking)
 
 
 def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 80,
@@ -139,14 +144,18 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             flat = np.concatenate(sets) >> _SHIFT
             flat = in_first.find(flat)[0] | in_rest.find(flat)[0]
             ends = np.cumsum([len(s) for s in sets])
-            keys = [signatures(s, flat[e - len(s):e], percent) for s, e in zip(sets, ends)]
+            keys, lacking = zip(*(signatures(s, flat[e - len(s):e], percent) for s, e in zip(sets, ends)))
             lengths = [len(k) for k in keys]
             grouped, group = groups.find(ids, "component")
             yield pa.RecordBatch.from_arrays([np.concatenate(keys).view(np.int64), np.repeat(ids, lengths), np.repeat(np.where(grouped, group, ids), lengths),
-                                              np.repeat([len(s) for s in sets], lengths).astype(np.int32)], ["key", "id", "of", "n"])
-
-    signed = docs.mapInArrow(sign, "key long, id long, of long, n int")
-    near = F.expr(f"l.key = r.key and l.of < r.of and 100 * l.n >= {percent} * r.n and 100 * r.n >= {percent} * l.n")
+                                              np.repeat([len(s) for s in sets], lengths).astype(np.int32), np.concatenate(lacking).astype(np.int32)],
+                                             ["key", "id", "of", "n", "lacking"])
+
+    signed = docs.mapInArrow(sign, "key long, id long, of long, n int, lacking int")
+    # What the two sets lack of each other bounds their similarity. That rules out most sets which a common passage brings
+    # together; similar ones pass at the first key that they share.
+    near = F.expr(f"l.key = r.key and l.of < r.of and 100 * l.n >= {percent} * r.n and 100 * r.n >= {percent} * l.n "
+                  f"and {100 + percent} * (l.lacking + r.lacking) <= {100 - percent} * (l.n + r.n)")
     pairs = signed.alias("l").join(signed.alias("r"), near).select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
     links = links.union(_verified(docs, pairs, shingle, percent))
     found = members.join(components(links).withColumnRenamed("id", "first"), "first", "left")
