@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.llm import words as w
 from clinicflow.llm.components import components
-from clinicflow.llm.store import SortedStore, write_store, written
+from clinicflow.llm.store import SortedStore, Temporary, write_store, written
 
 #: Bits of a shingle's hash by which its documents are counted.
 COUNTED_BITS = 40
@@ -88,6 +88,7 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     many documents meet at one key, but not what is found. Rows without an id are left out; equal ids count as one
     document, of which one text counts.
     """
+    steps = Temporary()
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where("id is not null")
 
     def measure(batches):
@@ -99,10 +100,10 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                                               pa.array(x.view(np.int64)), pa.array(y.view(np.int64))], ["id", "n", "x", "y"])
 
     sizes = written(docs.mapInArrow(measure, "id long, n long, x long, y long").groupBy("id").agg(F.min_by(F.struct("n", "x", "y"), F.struct("n", "x", "y")).alias("s"))
-                    .select("id", "s.*"), "sizes")
+                    .select("id", "s.*"), "sizes", steps)
     classes = sizes.where("n > 0").groupBy("n", "x", "y").agg(F.min("id").alias("first"))
     members = written(sizes.join(classes, ["n", "x", "y"], "left").select("id", "n", F.coalesce("first", "id").alias("first")), "members")
-    copies = write_store(members.where("id != first").select(F.col("id").alias("key")))
+    copies = write_store(members.where("id != first").select(F.col("id").alias("key")), temporary=steps)
 
     def of_classes(batches):
         """The ids and sets of one document of each class."""
@@ -124,7 +125,7 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                                           for s, e, x in zip(sets, ends, often)]))
 
     def common(count) -> SortedStore:
-        return write_store(docs.mapInArrow(count, "key long").groupBy("key").count().where(F.col("count") > frequent).select("key"))
+        return write_store(docs.mapInArrow(count, "key long").groupBy("key").count().where(F.col("count") > frequent).select("key"), temporary=steps)
 
     in_first = common(count_first)
     in_rest = common(count_rest)
@@ -134,10 +135,10 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             keys = [s[:3] for s in sets]
             yield pa.RecordBatch.from_arrays([np.concatenate(keys).view(np.int64), np.repeat(ids, [len(k) for k in keys])], ["key", "id"])
 
-    low = written(docs.mapInArrow(lowest, "key long, id long"), "lowest")
+    low = written(docs.mapInArrow(lowest, "key long, id long"), "lowest", steps)
     near_first = low.join(low.groupBy("key").agg(F.min("id").alias("a")), "key").where("a < id").select("a", F.col("id").alias("b")).distinct()
     links = _verified(docs, near_first, shingle, percent)
-    groups = write_store(components(links).select(F.col("id").alias("key"), "component"), {"component": "<i8"})
+    groups = write_store(components(links).select(F.col("id").alias("key"), "component"), {"component": "<i8"}, temporary=steps)
 
     def sign(batches):
         for ids, sets in of_classes(batches):
@@ -159,13 +160,15 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     pairs = signed.alias("l").join(signed.alias("r"), near).select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
     links = links.union(_verified(docs, pairs, shingle, percent))
     found = members.join(components(links).withColumnRenamed("id", "first"), "first", "left")
+    steps.remove()
     return found.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "first").alias("component_id"))
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose whole sets are similar enough."""
-    pairs = written(pairs, "pairs")
-    wanted = write_store(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
+    steps = Temporary()
+    pairs = written(pairs, "pairs", steps)
+    wanted = write_store(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), temporary=steps)
 
     def keep_sets(batches):
         for part in w.slices(batches, "text"):
@@ -173,9 +176,11 @@ def _verified(docs: DataFrame, pairs: DataFrame, shingle: int, percent: int) ->
             if part.num_rows:
                 yield pa.RecordBatch.from_arrays([part["id"], pa.array([s.tobytes() for s in shingle_sets(part["text"], shingle)], pa.binary())], ["key", "tokens"])
 
-    sets = write_store(docs.mapInArrow(keep_sets, "key long, tokens binary"), lists={"tokens": "<u8"})
+    sets = write_store(docs.mapInArrow(keep_sets, "key long, tokens binary"), lists={"tokens": "<u8"}, temporary=steps)
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return written(pairs.repartition(tasks, "a", "b").mapInArrow(_verifier(sets, percent), "a long, b long"), "links")
+    links = written(pairs.repartition(tasks, "a", "b").mapInArrow(_verifier(sets, percent), "a long, b long"), "links")
+    steps.remove()
+    return links
 
 
 def _verifier(sets: SortedStore, percent: int):
