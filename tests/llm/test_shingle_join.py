@@ -1,10 +1,13 @@
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
+from clinicflow.llm import words as w
 from clinicflow.llm.components import components
-from clinicflow.llm.shingle_join import join_similar
+from clinicflow.llm.shingle_join import join_similar, shingle_sets
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -75,3 +78,15 @@ def test_components_of_chains_and_stars(spark):
     links = list(zip(chain, chain[1:])) + [(1000, i) for i in range(1001, 1050)] + [(7, 7), (5, 3)]
     found = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(200)} | {i: 1000 for i in range(1000, 1050)}
+
+
+def test_sets_of_a_large_batch_take_little_memory():
+    texts = pa.record_batch({"text": [" ".join(f"w{i * j % 9973}" for j in range(400)) for i in range(2000)]})
+    tracemalloc.start()
+    try:
+        for part in w.slices([texts], "text"):
+            shingle_sets(part["text"])
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 32_000_000
