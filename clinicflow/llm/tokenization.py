@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from itertools import chain
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from clinicflow.llm.store import Shared
 from clinicflow.llm.words import slices, with_columns
 
+#: How many words, and how many pieces of text, a task remembers the tokens of: together less than 100 MB.
+REMEMBERED = 250_000
 #: The split into words that byte-level BPE vocabularies of this family are made for.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                      r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
@@ -37,56 +39,84 @@ class TokenAutomaton:
     """
 
     def __init__(self, labels: dict[int, bytes], merges: list[tuple[int, int, int]], special: dict[str, int]):
-        self.labels, self.special = dict(labels) | {i: s.encode() for s, i in special.items()}, special
-        self.rank = {(u, v): r for r, (u, v, _) in enumerate(merges)}
-        never = len(merges)
-        # Parts at a token's right and left edge, each with the rank at which it goes up in a larger part.
-        self.right = {t: ((t, never),) for t in labels}
-        self.left = {t: ((t, never),) for t in labels}
-        self.arcs: dict[tuple[int, int], bool] = {}
+        known = labels | {i: s.encode() for s, i in special.items()}
+        self.labels, self.special = pa.array([known.get(i, b"") for i in range(max(known) + 1)], pa.large_binary()), special
+        self.rank = {u << 32 | v: r for r, (u, v, _) in enumerate(merges)}
+        # The part at each token's left and right edge, and the rank at which it went up in the token; -1 for single bytes.
+        self.left, self.right, self.made = (array("i", [-1]) * len(self.labels) for _ in range(3))
+        self.arcs: dict[int, bool] = {}
         reached = {t: len(b) == 1 for t, b in labels.items()}
         for r, (u, v, t) in enumerate(merges):
             reached[t] = reached[u] and reached[v] and self._merged_at(u, v) == r
-            self.right[t] = ((t, never), (v, r), *self.right[v][1:])
-            self.left[t] = ((t, never), (u, r), *self.left[u][1:])
+            self.left[t], self.right[t], self.made[t] = u, v, r
         self.ids = {b: t for t, b in labels.items() if reached[t]}
-        self.longest = max(map(len, self.ids))
+        self.longest: dict[bytes, int] = {}  # of the tokens that begin with these four bytes
+        for b in self.ids:
+            if len(b) > 3:
+                self.longest[b[:4]] = max(len(b), self.longest.get(b[:4], 0))
+        self.size, self.shorter = (array("i", [-1]) * len(self.labels) for _ in range(2))
+        for b, t in self.ids.items():
+            self.size[t] = len(b)
+            self.shorter[t] = self._longest_at(b[:-1], 0) if len(b) > 1 else -1
+
+    def _edge(self, parts: array, t: int) -> list[tuple[int, int]]:
+        """The token and the parts within parts at one of its edges, each with the rank at which it goes up in a larger part."""
+        found, until = [], len(self.rank)
+        while t >= 0:
+            found.append((t, until))
+            t, until = parts[t], self.made[t]
+        return found
 
     def _merged_at(self, s: int, t: int) -> int | None:
         """The rank of the first merge across the border between s and t, if any."""
-        found = [r for u, up in self.right[s] for v, until in self.left[t]
-                 if (r := self.rank.get((u, v))) is not None and r < up and r <= until]
+        after = self._edge(self.left, t)
+        found = [r for u, up in self._edge(self.right, s) for v, until in after
+                 if (r := self.rank.get(u << 32 | v)) is not None and r < up and r <= until]
         return min(found, default=None)
 
+    def _longest_at(self, word: bytes, start: int) -> int:
+        """The longest token that the word goes on with."""
+        for end in range(min(len(word), start + self.longest.get(word[start:start + 4], 3)), start, -1):
+            if (t := self.ids.get(word[start:end])) is not None:
+                return t
+        return -1
+
     def follows(self, s: int, t: int) -> bool:
         """Whether an arc leads from state s to state t."""
-        arc = self.arcs.get((s, t))
+        arc = self.arcs.get(s << 32 | t)
         if arc is None:
-            if len(self.arcs) > 1_000_000:  # a table of what has been asked for, dropped when large
+            if len(self.arcs) > 250_000:  # a table of what has been asked for, dropped when large
                 self.arcs.clear()
-            arc = self.arcs[s, t] = self._merged_at(s, t) is None
+            arc = self.arcs[s << 32 | t] = self._merged_at(s, t) is None
         return arc
 
     def encode_word(self, word: bytes) -> tuple[int, ...]:
         """The one path through the automaton whose labels spell the word."""
         if (whole := self.ids.get(word)) is not None:
             return (whole,)
-        n, ids, longest = len(word), self.ids, self.longest
-        state, came = [-1] * (n + 1), [0] * (n + 1)  # the state after each prefix is unique
-        for end in range(1, n + 1):
-            for start in range(max(0, end - longest), end):
-                t = ids.get(word[start:end])
-                if t is not None and (not start or self.follows(state[start], t)):
-                    state[end], came[end] = t, start
-                    break
-        path = []
-        while n:
-            path.append(state[n])
-            n = came[n]
-        return tuple(path[::-1])
-
-    def decode(self, tokens) -> str:
-        return b"".join(map(self.labels.__getitem__, tokens)).decode("utf-8", "replace")
+        # Longest tokens first. A prefix has one path only, so a place that no token leads on from is not tried again.
+        size, shorter = self.size, self.shorter
+        path, dead, start, t = [], set(), 0, self._longest_at(word, 0)
+        while start < len(word):
+            while t >= 0 and (start + size[t] in dead or path and not self.follows(path[-1], t)):
+                t = shorter[t]
+            if t >= 0:
+                path.append(t)
+                start += size[t]
+                t = self._longest_at(word, start)
+            else:
+                dead.add(start)
+                t = path.pop()
+                start -= size[t]
+                t = shorter[t]
+        return tuple(path)
+
+    def decode(self, tokens: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The texts whose tokens follow one another, text i's from ends[i] to ends[i + 1]."""
+        spelled = self.labels.take(pa.array(tokens))
+        offsets = np.frombuffer(spelled.buffers()[1], np.int64)[ends]
+        texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(offsets), spelled.buffers()[2]])
+        return texts.cast(pa.string())
 
 
 #: A word always begins at a space before a visible character, so a text can be cut there and each piece split alone.
@@ -100,24 +130,24 @@ def pieces(text: str) -> list[str]:
 
 
 class Known(dict):
-    """Results of a function for short strings met before; emptied when it holds a million."""
+    """Results of a function for short strings met before; emptied when it holds `most`."""
 
-    def __init__(self, function):
+    def __init__(self, function, most: int = 1_000_000):
         super().__init__()
-        self.function = function
+        self.function, self.most = function, most
 
     def __missing__(self, text: str):
         found = self.function(text)
         if len(text) < 64:
-            if len(self) >= 1_000_000:
+            if len(self) >= self.most:
                 self.clear()
             self[text] = found
         return found
 
 
-def piecewise(function) -> tuple[Known, Known]:
+def piecewise(function, most: int = 1_000_000) -> tuple[Known, Known]:
     """A function of the list of words of a text, remembered for pieces at its start and for those after a space."""
-    return Known(lambda piece: function(WORD.findall(piece))), Known(lambda piece: function(WORD.findall(" " + piece)))
+    return Known(lambda piece: function(WORD.findall(piece)), most), Known(lambda piece: function(WORD.findall(" " + piece)), most)
 
 
 def load_automaton(path: str) -> TokenAutomaton:
@@ -150,27 +180,28 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text", t
 
     def encode(batches):
         automaton = shared.load()
-        words = Known(lambda word: automaton.encode_word(word.encode()))
-        first, later = piecewise(lambda found: tuple(chain.from_iterable(map(words.__getitem__, found))))
+        # Token ids are kept as the bytes of 32-bit numbers, which take a fraction of the memory of Python's own.
+        words = Known(lambda word: array("i", automaton.encode_word(word.encode())).tobytes(), REMEMBERED)
+        first, later = piecewise(lambda found: b"".join(map(words.__getitem__, found)), REMEMBERED)
 
-        def tokens_of(text: str) -> np.ndarray:
+        def tokens_of(text: str) -> bytes:
             ids = []
             for i, part in enumerate(special.split(text) if special else [text]):
                 if i % 2:
-                    ids.append(automaton.special[part])
+                    ids.append(array("i", [automaton.special[part]]).tobytes())
                 else:
                     start, *rest = pieces(part)
-                    ids.extend(first[start])
-                    ids.extend(chain.from_iterable(map(later.__getitem__, rest)))
-            return np.array(ids, np.int32)
+                    ids.append(first[start])
+                    ids.extend(map(later.__getitem__, rest))
+            return b"".join(ids)
 
         for part in slices(batches, text_col):
             ids = [tokens_of(t or "") for t in part[text_col].to_pylist()]
-            ends = np.cumsum([0, *map(len, ids)])
-            flat = np.concatenate(ids)
+            ends = np.cumsum([0, *map(len, ids)]) // 4
+            flat = np.frombuffer(b"".join(ids), np.int32)
             columns = [*part.columns, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))]
             if decoded_col:
-                columns.append(pa.array([automaton.decode(x.tolist()) for x in ids], pa.string()))
+                columns.append(automaton.decode(flat, ends))
             yield pa.RecordBatch.from_arrays(columns, names)
 
     names = [*docs.columns, tokens_col, *([decoded_col] if decoded_col else [])]

@@ -1,5 +1,7 @@
 import os
+import pickle
 import random
+import tracemalloc
 
 import pytest
 from tokenizers import Tokenizer
@@ -45,3 +47,18 @@ def test_documents_equal_the_library(spark, small_dir, library):
 
 def test_empty_table(spark):
     assert encode_texts(spark.createDataFrame([], "text string"), PATH).count() == 0
+
+
+def test_a_task_stays_small_however_many_words_it_meets(library):
+    automaton, draw = load_automaton(PATH), random.Random(7)
+    assert len(pickle.dumps(automaton)) < 4_000_000
+    tracemalloc.start()
+    automaton = pickle.loads(pickle.dumps(automaton))
+    loaded = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert loaded < 25_000_000
+    # Made-up words of common syllables, whose longest first tokens often lead nowhere.
+    syllables = ["ein", "sch", "ver", "heit", "ung", "ü", "lich", "er", "ach", "ß", "tion", "eux"]
+    for _ in range(5000):
+        word = "".join(draw.choices(syllables, k=draw.randint(1, 9)))
+        assert list(automaton.encode_word(word.encode())) == library.encode(word, add_special_tokens=False).ids, word
