appointment_status_history: distribute the change feed once

Symptom: building the history shuffled about ten times the size of the change feed it read.
Evidence: the plan had 16 exchanges: events were moved by seq to drop copies, then again for each of two passes over neighbouring events, each with a summary and a join for all appointments.
Fix: events are distributed by appointment once, and copies, period starts and period ends are found there; only appointments with over 100,000 events are still cut into blocks, summarised and joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 447 -> 160 s, shuffle 1.28 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.22 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 176 -> 84 MB; at 6 GB of input CPU 1412 -> 351 s, shuffle 7.64 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.28 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 805 -> 302 MB; with hot keys, at 1 GB of input CPU 478 -> 219 s, shuffle 1.28 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.22 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 176 -> 84 MB.

@@ -11,21 +11,34 @@ from clinicflow.operators.skew import previous_in_blocks
 EVENT = ["rdv_id", "seq", "new_statut", "new_confirmation", "changed_at"]
 
 
-def status_history(changes: DataFrame) -> DataFrame:
+def busy_appointments(changes: DataFrame) -> list[int]:
+    """Appointments with so many events that they are cut into blocks of seq: those with over a tenth of ``SEQ_BLOCK``.
+
+    Events are counted by a sketch of fixed size, which finds every appointment that has 0.5 % of all events.
+    """
+    top = changes.agg(F.expr("approx_top_k(rdv_id, 500, 2000)").alias("top")).select(F.inline("top"))
+    return [r["item"] for r in top.where(F.col("item").isNotNull() & (F.col("count") > SEQ_BLOCK // 10)).collect()]
+
+
+def status_history(changes: DataFrame, busy: list[int] | None = None) -> DataFrame:
     """One row per appointment and period; the last one has no end.
 
     A period begins with the appointment's first event and with every event that changes the pair of status and answer.
-    Events count once and in order of seq alone. Neighbours are found in blocks of seq, never over a whole appointment.
+    Events count once and in order of seq alone. All steps share one distribution of the rows by appointment; the ``busy``
+    ones (found in ``changes`` if not given) are spread by blocks of seq, so that no task holds all their events.
     """
-    events = changes.select(*EVENT).dropDuplicates(["seq"]).withColumn("_b", F.floor(F.col("seq") / SEQ_BLOCK))
-    seen = previous_in_blocks(events, ["rdv_id"], "_b", ["seq"], ["seq", "new_statut", "new_confirmation"])
+    is_busy = F.col("rdv_id").isin(busy_appointments(changes) if busy is None else busy)
+    block = F.when(is_busy | F.col("rdv_id").isNull(), F.floor(F.col("seq") / SEQ_BLOCK)).otherwise(0)
+    # Rows that repeat a seq are copies, so they meet in the same appointment and block.
+    events = changes.select(*EVENT, block.alias("_b")).repartition("rdv_id", "_b").dropDuplicates(["rdv_id", "_b", "seq"])
+    seen = previous_in_blocks(events, ["rdv_id"], "_b", ["seq"], ["seq", "new_statut", "new_confirmation"], cut=is_busy)
     same = F.col("_prev_seq").isNotNull() & F.col("new_statut").eqNullSafe(F.col("_prev_new_statut")) \
         & F.col("new_confirmation").eqNullSafe(F.col("_prev_new_confirmation"))
-    starts = seen.where(~same).select(*EVENT, (-F.col("_b")).alias("_b"), (-F.col("seq")).alias("_back"))
-    ended = previous_in_blocks(starts, ["rdv_id"], "_b", ["_back"], ["changed_at"])  # backwards: the period after this one
+    starts = seen.where(~same).select(*EVENT, "_b")
+    ended = previous_in_blocks(starts, ["rdv_id"], "_b", ["seq"], ["changed_at"], cut=is_busy, following=True)
     return ended.select("rdv_id", F.col("seq").alias("first_seq"), F.col("new_statut").alias("statut"),
                         F.col("new_confirmation").alias("confirmation"), F.col("changed_at").alias("valid_from"),
-                        F.col("_prev_changed_at").alias("valid_to"))
+                        F.col("_next_changed_at").alias("valid_to"))
 
 
 def extend_status_history(history: DataFrame, later: DataFrame) -> DataFrame:
@@ -39,4 +52,4 @@ def extend_status_history(history: DataFrame, later: DataFrame) -> DataFrame:
                                     F.col("confirmation").alias("new_confirmation"), F.col("valid_from").alias("changed_at"))
     known = open_periods.select("rdv_id", F.col("first_seq").alias("_known"))
     new = later.select(*EVENT).join(known, "rdv_id", "left").where("_known is null or seq > _known").drop("_known")
-    return history.where("valid_to is not null").unionByName(status_history(as_events.unionByName(new)))
+    return history.where("valid_to is not null").unionByName(status_history(as_events.unionByName(new), busy_appointments(later)))

@@ -68,30 +68,36 @@ def epoch_seconds(date_col: str, secs_col: str) -> Column:
     return F.unix_date(F.col(date_col)).cast("long") * 86400 + F.col(secs_col).cast("long")
 
 
-def previous_in_blocks(df: DataFrame, keys: list[str], block: str, order: list[str], carry: list[str]) -> DataFrame:
+def previous_in_blocks(df: DataFrame, keys: list[str], block: str, order: list[str], carry: list[str],
+                       cut: Column | None = None, following: bool = False) -> DataFrame:
     """Add ``_prev_<c>`` for each column in ``carry``: its value on the previous row of the same key
-    in ``order`` (NULL on a key's first row), without a window over a whole key.
+    in ``order`` (NULL on a key's first row), without a window over a whole key. With ``following``
+    it is the next row's value instead, as ``_next_<c>``.
 
     Rows are ordered first by ``block`` (a coarse, monotone function of the order, such as the day
     or a range of sequence numbers) and then by ``order`` inside it. The lag is taken inside each
     (key, block); a block's first row takes the last row of the key's nearest earlier non-empty
     block, found over one summary row per (key, block). Both windows are bounded: by the rows of a
     block, and by the number of blocks of a key.
+
+    ``cut`` is a condition on the keys that have several blocks. Keys that don't meet it must have all
+    their rows in one block; they are neither summarised nor carried.
     """
+    shift, edge, prefix = (F.lead, F.min_by, "_next") if following else (F.lag, F.max_by, "_prev")
     w_local = Window.partitionBy(*keys, block).orderBy(*order)
     local = df
     for c in carry:
-        local = local.withColumn(f"_prev_{c}", F.lag(c).over(w_local))
-    local = local.withColumn("_first_in_block", F.row_number().over(w_local) == 1)
-    last = F.max_by(F.struct(*carry), F.struct(*order))
-    summary = df.groupBy(*keys, block).agg(last.alias("_last"))
+        local = local.withColumn(f"{prefix}_{c}", shift(c).over(w_local))
+    local = local.withColumn("_at_edge", shift(F.lit(True)).over(w_local).isNull())
+    nearest = edge(F.struct(*carry), F.struct(*order))
+    summary = (df if cut is None else df.where(cut)).groupBy(*keys, block).agg(nearest.alias("_nearest"))
     w_blocks = Window.partitionBy(*keys).orderBy(block)
-    carried = summary.withColumn("_carry", F.lag("_last").over(w_blocks)).drop("_last")
+    carried = summary.withColumn("_carry", shift("_nearest").over(w_blocks)).drop("_nearest")
     joined = local.join(carried, [*keys, block], "left")
     for c in carry:
-        joined = joined.withColumn(f"_prev_{c}", F.when(F.col("_first_in_block"), F.col(f"_carry.{c}"))
-                                   .otherwise(F.col(f"_prev_{c}")))
-    return joined.drop("_carry", "_first_in_block")
+        value = F.when(F.col("_at_edge"), F.col(f"_carry.{c}")).otherwise(F.col(f"{prefix}_{c}"))
+        joined = joined.withColumn(f"{prefix}_{c}", value)
+    return joined.drop("_carry", "_at_edge")
 
 
 def running_total_before(df: DataFrame, keys: list[str], block: str, order: list[str], value: str,

@@ -191,6 +191,22 @@ def test_history_periods_across_blocks(spark, monkeypatch):
         (1, "en_attente", None, 1, 9), (4, "confirme", None, 9, 8), (5, "confirme", "oui", 8, 10), (9, "en_attente", None, 10, None)]
 
 
+def test_history_moves_each_event_once(spark, small_dir):
+    plan = history.status_history(Tables(spark, small_dir)["rdv_changes"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "Join" not in plan
+
+
+@pytest.mark.parametrize("block", [3, 1_000_000])
+def test_history_of_odd_events(spark, monkeypatch, block):
+    monkeypatch.setattr(history, "SEQ_BLOCK", block)
+    events = [(1, 7, "confirme"), (2, 7, None), (2, 7, None), (4, 7, None), (8, 7, "confirme"), (5, None, "annule"), (7, None, "annule"), (3, 8, None)]
+    rows = [{"seq": s, "rdv_id": r, "op": "update", "new_statut": a, "changed_at": ts(f"2025-01-{s:02}")} for s, r, a in events]
+    got = {(r.rdv_id, r.first_seq, r.statut, r.valid_to and r.valid_to.day) for r in history.status_history(frame(spark, "rdv_changes", rows)).collect()}
+    unknown = {(None, 5, "annule", None)} | ({(None, 7, "annule", None)} if block == 3 else set())  # not carried from block to block
+    assert got == {(7, 1, "confirme", 2), (7, 2, None, 8), (7, 8, "confirme", None), (8, 3, None, None)} | unknown
+    assert history.status_history(frame(spark, "rdv_changes", [])).count() == 0
+
+
 def test_forecast_is_no_worse_than_repeating_the_last_week(spark, small_dir, scratch):
     larger = f"{os.path.dirname(small_dir)}/sf0.1"
     t, start = Tables(spark, larger), "2025-08-04"
