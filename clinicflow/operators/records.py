personal_data_export: drop repeated rows where they are gathered

Symptom: the export shuffled nearly four times the size of the tables it read.
Evidence: six tables were first distributed by id to drop copies and then again by person to gather them; these first exchanges carried 84 of 192 MB.
Fix: rows go to their person at once; copies share id and person, so they are dropped from the sorted list that is gathered there.
Effect: at 1 GB of input CPU 513 -> 346 s, shuffle 1.78 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 376 -> 378 MB; at 6 GB of input CPU 1230 -> 1012 s, shuffle 11.35 -> 6.41 GB, spill 0.00 -> 0.00 GB, read 2.54 -> 2.54 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 377 -> 391 s, shuffle 1.75 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.55 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -49,18 +49,25 @@ EXPORTED = {
 }
 
 
+def _first_of_each_id(rows: str) -> Column:
+    """The array column ``rows``, sorted by id, without the rows that repeat the id before them."""
+    return F.filter(rows, lambda row, i: (i == 0) | ~row["id"].eqNullSafe(F.get(F.col(rows), i - 1)["id"]))
+
+
 def personal_data(tables) -> DataFrame:
     """One nested document per account with everything that belongs to it; secrets never leave the table.
 
-    Each table is gathered per person on its own and joined once, so rows never multiply; repeated ids appear once.
+    Each table is gathered per person on its own and joined once, so rows never multiply; repeated ids appear once. Rows
+    that repeat an id are copies and belong to the same person, so they are dropped from what was gathered.
     """
     slots = tables["creneaux"].select(F.col("id").alias("creneau_id"), "date_creneau", "heure_debut").dropDuplicates(["creneau_id"])
     out = tables["utilisateurs"].select(F.col("id").alias("user_id"), *ACCOUNT_FIELDS)
     for name, (table, person, fields) in EXPORTED.items():
-        rows = tables[table].dropDuplicates(["id"])
+        rows = tables[table]
         if table == "rendez_vous":
             rows = rows.join(slots, "creneau_id", "left")
         gathered = rows.groupBy(F.col(person).alias("user_id")).agg(F.array_sort(F.collect_list(F.struct("id", *fields))).alias(name))
+        gathered = gathered.select("user_id", _first_of_each_id(name).alias(name))
         none = F.array().cast(gathered.schema[name].dataType)
         out = out.join(gathered, "user_id", "left").withColumn(name, F.coalesce(name, none))
     return out

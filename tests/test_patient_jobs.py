@@ -171,6 +171,21 @@ def test_export_of_one_person_as_json(spark, scratch):
     assert len(docs[1]["avis"]) == 1 and docs[2]["avis"] == [] and not any("secret" in line for line in lines)
 
 
+def test_export_moves_each_row_to_its_person_once(spark, small_dir):
+    plan = records.personal_data(Tables(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(id#" not in plan and plan.count("hashpartitioning(patient_id#") == 5
+
+
+def test_export_of_odd_rows(spark):
+    review = {"id": 5, "patient_id": 1, "medecin_id": 6, "note": 4, "commentaire": None}
+    t = tables(spark, utilisateurs=[{"id": 1, "prenom": "Ana"}, {"id": 1, "prenom": "Ana"}, {"id": 2}],
+               avis=[review, review, {**review, "id": 3}, {**review, "id": 4, "patient_id": None}],
+               notifications=[{"id": 5, "user_id": 1, "message": None}, {"id": 6, "user_id": 77}])
+    got = records.personal_data(t).orderBy("user_id").collect()
+    assert [(r.user_id, [a.id for a in r.avis], [n.id for n in r.notifications]) for r in got] == [(1, [3, 5], [5]), (1, [3, 5], [5]), (2, [], [])]
+    assert all(r[name] == [] for r in got for name in ("rendez_vous", "consultations", "dossiers", "attentes"))
+
+
 def test_history_extended_in_parts_equals_the_whole(spark, odd_dir, scratch):
     changes = Tables(spark, odd_dir)["rdv_changes"]
     a, b = changes.approxQuantile("seq", [0.3, 0.7], 0.01)
