@@ -6,18 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.operators.changes import SEQ_BLOCK
-from clinicflow.operators.skew import previous_in_blocks
+from clinicflow.operators.skew import frequent_values, previous_in_blocks
 
 EVENT = ["rdv_id", "seq", "new_statut", "new_confirmation", "changed_at"]
 
 
 def busy_appointments(changes: DataFrame) -> list[int]:
-    """Appointments with so many events that they are cut into blocks of seq: those with over a tenth of ``SEQ_BLOCK``.
-
-    Events are counted by a sketch of fixed size, which finds every appointment that has 0.5 % of all events.
-    """
-    top = changes.agg(F.expr("approx_top_k(rdv_id, 500, 2000)").alias("top")).select(F.inline("top"))
-    return [r["item"] for r in top.where(F.col("item").isNotNull() & (F.col("count") > SEQ_BLOCK // 10)).collect()]
+    """Appointments with so many events that they are cut into blocks of seq: those with over a tenth of ``SEQ_BLOCK``."""
+    return frequent_values(changes, "rdv_id", SEQ_BLOCK // 10)
 
 
 def status_history(changes: DataFrame, busy: list[int] | None = None) -> DataFrame:

waiting_list_matching: rank ordinary doctors' requests and slots in one pass

Symptom: matching a small waiting list took far more CPU than reading and writing its tables.
Evidence: each of four rankings sorted its rows into ranges, stored them, moved them again and joined them with counts, and slots and requests were prepared again for each; joins sorted all slots to find the few on offer.
Fix: doctors with at most 10,000 requests and slots are ranked by a plain window, only busier ones are spread over several tasks as before; joins hash the requests and offers, the smaller side, and sort neither.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 629 -> 496 s, shuffle 0.37 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.43 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 216 -> 168 MB; at 6 GB of input CPU 1142 -> 847 s, shuffle 2.46 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 2.56 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 277 -> 168 MB; with hot keys, at 1 GB of input CPU 568 -> 513 s, shuffle 0.34 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.47 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 209 -> 168 MB.

@@ -25,6 +25,16 @@ def top_k(df: DataFrame, group_cols: list[str], order: list[Column], k: int, sal
             .where(F.col(rank_name) <= k))
 
 
+def frequent_values(df: DataFrame, column: str, more_than: int) -> list:
+    """Values of ``column`` that more than ``more_than`` rows have.
+
+    Rows are counted by a sketch of fixed size, which finds every value that 0.5 % of all rows have. At most 500 values
+    reach the driver.
+    """
+    top = df.agg(F.expr(f"approx_top_k({column}, 500, 2000)").alias("top")).select(F.inline("top"))
+    return [r["item"] for r in top.where(F.col("item").isNotNull() & (F.col("count") > more_than)).collect()]
+
+
 def overlapping_pairs(intervals: DataFrame, key: str, bucket_seconds: int = 1800,
                       long_seconds: int = 86400) -> DataFrame:
     """Pairs (key, id_a, id_b, start_a, start_b) with id_a < id_b whose [start, end) overlap.

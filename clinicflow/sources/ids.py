@@ -9,6 +9,8 @@ passes see the same partitioning.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,10 +49,24 @@ def assign_dense_ids(df: DataFrame, order_by: list[str], start: Column | int, na
             .drop("_pid", "_off", "_rn"))
 
 
-def rank_in_groups(df: DataFrame, keys: list[str], order_by: list[Column], name: str) -> DataFrame:
+def rank_in_groups(df: DataFrame, keys: list[str], order_by: list[Column], name: str, large: list | None = None) -> DataFrame:
     """Add ``name`` = 1, 2, ... within each group of ``keys``, following ``order_by`` (a total order of the group's rows).
+    Rows without a key are left out.
+
+    ``large`` names the values of the first key whose groups may be too large for one task (default: any). The others are
+    ranked by a plain window.
+    """
+    if large is None:
+        return _rank_in_large_groups(df, keys, order_by, name)
+    is_large = F.col(keys[0]).isin(large)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by)).cast("bigint")
+    has_keys = reduce(Column.__and__, [F.col(k).isNotNull() for k in keys])
+    ranked = df.where(has_keys & ~is_large).withColumn(name, rank)
+    return ranked.unionByName(_rank_in_large_groups(df.where(is_large), keys, order_by, name)) if large else ranked
+
 
-    Rows are range-partitioned on keys and order, so a group of any size spreads over several tasks. Each of these
+def _rank_in_large_groups(df: DataFrame, keys: list[str], order_by: list[Column], name: str) -> DataFrame:
+    """Rows are range-partitioned on keys and order, so a group of any size spreads over several tasks. Each of these
     blocks is ranked alone; the rows of the same group in earlier blocks come on top, from one count per group and block.
     """
     from clinicflow.session import work_dir

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from clinicflow.operators import accounts, forecast, history, protected, records
+from clinicflow.operators import accounts, forecast, history, protected, records, waiting
 from clinicflow.plans import bookings, integrity, patients
 from clinicflow.sources.ids import rank_in_groups
 from clinicflow.sources.schemas import PATIENT_SERVICE_DDL, TABLES
@@ -27,6 +27,14 @@ def test_ranks_in_groups_equal_a_window(spark):
         assert [got[k, v] for v in values] == list(range(1, len(values) + 1))
 
 
+@pytest.mark.parametrize("large", [None, [], [1]])
+def test_ranks_are_the_same_for_large_groups(spark, large):
+    rows = [(g, v) for g in (0, 1, None) for v in range(40, 0, -1)]
+    df = spark.createDataFrame(rows, "k int, v int")
+    assert canon(rank_in_groups(df, ["k"], [F.col("v")], "rank", large).select("k", "v", "rank").collect()) == canon(
+        [(g, v, v) for g, v in rows if g is not None])
+
+
 WAITING = [
     {"id": 1, "patient_id": 1, "medecin_id": 5, "date_souhaitee": d("2025-09-03"), "statut": "en_attente", "created_at": ts("2025-08-02")},
     {"id": 2, "patient_id": 2, "medecin_id": 5, "date_souhaitee": d("2025-09-03"), "statut": "en_attente", "created_at": ts("2025-08-01")},
@@ -47,6 +55,17 @@ SLOTS = [
 ]
 
 
+def test_matching_does_the_same_for_busy_doctors(spark, odd_dir, monkeypatch):
+    t = Tables(spark, odd_dir)
+    found = waiting.match_waiting_list(t["file_attente"], t["utilisateurs"], t["creneaux"], "2025-09-01 11:00:00")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ExistingRDD" not in plan  # without busy doctors nothing is stored on the way
+    monkeypatch.setattr(waiting, "BUSY_DOCTOR", 20)
+    busy = waiting.match_waiting_list(t["file_attente"], t["utilisateurs"], t["creneaux"], "2025-09-01 11:00:00")
+    assert "ExistingRDD" in busy._jdf.queryExecution().executedPlan().toString()
+    assert canon(found.collect()) == canon(busy.collect()) != []
+
+
 def test_waiting_patients_get_free_slots_in_order(spark, scratch):
     t = tables(spark, file_attente=WAITING, creneaux=SLOTS, utilisateurs=[{"id": 1}, {"id": 2}, {"id": 3}],
                notifications=[{"id": 100, "user_id": 1}])
